@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mapsheets.session import ship_code
+from mapsheets.session import local_path, ship_code
 
 # The merged document of an area is <id><theme>.pdf; the merge step's default theme.
 DEFAULT_THEME = "Territoire"
@@ -149,11 +149,11 @@ def assemble(kept_with_content: DataFrame, out_folder: str, theme: str = DEFAULT
 
     Groups are shuffled by key and combined on executors; each document is written to a
     unique temporary name and renamed into place, so a retried task never leaves a
-    partial document. ``combine(list[bytes]) -> bytes`` is the document codec. Returns
+    partial document. ``out_folder`` is a folder every executor mounts. ``combine(list[bytes]) -> bytes`` is the document codec. Returns
     one row per written document.
     """
     ship_code()
-    out_folder = out_folder.rstrip("/")
+    out_folder = local_path(out_folder).rstrip("/")
 
     def merge(key, pdf):
         import pandas as pd

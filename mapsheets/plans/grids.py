@@ -31,7 +31,7 @@ def region_perimeters(spark: SparkSession, folder: str, region: str | None = REG
 def region_grid(spark: SparkSession, folder: str, region: str | None = REGION, layout: Layout = DEFAULT,
                 gid: bool = False, keep: tuple = ()) -> DataFrame:
     """Sheets of the accepted communes of one region (all regions when None)."""
-    extra = tuple(dict.fromkeys(("insee_reg",) + keep))
+    extra = tuple(c for c in dict.fromkeys(("insee_reg",) + keep) if c != "name")
     return G.sheet_grid(region_perimeters(spark, folder, region, extra), layout, keep=keep, gid=gid)
 
 
@@ -69,8 +69,8 @@ def admin_region_sheet_grid(spark: SparkSession, folder: str) -> DataFrame:
 def grid_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Stores the region-28 grid, replacing any earlier content, and reads it back."""
     grid = region_grid(spark, folder, REGION, gid=True)
-    write_grid(grid, "grid_roundtrip")
-    return read_grid(spark, "grid_roundtrip")
+    written = write_grid(grid, "grid_roundtrip")
+    return read_grid(spark, "grid_roundtrip", written.schema).select(*grid.columns)
 
 
 def usable_layouts(spark: SparkSession, folder: str, limit: int = 1000) -> list:

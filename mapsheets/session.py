@@ -12,16 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; raises if none is set."""
-    path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-        if path:
-            spark.sparkContext.setCheckpointDir(path)
-            path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    return path.rstrip("/")
+    """The shared folder the session names for checkpoints.
+
+    When ``spark.checkpoint.dir`` is unset, a folder below the session's warehouse
+    (``spark.sql.warehouse.dir``) is used.
+
+    Spark checkpoints into a fresh sub-folder of it per application; stored tables go
+    directly below the named folder, so a later run finds them again.
+    """
+    sc = spark.sparkContext
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if not sc.getCheckpointDir():
+        if not named:
+            # no folder named: fall back to one below the session's table warehouse
+            named = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        sc.setCheckpointDir(named)
+    if named:
+        return named.rstrip("/")
+    return sc.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
 
 
 def table_path(spark: SparkSession, name: str) -> str:
@@ -29,6 +37,15 @@ def table_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/atlas/{name}"
 
 
+def local_path(path: str) -> str:
+    """A ``file:`` URI as a plain path, for code that writes through the file system."""
+    if path.startswith("file:"):
+        path = "/" + path[len("file:"):].lstrip("/")
+    elif "://" in path:
+        raise ValueError(f"documents are written through a mounted file system, not {path}")
+    return path
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialises a DataFrame in the reliable checkpoint folder."""
     checkpoint_dir(df.sparkSession)

@@ -19,7 +19,7 @@ def write_table(df: DataFrame, name: str, partition_by: tuple = ()) -> DataFrame
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def write_grid(grid: DataFrame, name: str) -> DataFrame:
@@ -29,5 +29,22 @@ def write_grid(grid: DataFrame, name: str) -> DataFrame:
     return write_table(grid, name).select(*grid.columns)
 
 
-def read_grid(spark: SparkSession, name: str) -> DataFrame:
-    return spark.read.parquet(table_location(spark, name))
+def read_grid(spark: SparkSession, name: str, schema=None) -> DataFrame:
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table_location(spark, name))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def replace_partitions(df: DataFrame, name: str, partition_by: tuple) -> DataFrame:
+    """Rewrites only the partitions ``df`` holds rows for; other partitions' files stay
+    untouched. Creates the table when it does not exist yet."""
+    spark = df.sparkSession
+    path = table_location(spark, name)
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(path))
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
