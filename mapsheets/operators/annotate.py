@@ -12,6 +12,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mapsheets.functions import geometry as G
 from mapsheets.layout import DEFAULT, Layout
@@ -69,7 +70,7 @@ def locator(sheets: DataFrame, layout: Layout = DEFAULT) -> DataFrame:
 _WKB_HEADER = bytes([1]) + np.array([3, 1, 5], dtype="<u4").tobytes()
 
 
-@F.pandas_udf("binary")
+@F.pandas_udf(T.BinaryType())
 def _box_wkb(xmin: pd.Series, ymin: pd.Series, xmax: pd.Series, ymax: pd.Series) -> pd.Series:
     pts = np.column_stack([xmin, ymin, xmin, ymax, xmax, ymax, xmax, ymin, xmin, ymin]).astype("<f8")
     return pd.Series([_WKB_HEADER + row.tobytes() for row in pts])
@@ -80,7 +81,7 @@ def box_wkb(xmin="fxmin", ymin="fymin", xmax="fxmax", ymax="fymax"):
     return _box_wkb(F.col(xmin), F.col(ymin), F.col(xmax), F.col(ymax))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _normalise_title(s: pd.Series) -> pd.Series:
     return s.map(lambda v: None if v is None else unicodedata.normalize("NFC", v).strip())
 

@@ -96,7 +96,7 @@ def current_files(spark: SparkSession, state: str) -> DataFrame:
 
 
 def _listed(spark: SparkSession, folder: str, job: str):
-    static = spark.read.schema(SHEET_FILES).parquet(f"{folder.rstrip('/')}/sheet_files.parquet")
+    static = spark.read.schema(SHEET_FILES).option("pathGlobFilter", "sheet_files*.parquet").parquet(folder)
     root = S.listing_root(static)
     state = state_folder(spark, job, folder)
     collect_files(spark, table_stream(spark, folder, "sheet_files", SHEET_FILES), root, state)
