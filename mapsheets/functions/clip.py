@@ -221,3 +221,143 @@ def stats(polygons: MultiPolygon):
     area2 = sum(ring_area2(r) for poly in polygons for r in poly)
     return (float(pts[:, 0].min()), float(pts[:, 1].min()),
             float(pts[:, 0].max()), float(pts[:, 1].max()), area2 / 2.0)
+
+
+def _crossings(a: np.ndarray, b: np.ndarray, sa: int, sb: int, axis: int, edges: np.ndarray):
+    """Lines met by edge a-b, in travel order, as (line index, point, u, slope).
+
+    ``sa`` and ``sb`` are the endpoints' positions: ``2k`` strictly inside band k,
+    ``2j + 1`` on line j.
+    """
+    step = 1 if sb > sa else -1
+    first = sa if sa % 2 else sa + step
+    last = sb if sb % 2 else sb - step
+    out = []
+    u = 1 - axis
+    for t in range(first, last + step, 2 * step):
+        j = (t - 1) // 2
+        c = float(edges[j])
+        if t == sa:
+            pt = a.copy()
+        elif t == sb:
+            pt = b.copy()
+        else:
+            pt, _, _ = _crossing(a, b, axis, c)
+        dv = b[axis] - a[axis]
+        out.append((j, pt, pt[u], (b[u] - a[u]) / dv))
+    return out
+
+
+def split_bands(polygons: MultiPolygon, axis: int, edges) -> list:
+    """Cuts prepared polygons into the bands between consecutive edges in one pass.
+
+    Same result as clipping each band ``edges[k-1] <= v <= edges[k]`` in turn, but each
+    ring is walked once: vertices are placed against all edges at once, only the edges
+    that change band are visited, and the chains of each band are then joined along
+    its lower and upper lines. Returns ``(band, pieces)`` for bands with area, 1-based.
+    """
+    edges = np.asarray(edges, dtype=np.float64)
+    nb = len(edges) - 1
+    d_lo = 1.0 if axis == 1 else -1.0   # walk along a band's lower line (kept side above)
+    d_hi = -d_lo                         # and along its upper line (kept side below)
+    result = {}
+    for poly in polygons:
+        chains = {}   # band -> list of point arrays
+        events = {}   # band -> list of (line side, key, tie, kind, chain)
+        whole = {}    # band -> rings lying strictly inside the band
+        for k_ring, ring in enumerate(poly):
+            v = ring[:, axis]
+            s = np.searchsorted(edges, v, "left") + np.searchsorted(edges, v, "right")
+            n = len(ring)
+            change = np.flatnonzero(s != np.roll(s, -1))
+            if len(change) == 0:
+                if s[0] % 2 == 0 and 1 <= s[0] // 2 <= nb:
+                    whole.setdefault(int(s[0]) // 2, []).append((k_ring, ring))
+                continue
+            rot = int(change[0]) + 1
+            r = np.roll(ring, -rot, axis=0)
+            sr = np.roll(s, -rot)
+            cr = np.flatnonzero(sr != np.roll(sr, -1))
+            order = [int(cr[-1])] + [int(c) for c in cr[:-1]]
+            pending_exit = None
+            open_chain = None   # (band, entry (line, point, u, slope), first vertex)
+
+            def add(band, entry, body, exit_):
+                if not 1 <= band <= nb:
+                    return
+                lst = chains.setdefault(band, [])
+                cid = len(lst)
+                lst.append(np.vstack([entry[1][None, :], body, exit_[1][None, :]]) if len(body)
+                           else np.vstack([entry[1], exit_[1]]))
+                ev = events.setdefault(band, [])
+                for kind, (j, _, uu, sl) in ((0, exit_), (1, entry)):
+                    if j == band - 1:
+                        ev.append((0, d_lo * uu, d_lo * sl, kind, cid))
+                    else:
+                        ev.append((1, d_hi * uu, -d_hi * sl, kind, cid))
+
+            for idx, c in enumerate(order):
+                a, b = r[c], r[(c + 1) % n]
+                sa, sb = int(sr[c]), int(sr[(c + 1) % n])
+                xs = _crossings(a, b, sa, sb, axis, edges)
+                if idx == 0:
+                    pending_exit = xs[0] if sa % 2 == 0 else None
+                elif open_chain is not None:
+                    band, entry, start = open_chain
+                    add(band, entry, r[start:c + 1], xs[0])
+                    open_chain = None
+                for x0, x1 in zip(xs[:-1], xs[1:]):
+                    add((x0[0] + x1[0]) // 2 + 1 if x1[0] != x0[0] else -1, x0, r[:0], x1)
+                open_chain = (int(sb) // 2, xs[-1], (c + 1) % n) if sb % 2 == 0 else None
+            if open_chain is not None and pending_exit is not None:
+                band, entry, start = open_chain
+                add(band, entry, r[start:n], pending_exit)
+        for band in set(chains) | set(whole):
+            pieces = result.setdefault(band, [])
+            rings_whole = whole.get(band, [])
+            if any(k == 0 for k, _ in rings_whole):
+                pieces.append([rg for _, rg in sorted(rings_whole, key=lambda t: t[0])])
+                continue
+            shells = _link(chains.get(band, []), events.get(band, []))
+            if not shells:
+                continue
+            for _, hole in rings_whole:
+                if len(shells) == 1:
+                    shells[0].append(hole)
+                    continue
+                for sp in shells:
+                    if _point_in_ring(hole[0], sp[0]):
+                        sp.append(hole)
+                        break
+            pieces.extend(shells)
+    return [(band, result[band]) for band in sorted(result) if result[band]]
+
+
+def _link(chains: list, events: list) -> list:
+    """Joins chains into shells: each exit continues at the next entry along its line."""
+    link = {}
+    for side in (0, 1):
+        pending, leftover = [], []
+        for _, _, _, kind, cid in sorted(e for e in events if e[0] == side):
+            if kind == 0:
+                pending.append(cid)
+            elif pending:
+                link[pending.pop(0)] = cid
+            else:
+                leftover.append(cid)
+        for cid in pending:
+            if leftover:
+                link[cid] = leftover.pop(0)
+    shells, seen = [], set()
+    for start in range(len(chains)):
+        if start in seen:
+            continue
+        parts, cur = [], start
+        while cur is not None and cur not in seen:
+            seen.add(cur)
+            parts.append(chains[cur])
+            cur = link.get(cur)
+        ring = clean_ring(np.vstack(parts))
+        if len(ring) >= 3 and ring_area2(ring) > 0:
+            shells.append([ring])
+    return shells

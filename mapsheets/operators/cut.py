@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from mapsheets.functions.clip import cut_bands, prepare, stats
+from mapsheets.functions.clip import prepare, split_bands, stats
 from mapsheets.schema import GEOM
 from mapsheets.session import ship_code
 
@@ -71,7 +71,7 @@ def _cutter(axis: int, geom_col: str, edges_col: str, band_col: str, keep: list)
                 polys = prepare(_row_polygons(poly_off, ring_off, pt_off, xy, i))
                 if not polys:
                     continue
-                for band, piece in cut_bands(polys, axis, e_val[e_off[i]:e_off[i + 1]]):
+                for band, piece in split_bands(polys, axis, e_val[e_off[i]:e_off[i + 1]]):
                     rows.append(i)
                     bands.append(band)
                     pieces.append(piece)

@@ -9,8 +9,9 @@ rows are staggered like brickwork. Empty pieces vanish, and the pieces of an are
 numbered 1..N in (row, column) order.
 
 Only oversized shapes and wide rows cross into Python for the clip; everything else is
-built-in column arithmetic. The one shuffle is a range partitioning on the area id,
-which serves the numbering window, the dense global ``gid`` and the sorted write.
+built-in column arithmetic. Oversized shapes are spread over tasks by a hash of their id before
+the clip; after it, one range partitioning on the area id serves the numbering window,
+the dense global ``gid`` and the sorted write.
 """
 
 from __future__ import annotations
@@ -71,12 +72,23 @@ def _bbox_free(df: DataFrame, keep: list) -> DataFrame:
     return df.select("perimeter_id", *keep, "geom")
 
 
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Hash-partitions shapes by id over a fixed number of tasks before the cut.
+
+    The clip is the costly step, and a layer's heavy shapes often sit in few input
+    splits; an explicit partition count keeps adaptive execution from merging the
+    tasks back together.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, "perimeter_id")
+
+
 def cut_rows(sized: DataFrame, layout: Layout = DEFAULT, keep: tuple = ()) -> DataFrame:
     """Row pieces of the oversized areas, flagged ``wide`` with their column count."""
     cy = (F.col("ymin") + F.col("ymax")) / 2
     over = sized.where("oversized").select(
         "perimeter_id", *keep, "geom", _edges(cy, F.col("n_rows"), layout.step_h).alias("edges"))
-    rows = cut(over, axis=1, band_col="band_row")
+    rows = cut(spread(over), axis=1, band_col="band_row")
     width = F.col("xmax") - F.col("xmin")
     wide = width > F.lit(layout.step_w)
     return rows.withColumns({

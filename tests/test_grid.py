@@ -94,4 +94,5 @@ def test_plan_has_one_shuffle_and_no_row_udf(hand):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan
     assert plan.count("Exchange rangepartitioning") == 1
-    assert "Exchange hashpartitioning" not in plan
+    # only the oversized shapes are spread before the clip; pieces are not shuffled again
+    assert plan.count("Exchange hashpartitioning") == 1
