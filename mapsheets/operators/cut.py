@@ -48,11 +48,27 @@ def _geom_array(pieces) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(poly_off, pa.int32()), polys)
 
 
-def _cutter(axis: int, geom_col: str, edges_col: str, band_col: str, keep: list):
+STATS = ["xmin", "ymin", "xmax", "ymax", "area"]
+
+
+def _cutter(axis: int, geom_col: str, edges_col: str, band_col: str, keep: list, has_stats: bool):
+    names = keep + [band_col, geom_col] + STATS
+
     def run(batches):
         for batch in batches:
             geom = batch.column(geom_col)
             edges = batch.column(edges_col)
+            has_geom = geom.is_valid().to_numpy(zero_copy_only=False)
+            has_edges = edges.is_valid().to_numpy(zero_copy_only=False)
+            if has_stats:
+                passing = np.flatnonzero(has_geom & ~has_edges)
+                if len(passing):
+                    idx = pa.array(passing, pa.int64())
+                    cols = [batch.column(c).take(idx) for c in keep]
+                    cols.append(pa.array(np.ones(len(passing), dtype=np.int32)))
+                    cols.append(geom.take(idx))
+                    cols.extend(batch.column(c).take(idx) for c in STATS)
+                    yield pa.RecordBatch.from_arrays(cols, names=names)
             poly_off = geom.offsets.to_numpy()
             rings = geom.values
             ring_off = rings.offsets.to_numpy()
@@ -63,11 +79,8 @@ def _cutter(axis: int, geom_col: str, edges_col: str, band_col: str, keep: list)
                                   xy_struct.field("y").to_numpy(zero_copy_only=False)])
             e_off = edges.offsets.to_numpy()
             e_val = edges.values.to_numpy(zero_copy_only=False)
-            valid = geom.is_valid().to_numpy(zero_copy_only=False) & edges.is_valid().to_numpy(zero_copy_only=False)
             rows, bands, pieces, boxes = [], [], [], []
-            for i in range(batch.num_rows):
-                if not valid[i]:
-                    continue
+            for i in np.flatnonzero(has_geom & has_edges):
                 polys = prepare(_row_polygons(poly_off, ring_off, pt_off, xy, i))
                 if not polys:
                     continue
@@ -82,8 +95,7 @@ def _cutter(axis: int, geom_col: str, edges_col: str, band_col: str, keep: list)
             cols.append(pa.array(bands, pa.int32()))
             cols.append(_geom_array(pieces))
             cols.extend(pa.array(box[:, k]) for k in range(5))
-            yield pa.RecordBatch.from_arrays(
-                cols, names=keep + [band_col, geom_col, "xmin", "ymin", "xmax", "ymax", "area"])
+            yield pa.RecordBatch.from_arrays(cols, names=names)
     return run
 
 
@@ -93,11 +105,13 @@ def cut(df: DataFrame, axis: int, band_col: str, geom_col: str = "geom", edges_c
     ``axis`` is 0 to cut by x (columns) and 1 to cut by y (rows). Returns the other
     input columns, ``band_col`` (1-based band index), the piece as ``geom`` and its
     ``xmin, ymin, xmax, ymax, area``. Bands the shape misses yield no row; parts of zero
-    area are dropped.
+    area are dropped. When the input already holds ``xmin .. area``, a row with null
+    ``edges`` passes through whole as band 1, without crossing into the clip.
     """
     ship_code()
-    keep = [f.name for f in df.schema.fields if f.name not in (geom_col, edges_col)]
+    has_stats = all(c in df.columns for c in STATS)
+    keep = [f.name for f in df.schema.fields if f.name not in (geom_col, edges_col, *STATS)]
     fields = [df.schema[c] for c in keep]
     fields += [T.StructField(band_col, T.IntegerType()), T.StructField(geom_col, GEOM)]
     fields += [T.StructField(c, T.DoubleType()) for c in ("xmin", "ymin", "xmax", "ymax", "area")]
-    return df.mapInArrow(_cutter(axis, geom_col, edges_col, band_col, keep), T.StructType(fields))
+    return df.mapInArrow(_cutter(axis, geom_col, edges_col, band_col, keep, has_stats), T.StructType(fields))

@@ -110,12 +110,14 @@ def column_bands(rows: DataFrame, layout: Layout = DEFAULT) -> DataFrame:
                     F.col("ymin").alias("bymin"), F.col("ymax").alias("bymax")))
 
 
-def cut_columns(rows: DataFrame, layout: Layout = DEFAULT, keep: tuple = ()) -> DataFrame:
-    """Cells of the wide row pieces."""
+def cut_columns(rows: DataFrame, layout: Layout = DEFAULT, keep: tuple = (), narrow: bool = False) -> DataFrame:
+    """Cells of the wide row pieces; with ``narrow``, rows that need no column cut pass
+    through as column 1 in the same step, so the row cut is evaluated once."""
     cx = (F.col("xmin") + F.col("xmax")) / 2
-    wide = rows.where("wide").select(
-        "perimeter_id", *keep, "band_row", "geom", _edges(cx, F.col("n_cols"), layout.step_w).alias("edges"))
-    return cut(wide, axis=0, band_col="band_col")
+    edges = F.when(F.col("wide"), _edges(cx, F.col("n_cols"), layout.step_w))
+    src = rows if narrow else rows.where("wide")
+    return cut(src.select("perimeter_id", *keep, "band_row", "geom", edges.alias("edges"),
+                          "xmin", "ymin", "xmax", "ymax", "area"), axis=0, band_col="band_col")
 
 
 PIECE_COLUMNS = ["band_row", "band_col", "xmin", "ymin", "xmax", "ymax", "area", "geom"]
@@ -135,11 +137,8 @@ def sheet_pieces(perimeters: DataFrame, layout: Layout = DEFAULT, keep: tuple =
            .select("perimeter_id", *keep, F.lit(1).alias("band_row"), F.lit(1).alias("band_col"),
                    "xmin", "ymin", "xmax", "ymax", "area", "geom"))
     rows = cut_rows(sized, layout, tuple(keep))
-    narrow = rows.where(~F.col("wide")).select(
-        "perimeter_id", *keep, "band_row", F.lit(1).alias("band_col"),
-        "xmin", "ymin", "xmax", "ymax", "area", "geom")
-    cells = cut_columns(rows, layout, tuple(keep)).select("perimeter_id", *keep, *PIECE_COLUMNS)
-    return fit.unionByName(narrow).unionByName(cells)
+    cut_pieces = cut_columns(rows, layout, tuple(keep), narrow=True).select("perimeter_id", *keep, *PIECE_COLUMNS)
+    return fit.unionByName(cut_pieces)
 
 
 def number_sheets(pieces: DataFrame, partitions: int | None = None) -> DataFrame:
