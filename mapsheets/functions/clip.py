@@ -248,6 +248,58 @@ def _crossings(a: np.ndarray, b: np.ndarray, sa: int, sb: int, axis: int, edges:
     return out
 
 
+def _band_chains(poly: Polygon, axis: int, edges: np.ndarray):
+    """Splits one polygon's rings at every edge in one pass.
+
+    Returns, per band (1-based), its chains as ``(points, entry, exit)`` where entry and
+    exit are ``(line index, u, slope)``, and the rings lying strictly inside it.
+    """
+    nb = len(edges) - 1
+    chains = {}
+    whole = {}
+    for k_ring, ring in enumerate(poly):
+        v = ring[:, axis]
+        s = np.searchsorted(edges, v, "left") + np.searchsorted(edges, v, "right")
+        n = len(ring)
+        change = np.flatnonzero(s != np.roll(s, -1))
+        if len(change) == 0:
+            if s[0] % 2 == 0 and 1 <= s[0] // 2 <= nb:
+                whole.setdefault(int(s[0]) // 2, []).append((k_ring, ring))
+            continue
+        rot = int(change[0]) + 1
+        r = np.roll(ring, -rot, axis=0)
+        sr = np.roll(s, -rot)
+        cr = np.flatnonzero(sr != np.roll(sr, -1))
+        order = [int(cr[-1])] + [int(c) for c in cr[:-1]]
+        pending_exit = None
+        open_chain = None   # (band, entry crossing, first vertex)
+
+        def add(band, entry, body, exit_):
+            if 1 <= band <= nb:
+                pts = np.vstack([entry[1][None, :], body, exit_[1][None, :]]) if len(body) \
+                    else np.vstack([entry[1], exit_[1]])
+                chains.setdefault(band, []).append(
+                    (pts, (entry[0], entry[2], entry[3]), (exit_[0], exit_[2], exit_[3])))
+
+        for idx, c in enumerate(order):
+            a, b = r[c], r[(c + 1) % n]
+            sa, sb = int(sr[c]), int(sr[(c + 1) % n])
+            xs = _crossings(a, b, sa, sb, axis, edges)
+            if idx == 0:
+                pending_exit = xs[0] if sa % 2 == 0 else None
+            elif open_chain is not None:
+                band, entry, start = open_chain
+                add(band, entry, r[start:c + 1], xs[0])
+                open_chain = None
+            for x0, x1 in zip(xs[:-1], xs[1:]):
+                add(max(x0[0], x1[0]), x0, r[:0], x1)
+            open_chain = (sb // 2, xs[-1], (c + 1) % n) if sb % 2 == 0 else None
+        if open_chain is not None and pending_exit is not None:
+            band, entry, start = open_chain
+            add(band, entry, r[start:n], pending_exit)
+    return chains, whole
+
+
 def split_bands(polygons: MultiPolygon, axis: int, edges) -> list:
     """Cuts prepared polygons into the bands between consecutive edges in one pass.
 
@@ -257,68 +309,25 @@ def split_bands(polygons: MultiPolygon, axis: int, edges) -> list:
     its lower and upper lines. Returns ``(band, pieces)`` for bands with area, 1-based.
     """
     edges = np.asarray(edges, dtype=np.float64)
-    nb = len(edges) - 1
     d_lo = 1.0 if axis == 1 else -1.0   # walk along a band's lower line (kept side above)
     d_hi = -d_lo                         # and along its upper line (kept side below)
     result = {}
     for poly in polygons:
-        chains = {}   # band -> list of point arrays
-        events = {}   # band -> list of (line side, key, tie, kind, chain)
-        whole = {}    # band -> rings lying strictly inside the band
-        for k_ring, ring in enumerate(poly):
-            v = ring[:, axis]
-            s = np.searchsorted(edges, v, "left") + np.searchsorted(edges, v, "right")
-            n = len(ring)
-            change = np.flatnonzero(s != np.roll(s, -1))
-            if len(change) == 0:
-                if s[0] % 2 == 0 and 1 <= s[0] // 2 <= nb:
-                    whole.setdefault(int(s[0]) // 2, []).append((k_ring, ring))
-                continue
-            rot = int(change[0]) + 1
-            r = np.roll(ring, -rot, axis=0)
-            sr = np.roll(s, -rot)
-            cr = np.flatnonzero(sr != np.roll(sr, -1))
-            order = [int(cr[-1])] + [int(c) for c in cr[:-1]]
-            pending_exit = None
-            open_chain = None   # (band, entry (line, point, u, slope), first vertex)
-
-            def add(band, entry, body, exit_):
-                if not 1 <= band <= nb:
-                    return
-                lst = chains.setdefault(band, [])
-                cid = len(lst)
-                lst.append(np.vstack([entry[1][None, :], body, exit_[1][None, :]]) if len(body)
-                           else np.vstack([entry[1], exit_[1]]))
-                ev = events.setdefault(band, [])
-                for kind, (j, _, uu, sl) in ((0, exit_), (1, entry)):
-                    if j == band - 1:
-                        ev.append((0, d_lo * uu, d_lo * sl, kind, cid))
-                    else:
-                        ev.append((1, d_hi * uu, -d_hi * sl, kind, cid))
-
-            for idx, c in enumerate(order):
-                a, b = r[c], r[(c + 1) % n]
-                sa, sb = int(sr[c]), int(sr[(c + 1) % n])
-                xs = _crossings(a, b, sa, sb, axis, edges)
-                if idx == 0:
-                    pending_exit = xs[0] if sa % 2 == 0 else None
-                elif open_chain is not None:
-                    band, entry, start = open_chain
-                    add(band, entry, r[start:c + 1], xs[0])
-                    open_chain = None
-                for x0, x1 in zip(xs[:-1], xs[1:]):
-                    add((x0[0] + x1[0]) // 2 + 1 if x1[0] != x0[0] else -1, x0, r[:0], x1)
-                open_chain = (int(sb) // 2, xs[-1], (c + 1) % n) if sb % 2 == 0 else None
-            if open_chain is not None and pending_exit is not None:
-                band, entry, start = open_chain
-                add(band, entry, r[start:n], pending_exit)
+        chains, whole = _band_chains(poly, axis, edges)
         for band in set(chains) | set(whole):
             pieces = result.setdefault(band, [])
             rings_whole = whole.get(band, [])
             if any(k == 0 for k, _ in rings_whole):
                 pieces.append([rg for _, rg in sorted(rings_whole, key=lambda t: t[0])])
                 continue
-            shells = _link(chains.get(band, []), events.get(band, []))
+            events = []
+            for cid, (_, entry, exit_) in enumerate(chains.get(band, [])):
+                for kind, (j, uu, sl) in ((0, exit_), (1, entry)):
+                    if j == band - 1:
+                        events.append((0, d_lo * uu, d_lo * sl, kind, cid))
+                    else:
+                        events.append((1, d_hi * uu, -d_hi * sl, kind, cid))
+            shells = _link([c[0] for c in chains.get(band, [])], events)
             if not shells:
                 continue
             for _, hole in rings_whole:
@@ -333,6 +342,75 @@ def split_bands(polygons: MultiPolygon, axis: int, edges) -> list:
     return [(band, result[band]) for band in sorted(result) if result[band]]
 
 
+def band_stats(polygons: MultiPolygon, axis: int, edges) -> list:
+    """Bounding box and area of each band's piece, without building the pieces.
+
+    A piece's boundary is its chains plus segments along the band lines, each from an
+    exit to the next entry. The shoelace terms of those segments sum to
+    ``c * (sum of exit u - sum of entry u)`` on a line ``v = c`` whatever the pairing, so
+    the area needs no linking. Returns ``(band, (xmin, ymin, xmax, ymax, area))`` for
+    bands with area, 1-based.
+    """
+    edges = np.asarray(edges, dtype=np.float64)
+    acc = {}
+    for poly in polygons:
+        o = poly[0][0]
+        chains, whole = _band_chains(poly, axis, edges)
+        for band in set(chains) | set(whole):
+            a = acc.setdefault(band, [np.inf, np.inf, -np.inf, -np.inf, 0.0])
+            for k, ring in whole.get(band, []):
+                if k == 0:
+                    lo, hi = ring.min(axis=0), ring.max(axis=0)
+                    a[0], a[1] = min(a[0], lo[0]), min(a[1], lo[1])
+                    a[2], a[3] = max(a[2], hi[0]), max(a[3], hi[1])
+                a[4] += ring_area2(ring)
+            for pts, entry, exit_ in chains.get(band, []):
+                lo, hi = pts.min(axis=0), pts.max(axis=0)
+                a[0], a[1] = min(a[0], lo[0]), min(a[1], lo[1])
+                a[2], a[3] = max(a[2], hi[0]), max(a[3], hi[1])
+                d = pts - o
+                a[4] += float(np.sum(d[:-1, 0] * d[1:, 1] - d[1:, 0] * d[:-1, 1]))
+                # segment exit -> entry along the line, split by line: c * (u_exit - u_entry)
+                for j, uu, sign in ((exit_[0], exit_[1], 1.0), (entry[0], entry[1], -1.0)):
+                    c = edges[j] - o[axis]
+                    du = uu - o[1 - axis]
+                    a[4] += sign * (c * du if axis == 1 else -c * du)
+    out = []
+    for band in sorted(acc):
+        a = acc[band]
+        if a[4] > 0:
+            out.append((band, (a[0], a[1], a[2], a[3], a[4] / 2.0)))
+    return out
+
+
+def centred_edges(lo: float, hi: float, step: float) -> list:
+    """Edges of ``floor((hi - lo) / step) + 1`` bands of ``step`` centred on [lo, hi].
+
+    Computed as ``centre + (k - n / 2) * step``, the same expression the DataFrame side
+    uses, so both give identical edges.
+    """
+    n = int(np.floor((hi - lo) / step)) + 1
+    centre = (lo + hi) / 2
+    return [centre + (k - n / 2) * step for k in range(n + 1)]
+
+
+def sheet_stats(polygons: MultiPolygon, row_edges, step_w: float) -> list:
+    """The sheets of one oversized shape as ``(row, col, (xmin, ymin, xmax, ymax, area))``.
+
+    Rows are cut with their geometry, since each row's own box decides its columns;
+    the cells of wide rows are measured without building them.
+    """
+    out = []
+    for row, piece in split_bands(polygons, 1, row_edges):
+        box = stats(piece)
+        if box[2] - box[0] > step_w:
+            for col, cell in band_stats(piece, 0, centred_edges(box[0], box[2], step_w)):
+                out.append((row, col, cell))
+        elif box[4] > 0:
+            out.append((row, 1, box))
+    return out
+
+
 def _link(chains: list, events: list) -> list:
     """Joins chains into shells: each exit continues at the next entry along its line."""
     link = {}

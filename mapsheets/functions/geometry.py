@@ -33,13 +33,19 @@ def bbox(geom="geom") -> dict:
 
 
 def ring_area2(ring: Column) -> Column:
-    """Twice the signed (shoelace) area of a ring, fanned from its first point."""
+    """Twice the signed (shoelace) area of a ring, fanned from its first point.
+
+    Walks point indexes instead of building shifted copies of the ring.
+    """
     n = F.size(ring)
-    o = F.element_at(ring, 1)
-    d = F.transform(ring, lambda p: F.struct((p["x"] - o["x"]).alias("x"), (p["y"] - o["y"]).alias("y")))
-    terms = F.zip_with(F.slice(d, 1, n - 1), F.slice(d, 2, n - 1),
-                       lambda a, b: a["x"] * b["y"] - b["x"] * a["y"])
-    return F.when(n >= 3, F.aggregate(terms, F.lit(0.0), lambda acc, v: acc + v)).otherwise(F.lit(0.0))
+    x0 = ring[0]["x"]
+    y0 = ring[0]["y"]
+
+    def term(acc, i):
+        a, b = ring[i], ring[i + 1]
+        return acc + ((a["x"] - x0) * (b["y"] - y0) - (b["x"] - x0) * (a["y"] - y0))
+
+    return F.when(n >= 3, F.aggregate(F.sequence(F.lit(1), n - 2), F.lit(0.0), term)).otherwise(F.lit(0.0))
 
 
 def _sum(arr: Column, zero) -> Column:

@@ -12,11 +12,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from mapsheets.functions.clip import prepare, split_bands, stats
+from mapsheets.functions.clip import prepare, sheet_stats, split_bands, stats
 from mapsheets.schema import GEOM
 from mapsheets.session import ship_code
 
 
+def _batch_points(geom):
+    poly_off = geom.offsets.to_numpy()
+    rings = geom.values
+    ring_off = rings.offsets.to_numpy()
+    pts = rings.values
+    pt_off = pts.offsets.to_numpy()
+    xy_struct = pts.values
+    xy = np.column_stack([xy_struct.field("x").to_numpy(zero_copy_only=False),
+                          xy_struct.field("y").to_numpy(zero_copy_only=False)])
+    return poly_off, ring_off, pt_off, xy
+
+
 def _row_polygons(poly_off, ring_off, pt_off, xy, row):
     polys = []
     for p in range(poly_off[row], poly_off[row + 1]):
@@ -69,14 +81,7 @@ def _cutter(axis: int, geom_col: str, edges_col: str, band_col: str, keep: list,
                     cols.append(geom.take(idx))
                     cols.extend(batch.column(c).take(idx) for c in STATS)
                     yield pa.RecordBatch.from_arrays(cols, names=names)
-            poly_off = geom.offsets.to_numpy()
-            rings = geom.values
-            ring_off = rings.offsets.to_numpy()
-            pts = rings.values
-            pt_off = pts.offsets.to_numpy()
-            xy_struct = pts.values
-            xy = np.column_stack([xy_struct.field("x").to_numpy(zero_copy_only=False),
-                                  xy_struct.field("y").to_numpy(zero_copy_only=False)])
+            poly_off, ring_off, pt_off, xy = _batch_points(geom)
             e_off = edges.offsets.to_numpy()
             e_val = edges.values.to_numpy(zero_copy_only=False)
             rows, bands, pieces, boxes = [], [], [], []
@@ -115,3 +120,47 @@ def cut(df: DataFrame, axis: int, band_col: str, geom_col: str = "geom", edges_c
     fields += [T.StructField(band_col, T.IntegerType()), T.StructField(geom_col, GEOM)]
     fields += [T.StructField(c, T.DoubleType()) for c in ("xmin", "ymin", "xmax", "ymax", "area")]
     return df.mapInArrow(_cutter(axis, geom_col, edges_col, band_col, keep, has_stats), T.StructType(fields))
+
+
+def _measurer(step_w: float, keep: list):
+    names = keep + ["band_row", "band_col"] + STATS
+
+    def run(batches):
+        for batch in batches:
+            geom = batch.column("geom")
+            edges = batch.column("edges")
+            ok = geom.is_valid().to_numpy(zero_copy_only=False) & edges.is_valid().to_numpy(zero_copy_only=False)
+            poly_off, ring_off, pt_off, xy = _batch_points(geom)
+            e_off = edges.offsets.to_numpy()
+            e_val = edges.values.to_numpy(zero_copy_only=False)
+            rows, out = [], []
+            for i in np.flatnonzero(ok):
+                polys = prepare(_row_polygons(poly_off, ring_off, pt_off, xy, i))
+                if polys:
+                    for cell in sheet_stats(polys, e_val[e_off[i]:e_off[i + 1]], step_w):
+                        rows.append(i)
+                        out.append((cell[0], cell[1], *cell[2]))
+            idx = pa.array(rows, pa.int64())
+            cols = [batch.column(c).take(idx) for c in keep]
+            arr = np.array(out, dtype=np.float64).reshape(-1, 7)
+            cols.append(pa.array(arr[:, 0].astype(np.int32)))
+            cols.append(pa.array(arr[:, 1].astype(np.int32)))
+            cols.extend(pa.array(arr[:, k]) for k in range(2, 7))
+            yield pa.RecordBatch.from_arrays(cols, names=names)
+    return run
+
+
+def measure_sheets(df: DataFrame, step_w: float) -> DataFrame:
+    """Measures the sheets of each shape without building them.
+
+    Each row carries ``geom`` and its row ``edges``; the shape is cut into rows, wide
+    rows into columns of ``step_w``, and each non-empty cell is returned as
+    ``band_row, band_col, xmin, ymin, xmax, ymax, area`` with the other input columns.
+    The same pieces as :func:`cut` twice, for jobs that need no piece geometry.
+    """
+    ship_code()
+    keep = [f.name for f in df.schema.fields if f.name not in ("geom", "edges")]
+    fields = [df.schema[c] for c in keep]
+    fields += [T.StructField("band_row", T.IntegerType()), T.StructField("band_col", T.IntegerType())]
+    fields += [T.StructField(c, T.DoubleType()) for c in STATS]
+    return df.mapInArrow(_measurer(step_w, keep), T.StructType(fields))

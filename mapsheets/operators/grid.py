@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from mapsheets.functions import geometry as G
 from mapsheets.layout import DEFAULT, Layout
-from mapsheets.operators.cut import cut
+from mapsheets.operators.cut import cut, measure_sheets
 from mapsheets.session import cut_lineage
 
 GRID_COLUMNS = ["gid", "perimeter_id", "num", "band_row", "band_col",
@@ -123,11 +123,13 @@ def cut_columns(rows: DataFrame, layout: Layout = DEFAULT, keep: tuple = (), nar
 PIECE_COLUMNS = ["band_row", "band_col", "xmin", "ymin", "xmax", "ymax", "area", "geom"]
 
 
-def sheet_pieces(perimeters: DataFrame, layout: Layout = DEFAULT, keep: tuple = ()) -> DataFrame:
+def sheet_pieces(perimeters: DataFrame, layout: Layout = DEFAULT, keep: tuple = (),
+                 geometry: bool = True) -> DataFrame:
     """All non-empty pieces of accepted perimeters, before numbering.
 
     Areas that fit pass through untouched (a zero-area shape yields nothing), narrow
-    rows keep column 1, and wide rows are cut into cells.
+    rows keep column 1, and wide rows are cut into cells. Without ``geometry`` the
+    pieces are only measured (band indices, bbox, area), which is cheaper.
     """
     keep = list(keep)
     sized = size_up(perimeters.select("perimeter_id", *keep, "geom"), layout)
@@ -135,7 +137,12 @@ def sheet_pieces(perimeters: DataFrame, layout: Layout = DEFAULT, keep: tuple =
            .withColumn("area", G.area("geom"))
            .where(F.col("area") > 0)
            .select("perimeter_id", *keep, F.lit(1).alias("band_row"), F.lit(1).alias("band_col"),
-                   "xmin", "ymin", "xmax", "ymax", "area", "geom"))
+                   "xmin", "ymin", "xmax", "ymax", "area", *(["geom"] if geometry else [])))
+    if not geometry:
+        cy = (F.col("ymin") + F.col("ymax")) / 2
+        over = sized.where("oversized").select(
+            "perimeter_id", *keep, "geom", _edges(cy, F.col("n_rows"), layout.step_h).alias("edges"))
+        return fit.unionByName(measure_sheets(spread(over), layout.step_w))
     rows = cut_rows(sized, layout, tuple(keep))
     cut_pieces = cut_columns(rows, layout, tuple(keep), narrow=True).select("perimeter_id", *keep, *PIECE_COLUMNS)
     return fit.unionByName(cut_pieces)
@@ -179,12 +186,13 @@ def with_gid(numbered: DataFrame) -> DataFrame:
 
 
 def sheet_grid(perimeters: DataFrame, layout: Layout = DEFAULT, keep: tuple = (),
-               partitions: int | None = None, gid: bool = True) -> DataFrame:
+               partitions: int | None = None, gid: bool = True, geometry: bool = True) -> DataFrame:
     """Numbered sheets of accepted perimeters: gid, perimeter_id, num, band indices,
     bbox, area and the piece geometry, plus ``keep`` columns. Rows come range-partitioned
-    and sorted by (perimeter_id, num), the stored order of the grid."""
-    numbered = number_sheets(sheet_pieces(perimeters, layout, keep), partitions)
+    and sorted by (perimeter_id, num), the stored order of the grid. Without
+    ``geometry`` the pieces are measured but not built, and ``geom`` is left out."""
+    numbered = number_sheets(sheet_pieces(perimeters, layout, keep, geometry), partitions)
     if gid:
         numbered = with_gid(numbered)
-    cols = [c for c in GRID_COLUMNS if gid or c != "gid"]
+    cols = [c for c in GRID_COLUMNS if (gid or c != "gid") and (geometry or c != "geom")]
     return numbered.select(*cols[:2], *keep, *cols[2:])

@@ -29,20 +29,22 @@ def region_perimeters(spark: SparkSession, folder: str, region: str | None = REG
 
 
 def region_grid(spark: SparkSession, folder: str, region: str | None = REGION, layout: Layout = DEFAULT,
-                gid: bool = False, keep: tuple = ()) -> DataFrame:
-    """Sheets of the accepted communes of one region (all regions when None)."""
+                gid: bool = False, keep: tuple = (), geometry: bool = False) -> DataFrame:
+    """Sheets of the accepted communes of one region (all regions when None); piece
+    geometry only when asked for, as most jobs need only bbox and area."""
     extra = tuple(c for c in dict.fromkeys(("insee_reg",) + keep) if c != "name")
-    return G.sheet_grid(region_perimeters(spark, folder, region, extra), layout, keep=keep, gid=gid)
+    return G.sheet_grid(region_perimeters(spark, folder, region, extra), layout, keep=keep, gid=gid,
+                        geometry=geometry)
 
 
 def sheet_grid(spark: SparkSession, folder: str) -> DataFrame:
     """The flagship: region-28 communes cut at the default layout, stored and read back."""
-    grid = region_grid(spark, folder, REGION, gid=True)
+    grid = region_grid(spark, folder, REGION, gid=True, geometry=True)
     return write_grid(grid, "sheet_grid")
 
 
 def national_sheet_grid(spark: SparkSession, folder: str) -> DataFrame:
-    grid = region_grid(spark, folder, None, gid=True, keep=("insee_reg",))
+    grid = region_grid(spark, folder, None, gid=True, keep=("insee_reg",), geometry=True)
     return write_grid(grid, "national_sheet_grid").select(
         "gid", "insee_reg", "perimeter_id", "num", "band_row", "band_col",
         "xmin", "ymin", "xmax", "ymax", "area", "geom")
@@ -68,7 +70,7 @@ def admin_region_sheet_grid(spark: SparkSession, folder: str) -> DataFrame:
 
 def grid_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Stores the region-28 grid, replacing any earlier content, and reads it back."""
-    grid = region_grid(spark, folder, REGION, gid=True)
+    grid = region_grid(spark, folder, REGION, gid=True, geometry=True)
     written = write_grid(grid, "grid_roundtrip")
     return read_grid(spark, "grid_roundtrip", written.schema).select(*grid.columns)
 
@@ -89,7 +91,7 @@ def usable_layouts(spark: SparkSession, folder: str, limit: int = 1000) -> list:
 
 def multi_layout_sheet_grid(spark: SparkSession, folder: str) -> DataFrame:
     """The region-28 grid under every usable layout, one stored grid per layout."""
-    grids = [region_grid(spark, folder, REGION, layout=layout, gid=True).drop("geom")
+    grids = [region_grid(spark, folder, REGION, layout=layout, gid=True)
              .withColumn("layout_id", F.lit(layout_id))
              for layout_id, layout in usable_layouts(spark, folder)]
     if not grids:

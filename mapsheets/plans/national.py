@@ -41,7 +41,7 @@ def _layout_counts(spark, folder):
     parts = []
     for layout_id, layout in usable_layouts(spark, folder):
         per = region_perimeters(spark, folder, None)
-        counts = R.sheets_per_area(G.sheet_grid(per, layout, keep=("insee_reg",), gid=False), ("insee_reg",))
+        counts = R.sheets_per_area(G.sheet_grid(per, layout, keep=("insee_reg",), gid=False, geometry=False), ("insee_reg",))
         parts.append(counts.withColumns({"layout_id": F.lit(layout_id), "scale": F.lit(layout.scale)}))
     out = parts[0]
     for p in parts[1:]:
@@ -78,7 +78,7 @@ def departement_sheet_summary(spark: SparkSession, folder: str) -> DataFrame:
     com_sheets = _national_counts(spark, folder, ("insee_dep",)).groupBy("insee_dep").agg(
         F.sum("sheets").cast("long").alias("commune_sheets"))
     dep_layer = as_perimeters(read_table(spark, folder, "departements"), "insee_dep", "nom_dep")
-    dep_sheets = R.sheets_per_area(G.sheet_grid(accepted(dep_layer), gid=False)).select(
+    dep_sheets = R.sheets_per_area(G.sheet_grid(accepted(dep_layer), gid=False, geometry=False)).select(
         F.col("perimeter_id").alias("insee_dep"), F.col("sheets").alias("dep_sheets"))
     return (deps.join(n_com, "insee_dep", "left").join(com_sheets, "insee_dep", "left")
             .join(dep_sheets, "insee_dep", "left")
@@ -89,7 +89,7 @@ def departement_sheet_summary(spark: SparkSession, folder: str) -> DataFrame:
 def epci_vs_commune_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Per accepted inter-municipal body: its own atlas against its communes' atlases."""
     layer = accepted(as_perimeters(read_table(spark, folder, "epci"), "siren_epci", "nom_epci"))
-    epci_sheets = R.sheets_per_area(G.sheet_grid(layer, gid=False))
+    epci_sheets = R.sheets_per_area(G.sheet_grid(layer, gid=False, geometry=False))
     bodies = layer.select("perimeter_id").join(epci_sheets, "perimeter_id", "left")
     communes = region_perimeters(spark, folder, None, extra=("insee_reg", "siren_epci"))
     n_com = communes.groupBy("siren_epci").agg(F.count("*").alias("n_communes"))

@@ -58,7 +58,7 @@ def cut_stream(spark: SparkSession, communes: DataFrame, state: str, layout: Lay
         per = as_perimeters(batch, "insee_com", "nom_com", extra=("insee_reg",))
         per.select("perimeter_id").write.mode("overwrite").parquet(f"{state}/codes/batch_id={batch_id}")
         ok = per.where(F.col("perimeter_id").isNotNull() & F.col("geom").isNotNull() & (F.size("geom") > 0))
-        pieces = G.sheet_grid(ok, layout, keep=("insee_reg",), gid=False).drop("geom")
+        pieces = G.sheet_grid(ok, layout, keep=("insee_reg",), gid=False, geometry=False)
         pieces.write.mode("overwrite").parquet(f"{state}/pieces/batch_id={batch_id}")
 
     _run(communes, state, write_batch)

@@ -102,3 +102,13 @@ def test_departement_grid_matches_jts(spark, data_dir):
     layer = layer.where("perimeter_id < '20'")
     grid = G.sheet_grid(layer, gid=False).drop("geom").toPandas()
     _check(grid, expected_pieces(spark, layer))
+
+
+def test_measured_and_built_pieces_agree(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    cols = ["perimeter_id", "num", "band_row", "band_col", "xmin", "ymin", "xmax", "ymax", "area"]
+    built = region_grid(spark, folder, None, geometry=True).select(*cols).toPandas().sort_values(cols[:2])
+    measured = region_grid(spark, folder, None, geometry=False).select(*cols).toPandas().sort_values(cols[:2])
+    assert built[cols[:4]].values.tolist() == measured[cols[:4]].values.tolist()
+    assert abs(built[cols[4:8]].values - measured[cols[4:8]].values).max() <= 1e-6
+    assert ((built.area.values - measured.area.values) / built.area.values).__abs__().max() <= 1e-9

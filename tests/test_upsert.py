@@ -21,7 +21,7 @@ def _files(path):
 
 def test_rebuild_touches_only_its_region(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
-    first = rebuild_region(spark, folder, "28", table="test_grid_by_region")
+    first = rebuild_region(spark, folder, "28", table="test_grid_by_region").count()
     path = local_path(table_location(spark, "test_grid_by_region"))
     before = _files(path)
     again = rebuild_region(spark, folder, "28", table="test_grid_by_region")
@@ -31,4 +31,4 @@ def test_rebuild_touches_only_its_region(spark, data_dir):
     expected = region_grid(spark, folder, None, keep=("insee_reg",)).select(*COLUMNS)
     ok, why = same_rows([tuple(r) for r in again.collect()], [tuple(r) for r in expected.collect()])
     assert ok, why
-    assert first.count() == again.count()
+    assert first == again.count()
