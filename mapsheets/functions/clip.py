@@ -248,11 +248,13 @@ def _crossings(a: np.ndarray, b: np.ndarray, sa: int, sb: int, axis: int, edges:
     return out
 
 
-def _band_chains(poly: Polygon, axis: int, edges: np.ndarray):
+def _band_chains(poly: Polygon, axis: int, edges: np.ndarray, build: bool = True):
     """Splits one polygon's rings at every edge in one pass.
 
     Returns, per band (1-based), its chains as ``(points, entry, exit)`` where entry and
-    exit are ``(line index, u, slope)``, and the rings lying strictly inside it.
+    exit are ``(line index, u, slope)``, and the rings lying strictly inside it. Without
+    ``build`` a chain is ``(ring, start, stop, entry point, exit point, entry, exit)``:
+    its inner vertices are ``ring[start:stop]``, nothing is copied.
     """
     nb = len(edges) - 1
     chains = {}
@@ -274,12 +276,17 @@ def _band_chains(poly: Polygon, axis: int, edges: np.ndarray):
         pending_exit = None
         open_chain = None   # (band, entry crossing, first vertex)
 
-        def add(band, entry, body, exit_):
-            if 1 <= band <= nb:
-                pts = np.vstack([entry[1][None, :], body, exit_[1][None, :]]) if len(body) \
-                    else np.vstack([entry[1], exit_[1]])
-                chains.setdefault(band, []).append(
-                    (pts, (entry[0], entry[2], entry[3]), (exit_[0], exit_[2], exit_[3])))
+        def add(band, entry, start, stop, exit_):
+            if not 1 <= band <= nb:
+                return
+            if not build:
+                chains.setdefault(band, []).append((r, start, stop, entry[1], exit_[1], entry, exit_))
+                return
+            body = r[start:stop]
+            pts = np.vstack([entry[1][None, :], body, exit_[1][None, :]]) if len(body) \
+                else np.vstack([entry[1], exit_[1]])
+            chains.setdefault(band, []).append(
+                (pts, (entry[0], entry[2], entry[3]), (exit_[0], exit_[2], exit_[3])))
 
         for idx, c in enumerate(order):
             a, b = r[c], r[(c + 1) % n]
@@ -289,14 +296,14 @@ def _band_chains(poly: Polygon, axis: int, edges: np.ndarray):
                 pending_exit = xs[0] if sa % 2 == 0 else None
             elif open_chain is not None:
                 band, entry, start = open_chain
-                add(band, entry, r[start:c + 1], xs[0])
+                add(band, entry, start, c + 1, xs[0])
                 open_chain = None
             for x0, x1 in zip(xs[:-1], xs[1:]):
-                add(max(x0[0], x1[0]), x0, r[:0], x1)
+                add(max(x0[0], x1[0]), x0, 0, 0, x1)
             open_chain = (sb // 2, xs[-1], (c + 1) % n) if sb % 2 == 0 else None
         if open_chain is not None and pending_exit is not None:
             band, entry, start = open_chain
-            add(band, entry, r[start:n], pending_exit)
+            add(band, entry, start, n, pending_exit)
     return chains, whole
 
 
@@ -348,14 +355,16 @@ def band_stats(polygons: MultiPolygon, axis: int, edges) -> list:
     A piece's boundary is its chains plus segments along the band lines, each from an
     exit to the next entry. The shoelace terms of those segments sum to
     ``c * (sum of exit u - sum of entry u)`` on a line ``v = c`` whatever the pairing, so
-    the area needs no linking. Returns ``(band, (xmin, ymin, xmax, ymax, area))`` for
-    bands with area, 1-based.
+    the area needs no linking; a chain's own terms come from prefix sums over its ring.
+    Returns ``(band, (xmin, ymin, xmax, ymax, area))`` for bands with area, 1-based.
     """
     edges = np.asarray(edges, dtype=np.float64)
     acc = {}
+    u = 1 - axis
     for poly in polygons:
-        o = poly[0][0]
-        chains, whole = _band_chains(poly, axis, edges)
+        ox, oy = poly[0][0]
+        chains, whole = _band_chains(poly, axis, edges, build=False)
+        prefix = {}
         for band in set(chains) | set(whole):
             a = acc.setdefault(band, [np.inf, np.inf, -np.inf, -np.inf, 0.0])
             for k, ring in whole.get(band, []):
@@ -364,17 +373,35 @@ def band_stats(polygons: MultiPolygon, axis: int, edges) -> list:
                     a[0], a[1] = min(a[0], lo[0]), min(a[1], lo[1])
                     a[2], a[3] = max(a[2], hi[0]), max(a[3], hi[1])
                 a[4] += ring_area2(ring)
-            for pts, entry, exit_ in chains.get(band, []):
-                lo, hi = pts.min(axis=0), pts.max(axis=0)
-                a[0], a[1] = min(a[0], lo[0]), min(a[1], lo[1])
-                a[2], a[3] = max(a[2], hi[0]), max(a[3], hi[1])
-                d = pts - o
-                a[4] += float(np.sum(d[:-1, 0] * d[1:, 1] - d[1:, 0] * d[:-1, 1]))
-                # segment exit -> entry along the line, split by line: c * (u_exit - u_entry)
-                for j, uu, sign in ((exit_[0], exit_[1], 1.0), (entry[0], entry[1], -1.0)):
-                    c = edges[j] - o[axis]
-                    du = uu - o[1 - axis]
-                    a[4] += sign * (c * du if axis == 1 else -c * du)
+            x0, y0, x1, y1, area2 = a
+            for r, start, stop, ep, xp, entry, exit_ in chains.get(band, []):
+                ex, ey = float(ep[0]), float(ep[1])
+                xx, xy = float(xp[0]), float(xp[1])
+                if stop > start:
+                    key = id(r)
+                    if key not in prefix:
+                        dx, dy = r[:, 0] - ox, r[:, 1] - oy
+                        terms = dx[:-1] * dy[1:] - dx[1:] * dy[:-1]
+                        prefix[key] = (np.concatenate([[0.0], np.cumsum(terms)]), dx, dy)
+                    cs, dx, dy = prefix[key]
+                    body = r[start:stop]
+                    lo, hi = body.min(axis=0), body.max(axis=0)
+                    x0, y0 = min(x0, lo[0], ex, xx), min(y0, lo[1], ey, xy)
+                    x1, y1 = max(x1, hi[0], ex, xx), max(y1, hi[1], ey, xy)
+                    fx, fy, lx, ly = dx[start], dy[start], dx[stop - 1], dy[stop - 1]
+                    area2 += ((ex - ox) * fy - fx * (ey - oy)) + (cs[stop - 1] - cs[start]) \
+                        + (lx * (xy - oy) - (xx - ox) * ly)
+                else:
+                    x0, y0 = min(x0, ex, xx), min(y0, ey, xy)
+                    x1, y1 = max(x1, ex, xx), max(y1, ey, xy)
+                    area2 += (ex - ox) * (xy - oy) - (xx - ox) * (ey - oy)
+                # segments exit -> entry along the band lines
+                for j, uu, sign in ((exit_[0], exit_[2], 1.0), (entry[0], entry[2], -1.0)):
+                    if axis == 1:
+                        area2 += sign * (edges[j] - oy) * (uu - ox)
+                    else:
+                        area2 -= sign * (edges[j] - ox) * (uu - oy)
+            a[:] = [x0, y0, x1, y1, area2]
     out = []
     for band in sorted(acc):
         a = acc[band]
