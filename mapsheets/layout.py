@@ -55,6 +55,29 @@ def is_usable(width, height, overlap, scale) -> bool:
 DEFAULT = Layout()
 
 
+class RowSteps:
+    """Ground steps read from each row's ``step_w`` and ``step_h`` columns, so that one
+    pass can cut every shape under several layouts."""
+
+
+PER_ROW = RowSteps()
+
+
+def step_columns(layout) -> tuple:
+    """The ground steps ``(W, H)`` of a layout as columns."""
+    if isinstance(layout, RowSteps):
+        return F.col("step_w"), F.col("step_h")
+    return F.lit(layout.step_w), F.lit(layout.step_h)
+
+
+def layouts_column(layouts: list) -> Column:
+    """An array literal of ``(layout_id, scale, step_w, step_h)`` for a short list of
+    ``(layout_id, Layout)``; exploding it gives each row one entry per layout."""
+    return F.array(*[F.struct(F.lit(lid).alias("layout_id"), F.lit(float(lay.scale)).alias("scale"),
+                              F.lit(lay.step_w).alias("step_w"), F.lit(lay.step_h).alias("step_h"))
+                     for lid, lay in layouts])
+
+
 def usable_column(width="frame_width_mm", height="frame_height_mm",
                   overlap="overlap_mm", scale="scale") -> Column:
     """Column form of :func:`is_usable` over a layouts table (NaN counts as missing)."""

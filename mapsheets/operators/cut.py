@@ -122,22 +122,32 @@ def cut(df: DataFrame, axis: int, band_col: str, geom_col: str = "geom", edges_c
     return df.mapInArrow(_cutter(axis, geom_col, edges_col, band_col, keep, has_stats), T.StructType(fields))
 
 
-def _measurer(step_w: float, keep: list):
+def _measurer(keep: list, has_stats: bool):
     names = keep + ["band_row", "band_col"] + STATS
 
     def run(batches):
         for batch in batches:
             geom = batch.column("geom")
             edges = batch.column("edges")
-            ok = geom.is_valid().to_numpy(zero_copy_only=False) & edges.is_valid().to_numpy(zero_copy_only=False)
+            has_edges = edges.is_valid().to_numpy(zero_copy_only=False)
+            ok = geom.is_valid().to_numpy(zero_copy_only=False) & has_edges
+            if has_stats:
+                passing = np.flatnonzero(~has_edges)
+                if len(passing):
+                    idx = pa.array(passing, pa.int64())
+                    one = pa.array(np.ones(len(passing), dtype=np.int32))
+                    cols = [batch.column(c).take(idx) for c in keep] + [one, one]
+                    cols.extend(batch.column(c).take(idx) for c in STATS)
+                    yield pa.RecordBatch.from_arrays(cols, names=names)
             poly_off, ring_off, pt_off, xy = _batch_points(geom)
             e_off = edges.offsets.to_numpy()
             e_val = edges.values.to_numpy(zero_copy_only=False)
+            steps = batch.column("step_w").to_numpy(zero_copy_only=False)
             rows, out = [], []
             for i in np.flatnonzero(ok):
                 polys = prepare(_row_polygons(poly_off, ring_off, pt_off, xy, i))
                 if polys:
-                    for cell in sheet_stats(polys, e_val[e_off[i]:e_off[i + 1]], step_w):
+                    for cell in sheet_stats(polys, e_val[e_off[i]:e_off[i + 1]], float(steps[i])):
                         rows.append(i)
                         out.append((cell[0], cell[1], *cell[2]))
             idx = pa.array(rows, pa.int64())
@@ -150,17 +160,19 @@ def _measurer(step_w: float, keep: list):
     return run
 
 
-def measure_sheets(df: DataFrame, step_w: float) -> DataFrame:
+def measure_sheets(df: DataFrame) -> DataFrame:
     """Measures the sheets of each shape without building them.
 
-    Each row carries ``geom`` and its row ``edges``; the shape is cut into rows, wide
-    rows into columns of ``step_w``, and each non-empty cell is returned as
+    Each row carries ``geom``, its row ``edges`` and its column step ``step_w``; the
+    shape is cut into rows, wide rows into columns, and each non-empty cell is returned as
     ``band_row, band_col, xmin, ymin, xmax, ymax, area`` with the other input columns.
-    The same pieces as :func:`cut` twice, for jobs that need no piece geometry.
+    The same pieces as :func:`cut` twice, for jobs that need no piece geometry. When the
+    input holds ``xmin .. area``, a row with null ``edges`` is one sheet as it stands.
     """
     ship_code()
-    keep = [f.name for f in df.schema.fields if f.name not in ("geom", "edges")]
+    has_stats = all(c in df.columns for c in STATS)
+    keep = [f.name for f in df.schema.fields if f.name not in ("geom", "edges", *STATS)]
     fields = [df.schema[c] for c in keep]
     fields += [T.StructField("band_row", T.IntegerType()), T.StructField("band_col", T.IntegerType())]
     fields += [T.StructField(c, T.DoubleType()) for c in STATS]
-    return df.mapInArrow(_measurer(step_w, keep), T.StructType(fields))
+    return df.mapInArrow(_measurer(keep, has_stats), T.StructType(fields))

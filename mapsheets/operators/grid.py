@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mapsheets.functions import geometry as G
-from mapsheets.layout import DEFAULT, Layout
+from mapsheets.layout import DEFAULT, Layout, RowSteps, step_columns
 from mapsheets.operators.cut import cut, measure_sheets
 from mapsheets.session import cut_lineage
 
@@ -33,38 +33,40 @@ def with_bbox(df: DataFrame, geom: str = "geom") -> DataFrame:
 
 
 def size_up(perimeters: DataFrame, layout: Layout = DEFAULT) -> DataFrame:
-    """Adds bbox, ``width``, ``height``, ``oversized`` and the row count ``n_rows``."""
-    df = with_bbox(perimeters)
+    """Adds bbox (unless present), ``width``, ``height``, ``oversized`` and ``n_rows``."""
+    df = perimeters if "xmin" in perimeters.columns else with_bbox(perimeters)
+    w, h = step_columns(layout)
     width = F.col("xmax") - F.col("xmin")
     height = F.col("ymax") - F.col("ymin")
-    oversized = (width > F.lit(layout.step_w)) | (height > F.lit(layout.step_h))
+    oversized = (width > w) | (height > h)
     return df.withColumns({
         "width": width,
         "height": height,
         "oversized": oversized,
-        "n_rows": F.when(oversized, F.floor(height / F.lit(layout.step_h)) + 1).otherwise(1).cast("int"),
+        "n_rows": F.when(oversized, F.floor(height / h) + 1).otherwise(1).cast("int"),
     })
 
 
-def band_edge(center: Column, k: Column, n: Column, step: float) -> Column:
+def band_edge(center: Column, k: Column, n: Column, step) -> Column:
     """Edge k (0..n) of n bands of size ``step`` centred on ``center``."""
-    return center + (k - n / 2) * F.lit(step)
+    return center + (k - n / 2) * (step if isinstance(step, Column) else F.lit(step))
 
 
-def _edges(center: Column, n: Column, step: float) -> Column:
+def _edges(center: Column, n: Column, step) -> Column:
     return F.transform(F.sequence(F.lit(0), n), lambda k: band_edge(center, k, n, step))
 
 
 def row_bands(sized: DataFrame, layout: Layout = DEFAULT) -> DataFrame:
     """One row band per (oversized area, row): its y range and the area's x range."""
+    _, h = step_columns(layout)
     cy = (F.col("ymin") + F.col("ymax")) / 2
     n = F.col("n_rows")
     return (sized.where("oversized")
-            .select("perimeter_id", "xmin", "xmax", cy.alias("_cy"), n,
+            .select("perimeter_id", "xmin", "xmax", cy.alias("_cy"), n, h.alias("_h"),
                     F.explode(F.sequence(F.lit(1), n)).alias("band_row"))
             .select("perimeter_id", F.col("band_row").cast("int"),
-                    band_edge(F.col("_cy"), F.col("band_row") - 1, n, layout.step_h).alias("ymin"),
-                    band_edge(F.col("_cy"), F.col("band_row"), n, layout.step_h).alias("ymax"),
+                    band_edge(F.col("_cy"), F.col("band_row") - 1, n, F.col("_h")).alias("ymin"),
+                    band_edge(F.col("_cy"), F.col("band_row"), n, F.col("_h")).alias("ymax"),
                     F.col("xmin").alias("bxmin"), F.col("xmax").alias("bxmax")))
 
 
@@ -72,51 +74,64 @@ def _bbox_free(df: DataFrame, keep: list) -> DataFrame:
     return df.select("perimeter_id", *keep, "geom")
 
 
-def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Hash-partitions shapes by id over a fixed number of tasks before the cut.
+def spread(df: DataFrame, source: DataFrame | None = None, partitions: int | None = None) -> DataFrame:
+    """Hash-partitions shapes by id over more tasks before the cut, when the input
+    arrives in fewer partitions than the cluster runs tasks at once.
 
-    The clip is the costly step, and a layer's heavy shapes often sit in few input
-    splits; an explicit partition count keeps adaptive execution from merging the
-    tasks back together.
+    A large layer is read in many splits sized by bytes, which already balances the
+    clip (its cost follows the vertex count); a small layer of heavy shapes (a few
+    departments or regions) comes as one split and would be cut by one task. An
+    explicit partition count keeps adaptive execution from merging the tasks again.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = df.sparkSession
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                          spark.sparkContext.defaultParallelism)
+    if (source if source is not None else df).rdd.getNumPartitions() >= n:
+        return df
     return df.repartition(n, "perimeter_id")
 
 
+def _step_keep(layout) -> list:
+    return ["step_w", "step_h"] if isinstance(layout, RowSteps) else []
+
+
 def cut_rows(sized: DataFrame, layout: Layout = DEFAULT, keep: tuple = ()) -> DataFrame:
     """Row pieces of the oversized areas, flagged ``wide`` with their column count."""
+    w, h = step_columns(layout)
     cy = (F.col("ymin") + F.col("ymax")) / 2
     over = sized.where("oversized").select(
-        "perimeter_id", *keep, "geom", _edges(cy, F.col("n_rows"), layout.step_h).alias("edges"))
-    rows = cut(spread(over), axis=1, band_col="band_row")
+        "perimeter_id", *keep, *_step_keep(layout), "geom", _edges(cy, F.col("n_rows"), h).alias("edges"))
+    rows = cut(spread(over, sized), axis=1, band_col="band_row")
     width = F.col("xmax") - F.col("xmin")
-    wide = width > F.lit(layout.step_w)
+    wide = width > w
     return rows.withColumns({
         "wide": wide,
-        "n_cols": F.when(wide, F.floor(width / F.lit(layout.step_w)) + 1).otherwise(1).cast("int"),
+        "n_cols": F.when(wide, F.floor(width / w) + 1).otherwise(1).cast("int"),
     })
 
 
 def column_bands(rows: DataFrame, layout: Layout = DEFAULT) -> DataFrame:
     """One column band per (wide row piece, column), centred on the row's own bbox."""
+    w, _ = step_columns(layout)
     cx = (F.col("xmin") + F.col("xmax")) / 2
     m = F.col("n_cols")
     return (rows.where("wide")
-            .select("perimeter_id", "band_row", "ymin", "ymax", cx.alias("_cx"), m,
+            .select("perimeter_id", "band_row", "ymin", "ymax", cx.alias("_cx"), m, w.alias("_w"),
                     F.explode(F.sequence(F.lit(1), m)).alias("band_col"))
             .select("perimeter_id", "band_row", F.col("band_col").cast("int"),
-                    band_edge(F.col("_cx"), F.col("band_col") - 1, m, layout.step_w).alias("xmin"),
-                    band_edge(F.col("_cx"), F.col("band_col"), m, layout.step_w).alias("xmax"),
+                    band_edge(F.col("_cx"), F.col("band_col") - 1, m, F.col("_w")).alias("xmin"),
+                    band_edge(F.col("_cx"), F.col("band_col"), m, F.col("_w")).alias("xmax"),
                     F.col("ymin").alias("bymin"), F.col("ymax").alias("bymax")))
 
 
 def cut_columns(rows: DataFrame, layout: Layout = DEFAULT, keep: tuple = (), narrow: bool = False) -> DataFrame:
     """Cells of the wide row pieces; with ``narrow``, rows that need no column cut pass
     through as column 1 in the same step, so the row cut is evaluated once."""
+    w, _ = step_columns(layout)
     cx = (F.col("xmin") + F.col("xmax")) / 2
-    edges = F.when(F.col("wide"), _edges(cx, F.col("n_cols"), layout.step_w))
+    edges = F.when(F.col("wide"), _edges(cx, F.col("n_cols"), w))
     src = rows if narrow else rows.where("wide")
-    return cut(src.select("perimeter_id", *keep, "band_row", "geom", edges.alias("edges"),
+    return cut(src.select("perimeter_id", *keep, *_step_keep(layout), "band_row", "geom", edges.alias("edges"),
                           "xmin", "ymin", "xmax", "ymax", "area"), axis=0, band_col="band_col")
 
 
@@ -128,71 +143,97 @@ def sheet_pieces(perimeters: DataFrame, layout: Layout = DEFAULT, keep: tuple =
     """All non-empty pieces of accepted perimeters, before numbering.
 
     Areas that fit pass through untouched (a zero-area shape yields nothing), narrow
-    rows keep column 1, and wide rows are cut into cells. Without ``geometry`` the
-    pieces are only measured (band indices, bbox, area), which is cheaper.
+    rows keep column 1, and wide rows are cut into cells. Every row goes down one chain
+    of cut steps, so the layer is read once; a fitting shape passes each step whole as
+    Arrow data, without Python work. Without ``geometry`` the pieces are only measured
+    (band indices, bbox, area): fitting shapes then send no geometry at all.
     """
     keep = list(keep)
-    sized = size_up(perimeters.select("perimeter_id", *keep, "geom"), layout)
-    fit = (sized.where(~F.col("oversized"))
-           .withColumn("area", G.area("geom"))
-           .where(F.col("area") > 0)
-           .select("perimeter_id", *keep, F.lit(1).alias("band_row"), F.lit(1).alias("band_col"),
-                   "xmin", "ymin", "xmax", "ymax", "area", *(["geom"] if geometry else [])))
+    known = [c for c in ("xmin", "ymin", "xmax", "ymax", "area") if c in perimeters.columns]
+    sized = size_up(perimeters.select("perimeter_id", *keep, *_step_keep(layout), "geom", *known), layout)
+    w, h = step_columns(layout)
+    over = F.col("oversized")
+    cy = (F.col("ymin") + F.col("ymax")) / 2
+    area = F.col("area") if "area" in known else F.when(~over, G.area("geom"))
     if not geometry:
-        cy = (F.col("ymin") + F.col("ymax")) / 2
-        over = sized.where("oversized").select(
-            "perimeter_id", *keep, "geom", _edges(cy, F.col("n_rows"), layout.step_h).alias("edges"))
-        return fit.unionByName(measure_sheets(spread(over), layout.step_w))
-    rows = cut_rows(sized, layout, tuple(keep))
-    cut_pieces = cut_columns(rows, layout, tuple(keep), narrow=True).select("perimeter_id", *keep, *PIECE_COLUMNS)
-    return fit.unionByName(cut_pieces)
+        shapes = sized.select("perimeter_id", *keep, F.when(over, F.col("geom")).alias("geom"),
+                              F.when(over, _edges(cy, F.col("n_rows"), h)).alias("edges"), w.alias("step_w"),
+                              "xmin", "ymin", "xmax", "ymax", area.alias("area"))
+        cells = measure_sheets(spread(shapes, sized)).drop("step_w")
+        return cells.where(F.col("area") > 0)
+    shapes = sized.select("perimeter_id", *keep, *_step_keep(layout), "geom",
+                          F.when(over, _edges(cy, F.col("n_rows"), h)).alias("edges"),
+                          "xmin", "ymin", "xmax", "ymax", area.alias("area"))
+    rows = cut(spread(shapes, sized), axis=1, band_col="band_row")
+    width = F.col("xmax") - F.col("xmin")
+    wide = width > w
+    rows = rows.withColumns({
+        "wide": wide,
+        "n_cols": F.when(wide, F.floor(width / w) + 1).otherwise(1).cast("int"),
+    })
+    cells = cut_columns(rows, layout, tuple(keep), narrow=True)
+    return cells.where(F.col("area") > 0).select("perimeter_id", *keep, *PIECE_COLUMNS)
 
 
-def number_sheets(pieces: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Adds ``num``, 1..N per area in (row, column) order, over a range partitioning by id.
+def number_sheets(pieces: DataFrame, partitions: int | None = None, keys: tuple = ("perimeter_id",)) -> DataFrame:
+    """Adds ``num``, 1..N per area in (row, column) order, over a range partitioning by
+    the area ``keys``.
 
     The range partitioning satisfies the window's clustering, so the numbering and the
     later dense ``gid`` share one shuffle.
     """
     spark = pieces.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = pieces.repartitionByRange(n, "perimeter_id")
-    w = Window.partitionBy("perimeter_id").orderBy("band_row", "band_col")
+    ranged = pieces.repartitionByRange(n, *keys)
+    w = Window.partitionBy(*keys).orderBy("band_row", "band_col")
     return ranged.withColumn("num", F.row_number().over(w).cast("long"))
 
 
 _LOW33 = (1 << 33) - 1
 
 
-def with_gid(numbered: DataFrame) -> DataFrame:
-    """Adds ``gid`` 1..total in (perimeter_id, num) order, dense across the whole table.
+def with_gid(numbered: DataFrame, group: str | None = None) -> DataFrame:
+    """Adds ``gid`` 1..total in (perimeter_id, num) order, dense across the whole table
+    (or within each value of ``group``, which must lead the range partitioning).
 
     Rows are sorted inside their range partitions and materialised in the checkpoint
     folder, so partition ids and positions are stable; the per-partition counts (one
-    row per partition) give each partition its offset.
+    row per partition and group) give each partition its offset.
     """
+    order = ([group] if group else []) + ["perimeter_id", "num"]
     rid = F.monotonically_increasing_id()
-    placed = cut_lineage(numbered.sortWithinPartitions("perimeter_id", "num").withColumn("_rid", rid))
+    placed = cut_lineage(numbered.sortWithinPartitions(*order).withColumn("_rid", rid))
     part = F.shiftright("_rid", 33)
-    counts = dict(placed.groupBy(part.alias("p")).count().collect())
-    offsets, total = [], 0
-    for p in range(max(counts) + 1 if counts else 0):
-        offsets.append(total)
-        total += counts.get(p, 0)
-    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets] or [F.lit(0).cast("long")]),
-                          (part + 1).cast("int"))
+    g = F.col(group) if group else F.lit("")
+    rows = placed.groupBy(part.alias("p"), g.alias("g")).agg(
+        F.count("*").alias("n"), F.min("_rid").alias("first")).collect()
+    totals = {}
+    offsets = {}
+    for r in sorted(rows, key=lambda r: (r["g"], r["p"])):
+        # a group's rows in partition p sit after its rows in earlier partitions
+        offsets[(r["p"], r["g"])] = totals.get(r["g"], 0) - (r["first"] & _LOW33)
+        totals[r["g"]] = totals.get(r["g"], 0) + r["n"]
+    offset = F.lit(0).cast("long")
+    if offsets:
+        keys = F.concat(part.cast("string"), F.lit("|"), g.cast("string"))
+        table = F.create_map(*[x for (p, gv), o in offsets.items() for x in (F.lit(f"{p}|{gv}"), F.lit(o).cast("long"))])
+        offset = table[keys]
     gid = offset + F.col("_rid").bitwiseAND(F.lit(_LOW33)) + 1
     return placed.withColumn("gid", gid).drop("_rid")
 
 
 def sheet_grid(perimeters: DataFrame, layout: Layout = DEFAULT, keep: tuple = (),
-               partitions: int | None = None, gid: bool = True, geometry: bool = True) -> DataFrame:
+               partitions: int | None = None, gid: bool = True, geometry: bool = True,
+               group: str | None = None) -> DataFrame:
     """Numbered sheets of accepted perimeters: gid, perimeter_id, num, band indices,
     bbox, area and the piece geometry, plus ``keep`` columns. Rows come range-partitioned
     and sorted by (perimeter_id, num), the stored order of the grid. Without
-    ``geometry`` the pieces are measured but not built, and ``geom`` is left out."""
-    numbered = number_sheets(sheet_pieces(perimeters, layout, keep, geometry), partitions)
+    ``geometry`` the pieces are measured but not built, and ``geom`` is left out. With
+    ``group`` (a ``keep`` column such as a layout id) areas are told apart by group too,
+    and ``gid`` restarts in each group."""
+    keys = ((group,) if group else ()) + ("perimeter_id",)
+    numbered = number_sheets(sheet_pieces(perimeters, layout, keep, geometry), partitions, keys)
     if gid:
-        numbered = with_gid(numbered)
+        numbered = with_gid(numbered, group)
     cols = [c for c in GRID_COLUMNS if (gid or c != "gid") and (geometry or c != "geom")]
     return numbered.select(*cols[:2], *keep, *cols[2:])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mapsheets.operators import grid as G
 from mapsheets.operators import reports as R
 from mapsheets.operators.validate import accepted
-from mapsheets.plans.grids import region_grid, region_perimeters, usable_layouts
+from mapsheets.plans.grids import layouts_grid, region_grid, region_perimeters, usable_layouts
 from mapsheets.sources.tables import as_perimeters, read_table
 
 
@@ -38,15 +38,8 @@ def approx_sheet_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def _layout_counts(spark, folder):
     """Sheets per (layout, area) for every usable layout and accepted commune."""
-    parts = []
-    for layout_id, layout in usable_layouts(spark, folder):
-        per = region_perimeters(spark, folder, None)
-        counts = R.sheets_per_area(G.sheet_grid(per, layout, keep=("insee_reg",), gid=False, geometry=False), ("insee_reg",))
-        parts.append(counts.withColumns({"layout_id": F.lit(layout_id), "scale": F.lit(layout.scale)}))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    grid = layouts_grid(spark, folder, None, keep=("insee_reg",), gid=False)
+    return grid.groupBy("layout_id", "scale", "perimeter_id", "insee_reg").agg(F.count("*").alias("sheets"))
 
 
 def layout_sheet_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -94,5 +94,8 @@ def test_plan_has_one_shuffle_and_no_row_udf(hand):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan
     assert plan.count("Exchange rangepartitioning") == 1
-    # only the oversized shapes are spread before the clip; pieces are not shuffled again
-    assert plan.count("Exchange hashpartitioning") == 1
+    # the layer is read once: fitting and cut shapes go down one chain, with no union
+    assert "Union" not in plan
+    assert plan.count("Scan ExistingRDD") + plan.count("LocalTableScan") == 1
+    # shapes are spread by id only when the input has fewer partitions than tasks
+    assert plan.count("Exchange hashpartitioning") <= 1
