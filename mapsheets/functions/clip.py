@@ -466,3 +466,20 @@ def _link(chains: list, events: list) -> list:
         if len(ring) >= 3 and ring_area2(ring) > 0:
             shells.append([ring])
     return shells
+
+
+def sheet_pieces_of(polygons: MultiPolygon, row_edges, step_w: float) -> list:
+    """The sheets of one oversized shape as ``(row, col, pieces)``, in sheet order.
+
+    Each row is cut from the shape, and a row wider than ``step_w`` is cut again into
+    columns centred on its own bounding box.
+    """
+    out = []
+    for row, piece in split_bands(polygons, 1, row_edges):
+        box = stats(piece)
+        if box[2] - box[0] > step_w:
+            for col, cell in split_bands(piece, 0, centred_edges(box[0], box[2], step_w)):
+                out.append((row, col, cell))
+        else:
+            out.append((row, 1, piece))
+    return out

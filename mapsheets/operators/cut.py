@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from mapsheets.functions.clip import prepare, sheet_stats, split_bands, stats
+from mapsheets.functions.clip import prepare, sheet_pieces_of, sheet_stats, split_bands, stats
 from mapsheets.schema import GEOM
 from mapsheets.session import ship_code
 
@@ -122,57 +122,80 @@ def cut(df: DataFrame, axis: int, band_col: str, geom_col: str = "geom", edges_c
     return df.mapInArrow(_cutter(axis, geom_col, edges_col, band_col, keep, has_stats), T.StructType(fields))
 
 
-def _measurer(keep: list, has_stats: bool):
-    names = keep + ["band_row", "band_col"] + STATS
+def _sheet_cutter(keep: list, geometry: bool):
+    names = keep + ["num", "sheet_count", "band_row", "band_col"] + (["geom"] if geometry else []) + STATS
 
     def run(batches):
         for batch in batches:
             geom = batch.column("geom")
             edges = batch.column("edges")
             has_edges = edges.is_valid().to_numpy(zero_copy_only=False)
-            ok = geom.is_valid().to_numpy(zero_copy_only=False) & has_edges
-            if has_stats:
-                passing = np.flatnonzero(~has_edges)
-                if len(passing):
-                    idx = pa.array(passing, pa.int64())
-                    one = pa.array(np.ones(len(passing), dtype=np.int32))
-                    cols = [batch.column(c).take(idx) for c in keep] + [one, one]
-                    cols.extend(batch.column(c).take(idx) for c in STATS)
-                    yield pa.RecordBatch.from_arrays(cols, names=names)
+            area = batch.column("area").to_numpy(zero_copy_only=False)
+            # a shape that fits is one sheet as it stands, unless it has no area
+            passing = np.flatnonzero(~has_edges & (np.nan_to_num(area, nan=0.0) > 0))
+            if len(passing):
+                idx = pa.array(passing, pa.int64())
+                one = pa.array(np.ones(len(passing), dtype=np.int32))
+                one_l = pa.array(np.ones(len(passing), dtype=np.int64))
+                cols = [batch.column(c).take(idx) for c in keep] + [one_l, one_l, one, one]
+                if geometry:
+                    cols.append(geom.take(idx))
+                cols.extend(batch.column(c).take(idx) for c in STATS)
+                yield pa.RecordBatch.from_arrays(cols, names=names)
+            todo = np.flatnonzero(has_edges & geom.is_valid().to_numpy(zero_copy_only=False))
+            if not len(todo):
+                continue
             poly_off, ring_off, pt_off, xy = _batch_points(geom)
             e_off = edges.offsets.to_numpy()
             e_val = edges.values.to_numpy(zero_copy_only=False)
             steps = batch.column("step_w").to_numpy(zero_copy_only=False)
-            rows, out = [], []
-            for i in np.flatnonzero(ok):
+            rows, nums, counts, cells, pieces, boxes = [], [], [], [], [], []
+            for i in todo:
                 polys = prepare(_row_polygons(poly_off, ring_off, pt_off, xy, i))
-                if polys:
-                    for cell in sheet_stats(polys, e_val[e_off[i]:e_off[i + 1]], float(steps[i])):
-                        rows.append(i)
-                        out.append((cell[0], cell[1], *cell[2]))
+                if not polys:
+                    continue
+                row_edges = e_val[e_off[i]:e_off[i + 1]]
+                if geometry:
+                    found = [(r, c, p, stats(p)) for r, c, p in sheet_pieces_of(polys, row_edges, float(steps[i]))]
+                    found = [f for f in found if f[3][4] > 0]
+                else:
+                    found = [(r, c, None, b) for r, c, b in sheet_stats(polys, row_edges, float(steps[i]))]
+                for k, (r, c, p, b) in enumerate(found):
+                    rows.append(i)
+                    nums.append(k + 1)
+                    counts.append(len(found))
+                    cells.append((r, c))
+                    pieces.append(p)
+                    boxes.append(b)
             idx = pa.array(rows, pa.int64())
             cols = [batch.column(c).take(idx) for c in keep]
-            arr = np.array(out, dtype=np.float64).reshape(-1, 7)
-            cols.append(pa.array(arr[:, 0].astype(np.int32)))
-            cols.append(pa.array(arr[:, 1].astype(np.int32)))
-            cols.extend(pa.array(arr[:, k]) for k in range(2, 7))
+            rc = np.array(cells, dtype=np.int32).reshape(-1, 2)
+            box = np.array(boxes, dtype=np.float64).reshape(-1, 5)
+            cols += [pa.array(nums, pa.int64()), pa.array(counts, pa.int64()), pa.array(rc[:, 0]), pa.array(rc[:, 1])]
+            if geometry:
+                cols.append(_geom_array(pieces))
+            cols.extend(pa.array(box[:, k]) for k in range(5))
             yield pa.RecordBatch.from_arrays(cols, names=names)
     return run
 
 
-def measure_sheets(df: DataFrame) -> DataFrame:
-    """Measures the sheets of each shape without building them.
+def cut_sheets(df: DataFrame, geometry: bool = True) -> DataFrame:
+    """Cuts each shape into its numbered sheets, in one Python call per shape.
 
-    Each row carries ``geom``, its row ``edges`` and its column step ``step_w``; the
-    shape is cut into rows, wide rows into columns, and each non-empty cell is returned as
-    ``band_row, band_col, xmin, ymin, xmax, ymax, area`` with the other input columns.
-    The same pieces as :func:`cut` twice, for jobs that need no piece geometry. When the
-    input holds ``xmin .. area``, a row with null ``edges`` is one sheet as it stands.
+    Input rows carry ``geom``, ``xmin .. area``, the column step ``step_w`` and the row
+    ``edges``; a row with null ``edges`` fits one sheet and passes whole (or vanishes
+    when it has no area). A shape is cut into rows, each row wider than ``step_w`` into
+    columns, and its non-empty pieces are numbered 1..N in (row, column) order. Returns
+    the other input columns with ``num``, ``sheet_count`` (N), ``band_row``,
+    ``band_col``, the piece ``geom`` (when ``geometry``) and ``xmin .. area``. Without
+    ``geometry`` the cells of wide rows are measured but never built.
     """
     ship_code()
-    has_stats = all(c in df.columns for c in STATS)
-    keep = [f.name for f in df.schema.fields if f.name not in ("geom", "edges", *STATS)]
+    keep = [f.name for f in df.schema.fields if f.name not in ("geom", "edges", "step_w", *STATS)]
     fields = [df.schema[c] for c in keep]
-    fields += [T.StructField("band_row", T.IntegerType()), T.StructField("band_col", T.IntegerType())]
+    fields += [T.StructField("num", T.LongType()), T.StructField("sheet_count", T.LongType()),
+               T.StructField("band_row", T.IntegerType()), T.StructField("band_col", T.IntegerType())]
+    if geometry:
+        fields.append(T.StructField("geom", GEOM))
     fields += [T.StructField(c, T.DoubleType()) for c in STATS]
-    return df.mapInArrow(_measurer(keep, has_stats), T.StructType(fields))
+    return df.mapInArrow(_sheet_cutter(keep, geometry), T.StructType(fields))

@@ -8,20 +8,21 @@ Otherwise it is cut into ``n = floor(h / H) + 1`` rows of height ``H`` centred o
 rows are staggered like brickwork. Empty pieces vanish, and the pieces of an area are
 numbered 1..N in (row, column) order.
 
-Only oversized shapes and wide rows cross into Python for the clip; everything else is
-built-in column arithmetic. Oversized shapes are spread over tasks by a hash of their id before
-the clip; after it, one range partitioning on the area id serves the numbering window,
-the dense global ``gid`` and the sorted write.
+Shapes are range-partitioned by area id once, before anything else moves: that
+shuffle spreads the clip over tasks and leaves every partition holding a range of ids,
+so numbering needs no window and the dense ``gid`` no second shuffle. Fitting shapes
+never reach Python code; oversized shapes are cut, and their pieces numbered, by one
+Python call each.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mapsheets.functions import geometry as G
 from mapsheets.layout import DEFAULT, Layout, RowSteps, step_columns
-from mapsheets.operators.cut import cut, measure_sheets
+from mapsheets.operators.cut import cut, cut_sheets
 from mapsheets.session import cut_lineage
 
 GRID_COLUMNS = ["gid", "perimeter_id", "num", "band_row", "band_col",
@@ -74,23 +75,6 @@ def _bbox_free(df: DataFrame, keep: list) -> DataFrame:
     return df.select("perimeter_id", *keep, "geom")
 
 
-def spread(df: DataFrame, source: DataFrame | None = None, partitions: int | None = None) -> DataFrame:
-    """Hash-partitions shapes by id over more tasks before the cut, when the input
-    arrives in fewer partitions than the cluster runs tasks at once.
-
-    A large layer is read in many splits sized by bytes, which already balances the
-    clip (its cost follows the vertex count); a small layer of heavy shapes (a few
-    departments or regions) comes as one split and would be cut by one task. An
-    explicit partition count keeps adaptive execution from merging the tasks again.
-    """
-    spark = df.sparkSession
-    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                          spark.sparkContext.defaultParallelism)
-    if (source if source is not None else df).rdd.getNumPartitions() >= n:
-        return df
-    return df.repartition(n, "perimeter_id")
-
-
 def _step_keep(layout) -> list:
     return ["step_w", "step_h"] if isinstance(layout, RowSteps) else []
 
@@ -101,7 +85,7 @@ def cut_rows(sized: DataFrame, layout: Layout = DEFAULT, keep: tuple = ()) -> Da
     cy = (F.col("ymin") + F.col("ymax")) / 2
     over = sized.where("oversized").select(
         "perimeter_id", *keep, *_step_keep(layout), "geom", _edges(cy, F.col("n_rows"), h).alias("edges"))
-    rows = cut(spread(over, sized), axis=1, band_col="band_row")
+    rows = cut(over, axis=1, band_col="band_row")
     width = F.col("xmax") - F.col("xmin")
     wide = width > w
     return rows.withColumns({
@@ -139,54 +123,32 @@ PIECE_COLUMNS = ["band_row", "band_col", "xmin", "ymin", "xmax", "ymax", "area",
 
 
 def sheet_pieces(perimeters: DataFrame, layout: Layout = DEFAULT, keep: tuple = (),
-                 geometry: bool = True) -> DataFrame:
-    """All non-empty pieces of accepted perimeters, before numbering.
-
-    Areas that fit pass through untouched (a zero-area shape yields nothing), narrow
-    rows keep column 1, and wide rows are cut into cells. Every row goes down one chain
-    of cut steps, so the layer is read once; a fitting shape passes each step whole as
-    Arrow data, without Python work. Without ``geometry`` the pieces are only measured
-    (band indices, bbox, area): fitting shapes then send no geometry at all.
+                 geometry: bool = True, partitions: int | None = None, keys: tuple = ("perimeter_id",)) -> DataFrame:
+    """The non-empty pieces of accepted perimeters, numbered 1..N per area.
+
+    Shapes are range-partitioned by their area ``keys`` first: this one shuffle spreads
+    the clip over tasks, and leaves each partition holding a range of ids, ready for a
+    dense ``gid``. Sampling the range bounds reads only the layer, never the cut. Each
+    shape is then sized and cut where it lies: a shape that fits passes whole as Arrow
+    data (a zero-area shape yields nothing), others are cut into rows and columns by one
+    Python call that also numbers the pieces. Without ``geometry`` the pieces are only
+    measured (band indices, bbox, area), and fitting shapes send no geometry at all.
     """
+    spark = perimeters.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keep = list(keep)
     known = [c for c in ("xmin", "ymin", "xmax", "ymax", "area") if c in perimeters.columns]
-    sized = size_up(perimeters.select("perimeter_id", *keep, *_step_keep(layout), "geom", *known), layout)
+    shapes = perimeters.select("perimeter_id", *keep, *_step_keep(layout), "geom", *known)
+    sized = size_up(shapes.repartitionByRange(n, *keys), layout)
     w, h = step_columns(layout)
     over = F.col("oversized")
     cy = (F.col("ymin") + F.col("ymax")) / 2
     area = F.col("area") if "area" in known else F.when(~over, G.area("geom"))
-    if not geometry:
-        shapes = sized.select("perimeter_id", *keep, F.when(over, F.col("geom")).alias("geom"),
-                              F.when(over, _edges(cy, F.col("n_rows"), h)).alias("edges"), w.alias("step_w"),
-                              "xmin", "ymin", "xmax", "ymax", area.alias("area"))
-        cells = measure_sheets(spread(shapes, sized)).drop("step_w")
-        return cells.where(F.col("area") > 0)
-    shapes = sized.select("perimeter_id", *keep, *_step_keep(layout), "geom",
-                          F.when(over, _edges(cy, F.col("n_rows"), h)).alias("edges"),
-                          "xmin", "ymin", "xmax", "ymax", area.alias("area"))
-    rows = cut(spread(shapes, sized), axis=1, band_col="band_row")
-    width = F.col("xmax") - F.col("xmin")
-    wide = width > w
-    rows = rows.withColumns({
-        "wide": wide,
-        "n_cols": F.when(wide, F.floor(width / w) + 1).otherwise(1).cast("int"),
-    })
-    cells = cut_columns(rows, layout, tuple(keep), narrow=True)
-    return cells.where(F.col("area") > 0).select("perimeter_id", *keep, *PIECE_COLUMNS)
-
-
-def number_sheets(pieces: DataFrame, partitions: int | None = None, keys: tuple = ("perimeter_id",)) -> DataFrame:
-    """Adds ``num``, 1..N per area in (row, column) order, over a range partitioning by
-    the area ``keys``.
-
-    The range partitioning satisfies the window's clustering, so the numbering and the
-    later dense ``gid`` share one shuffle.
-    """
-    spark = pieces.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = pieces.repartitionByRange(n, *keys)
-    w = Window.partitionBy(*keys).orderBy("band_row", "band_col")
-    return ranged.withColumn("num", F.row_number().over(w).cast("long"))
+    geom = F.col("geom") if geometry else F.when(over, F.col("geom"))
+    ready = sized.select("perimeter_id", *keep, geom.alias("geom"),
+                         F.when(over, _edges(cy, F.col("n_rows"), h)).alias("edges"), w.alias("step_w"),
+                         "xmin", "ymin", "xmax", "ymax", area.alias("area"))
+    return cut_sheets(ready, geometry)
 
 
 _LOW33 = (1 << 33) - 1
@@ -224,16 +186,16 @@ def with_gid(numbered: DataFrame, group: str | None = None) -> DataFrame:
 
 def sheet_grid(perimeters: DataFrame, layout: Layout = DEFAULT, keep: tuple = (),
                partitions: int | None = None, gid: bool = True, geometry: bool = True,
-               group: str | None = None) -> DataFrame:
+               group: str | None = None, counts: bool = False) -> DataFrame:
     """Numbered sheets of accepted perimeters: gid, perimeter_id, num, band indices,
-    bbox, area and the piece geometry, plus ``keep`` columns. Rows come range-partitioned
-    and sorted by (perimeter_id, num), the stored order of the grid. Without
-    ``geometry`` the pieces are measured but not built, and ``geom`` is left out. With
-    ``group`` (a ``keep`` column such as a layout id) areas are told apart by group too,
-    and ``gid`` restarts in each group."""
+    bbox, area and the piece geometry, plus ``keep`` columns (and ``sheet_count`` with
+    ``counts``). Rows come range-partitioned and sorted by (perimeter_id, num), the
+    stored order of the grid. Without ``geometry`` the pieces are measured but not
+    built, and ``geom`` is left out. With ``group`` (a ``keep`` column such as a layout
+    id) areas are told apart by group too, and ``gid`` restarts in each group."""
     keys = ((group,) if group else ()) + ("perimeter_id",)
-    numbered = number_sheets(sheet_pieces(perimeters, layout, keep, geometry), partitions, keys)
+    pieces = sheet_pieces(perimeters, layout, keep, geometry, partitions, keys)
     if gid:
-        numbered = with_gid(numbered, group)
+        pieces = with_gid(pieces, group)
     cols = [c for c in GRID_COLUMNS if (gid or c != "gid") and (geometry or c != "geom")]
-    return numbered.select(*cols[:2], *keep, *cols[2:])
+    return pieces.select(*cols[:2], *keep, *cols[2:], *(["sheet_count"] if counts else []))

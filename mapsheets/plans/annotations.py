@@ -14,8 +14,8 @@ from mapsheets.sources.sinks import write_table
 def _titled(spark: SparkSession, folder: str) -> DataFrame:
     """Region-28 sheets with ``sheet_count`` and ``title`` (the area's name as stored,
     carried through the cut, so no second scan of the area layer is needed)."""
-    grid = region_grid(spark, folder, REGION, keep=("name",))
-    return A.with_sheet_count(grid).withColumnRenamed("name", "title")
+    grid = region_grid(spark, folder, REGION, keep=("name",), counts=True)
+    return grid.withColumnRenamed("name", "title")
 
 
 def atlas_sheet_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,7 +32,7 @@ def sheet_titles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sheet_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return A.with_sheet_count(region_grid(spark, folder, REGION)).select("perimeter_id", "num", "sheet_count")
+    return region_grid(spark, folder, REGION, counts=True).select("perimeter_id", "num", "sheet_count")
 
 
 def sheet_labels(spark: SparkSession, folder: str) -> DataFrame:

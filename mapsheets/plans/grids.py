@@ -30,12 +30,12 @@ def region_perimeters(spark: SparkSession, folder: str, region: str | None = REG
 
 
 def region_grid(spark: SparkSession, folder: str, region: str | None = REGION, layout: Layout = DEFAULT,
-                gid: bool = False, keep: tuple = (), geometry: bool = False) -> DataFrame:
+                gid: bool = False, keep: tuple = (), geometry: bool = False, counts: bool = False) -> DataFrame:
     """Sheets of the accepted communes of one region (all regions when None); piece
     geometry only when asked for, as most jobs need only bbox and area."""
     extra = tuple(c for c in dict.fromkeys(("insee_reg",) + keep) if c != "name")
     return G.sheet_grid(region_perimeters(spark, folder, region, extra), layout, keep=keep, gid=gid,
-                        geometry=geometry)
+                        geometry=geometry, counts=counts)
 
 
 def sheet_grid(spark: SparkSession, folder: str) -> DataFrame:
