@@ -43,9 +43,16 @@ def _layout_counts(spark, folder):
 
 
 def layout_sheet_totals(spark: SparkSession, folder: str) -> DataFrame:
-    counts = _layout_counts(spark, folder)
-    return counts.groupBy("layout_id", "insee_reg").agg(
+    """Per usable layout and region with an accepted area: sheets and areas cut."""
+    counts = _layout_counts(spark, folder).groupBy("layout_id", "insee_reg").agg(
         F.sum("sheets").cast("long").alias("n_sheets"), F.count(F.when(F.col("sheets") >= 2, 1)).alias("n_cut"))
+    # every region with an accepted area appears under every layout, with 0 if need be
+    regions = region_perimeters(spark, folder, None).select("insee_reg").distinct()
+    pairs = regions.select("insee_reg", F.explode(
+        F.array(*[F.lit(lid) for lid, _ in usable_layouts(spark, folder)])).alias("layout_id"))
+    return pairs.join(counts, ["layout_id", "insee_reg"], "left").select(
+        "layout_id", "insee_reg", F.coalesce("n_sheets", F.lit(0).cast("long")).alias("n_sheets"),
+        F.coalesce("n_cut", F.lit(0).cast("long")).alias("n_cut"))
 
 
 def best_layout_per_perimeter(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,10 +60,11 @@ def best_layout_per_perimeter(spark: SparkSession, folder: str) -> DataFrame:
     scale, then the smallest layout id."""
     counts = _layout_counts(spark, folder)
     areas = region_perimeters(spark, folder, None).select("perimeter_id")
-    layouts = [(lid, lay.scale) for lid, lay in usable_layouts(spark, folder)]
-    # areas without any sheet (zero area) count 0 under every layout
-    zero = F.struct(F.lit(0).cast("long").alias("sheets"), F.lit(layouts[0][1]).alias("scale"),
-                    F.lit(layouts[0][0]).alias("layout_id"))
+    # areas without any sheet (zero area) count 0 under every layout, so the tie rule
+    # alone picks: the most detailed scale, then the smallest layout id
+    scale, layout_id = min((lay.scale, lid) for lid, lay in usable_layouts(spark, folder))
+    zero = F.struct(F.lit(0).cast("long").alias("sheets"), F.lit(float(scale)).alias("scale"),
+                    F.lit(layout_id).alias("layout_id"))
     best = counts.groupBy("perimeter_id").agg(F.min(F.struct("sheets", "scale", "layout_id")).alias("b"))
     return areas.join(best, "perimeter_id", "left").select(
         "perimeter_id", F.coalesce(F.col("b"), zero)["layout_id"].alias("layout_id"),
