@@ -198,4 +198,9 @@ def sheet_grid(perimeters: DataFrame, layout: Layout = DEFAULT, keep: tuple = ()
     if gid:
         pieces = with_gid(pieces, group)
     cols = [c for c in GRID_COLUMNS if (gid or c != "gid") and (geometry or c != "geom")]
-    return pieces.select(*cols[:2], *keep, *cols[2:], *(["sheet_count"] if counts else []))
+    out = pieces.select(*cols[:2], *keep, *cols[2:], *(["sheet_count"] if counts else []))
+    srid = perimeters.schema["geom"].metadata.get("srid")
+    if geometry and srid is not None:
+        # pieces stay in the projection of the shapes they were cut from
+        out = out.withMetadata("geom", {"srid": srid})
+    return out

@@ -13,20 +13,30 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+# Lambert-93, the planar metric projection of the area layers.
+DEFAULT_SRID = 2154
+
+
 def as_perimeters(df: DataFrame, id_col: str, name_col: str | None = None, geom_col: str = "geom",
-                  extra: tuple = ()) -> DataFrame:
+                  extra: tuple = (), srid: int = DEFAULT_SRID) -> DataFrame:
     """Renames an area layer to the grid's columns: ``perimeter_id``, ``name``, ``geom``.
 
-    Ids stay strings: they are fixed-width codes, never numbers. ``extra`` columns are
-    carried along unchanged.
+    Ids stay strings: they are fixed-width codes, never numbers. The geometry is tagged
+    with its projection (``srid`` in the column metadata). ``extra`` columns are carried
+    along unchanged.
     """
     cols = [F.col(id_col).alias("perimeter_id")]
     cols.append((F.col(name_col) if name_col else F.lit(None).cast("string")).alias("name"))
-    cols.append(F.col(geom_col).alias("geom"))
+    cols.append(F.col(geom_col).alias("geom", metadata={"srid": srid}))
     cols.extend(F.col(c) for c in extra)
     return df.select(*cols)
 
 
+def srid_of(df: DataFrame, geom_col: str = "geom") -> int | None:
+    """The projection a geometry column is tagged with, if any."""
+    return df.schema[geom_col].metadata.get("srid")
+
+
 def communes(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "communes")
 

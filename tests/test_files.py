@@ -90,3 +90,20 @@ def test_restart_lists_missing_and_stale(spark):
     df = spark.createDataFrame(rows, SHEET_FILES)
     got = {r["group_key"]: r["reason"] for r in S.restart_list(S.scan(df, ROOT), df, ROOT).collect()}
     assert got == {"a0001": "stale", "c0001": "missing"}
+
+
+def test_read_folder_lists_direct_children(spark):
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.makedirs(os.path.join(folder, "output"))
+    # made-up sheet files: each holds its own name
+    for name in ["07041_2.pdf", "07041_10.pdf", "07041_1.pdf", "notes.txt", "output/07041Territoire.pdf"]:
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(name.encode())
+    listing = S.read_folder(spark, folder)
+    assert "content" in listing.columns
+    kept = S.scan(listing, S.listing_root(listing))
+    assert sorted(r["file_name"] for r in kept.collect()) == ["07041_1.pdf", "07041_10.pdf", "07041_2.pdf"]
+    manifest = S.merge_manifest(kept).first()
+    assert manifest["files"] == ["07041_1.pdf", "07041_2.pdf", "07041_10.pdf"]

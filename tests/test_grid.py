@@ -99,3 +99,12 @@ def test_plan_has_one_shuffle_and_no_row_udf(hand):
     assert plan.count("Scan ExistingRDD") + plan.count("LocalTableScan") == 1
     # shapes are spread by id only when the input has fewer partitions than tasks
     assert plan.count("Exchange hashpartitioning") <= 1
+
+
+def test_projection_is_carried_to_the_pieces(spark):
+    from mapsheets.sources.tables import as_perimeters, srid_of
+
+    df = spark.createDataFrame([("a", "A", as_rows(CASES["wide"][0]))], SCHEMA)
+    per = as_perimeters(df, "perimeter_id", "name")
+    assert srid_of(per) == 2154
+    assert srid_of(G.sheet_grid(per, DEFAULT)) == 2154
