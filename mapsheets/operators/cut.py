@@ -122,17 +122,30 @@ def cut(df: DataFrame, axis: int, band_col: str, geom_col: str = "geom", edges_c
     return df.mapInArrow(_cutter(axis, geom_col, edges_col, band_col, keep, has_stats), T.StructType(fields))
 
 
-def _sheet_cutter(keep: list, geometry: bool):
+def _sheet_cutter(keep: list, geometry: bool, empty: bool):
     names = keep + ["num", "sheet_count", "band_row", "band_col"] + (["geom"] if geometry else []) + STATS
 
+    def markers(batch, rows):
+        """One row per shape without any sheet: num 0 and no piece."""
+        idx = pa.array(rows, pa.int64())
+        zero_l = pa.array(np.zeros(len(rows), dtype=np.int64))
+        zero = pa.array(np.zeros(len(rows), dtype=np.int32))
+        cols = [batch.column(c).take(idx) for c in keep] + [zero_l, zero_l, zero, zero]
+        if geometry:
+            cols.append(pa.nulls(len(rows), batch.column("geom").type))
+        cols.extend(pa.nulls(len(rows), pa.float64()) for _ in STATS)
+        return pa.RecordBatch.from_arrays(cols, names=names)
+
     def run(batches):
         for batch in batches:
             geom = batch.column("geom")
             edges = batch.column("edges")
             has_edges = edges.is_valid().to_numpy(zero_copy_only=False)
-            area = batch.column("area").to_numpy(zero_copy_only=False)
+            area = np.nan_to_num(batch.column("area").to_numpy(zero_copy_only=False), nan=0.0)
             # a shape that fits is one sheet as it stands, unless it has no area
-            passing = np.flatnonzero(~has_edges & (np.nan_to_num(area, nan=0.0) > 0))
+            passing = np.flatnonzero(~has_edges & (area > 0))
+            if empty and np.any(~has_edges & (area <= 0)):
+                yield markers(batch, np.flatnonzero(~has_edges & (area <= 0)))
             if len(passing):
                 idx = pa.array(passing, pa.int64())
                 one = pa.array(np.ones(len(passing), dtype=np.int32))
@@ -150,9 +163,11 @@ def _sheet_cutter(keep: list, geometry: bool):
             e_val = edges.values.to_numpy(zero_copy_only=False)
             steps = batch.column("step_w").to_numpy(zero_copy_only=False)
             rows, nums, counts, cells, pieces, boxes = [], [], [], [], [], []
+            none = []
             for i in todo:
                 polys = prepare(_row_polygons(poly_off, ring_off, pt_off, xy, i))
                 if not polys:
+                    none.append(i)
                     continue
                 row_edges = e_val[e_off[i]:e_off[i + 1]]
                 if geometry:
@@ -160,6 +175,8 @@ def _sheet_cutter(keep: list, geometry: bool):
                     found = [f for f in found if f[3][4] > 0]
                 else:
                     found = [(r, c, None, b) for r, c, b in sheet_stats(polys, row_edges, float(steps[i]))]
+                if not found:
+                    none.append(i)
                 for k, (r, c, p, b) in enumerate(found):
                     rows.append(i)
                     nums.append(k + 1)
@@ -176,10 +193,12 @@ def _sheet_cutter(keep: list, geometry: bool):
                 cols.append(_geom_array(pieces))
             cols.extend(pa.array(box[:, k]) for k in range(5))
             yield pa.RecordBatch.from_arrays(cols, names=names)
+            if empty and none:
+                yield markers(batch, none)
     return run
 
 
-def cut_sheets(df: DataFrame, geometry: bool = True) -> DataFrame:
+def cut_sheets(df: DataFrame, geometry: bool = True, empty: bool = False) -> DataFrame:
     """Cuts each shape into its numbered sheets, in one Python call per shape.
 
     Input rows carry ``geom``, ``xmin .. area``, the column step ``step_w`` and the row
@@ -188,7 +207,9 @@ def cut_sheets(df: DataFrame, geometry: bool = True) -> DataFrame:
     columns, and its non-empty pieces are numbered 1..N in (row, column) order. Returns
     the other input columns with ``num``, ``sheet_count`` (N), ``band_row``,
     ``band_col``, the piece ``geom`` (when ``geometry``) and ``xmin .. area``. Without
-    ``geometry`` the cells of wide rows are measured but never built.
+    ``geometry`` the cells of wide rows are measured but never built. With ``empty``, a
+    shape that yields no sheet at all gives one row with ``num`` 0 and no piece, so that
+    per-area summaries see every area in the same pass.
     """
     ship_code()
     keep = [f.name for f in df.schema.fields if f.name not in ("geom", "edges", "step_w", *STATS)]
@@ -198,4 +219,4 @@ def cut_sheets(df: DataFrame, geometry: bool = True) -> DataFrame:
     if geometry:
         fields.append(T.StructField("geom", GEOM))
     fields += [T.StructField(c, T.DoubleType()) for c in STATS]
-    return df.mapInArrow(_sheet_cutter(keep, geometry), T.StructType(fields))
+    return df.mapInArrow(_sheet_cutter(keep, geometry, empty), T.StructType(fields))

@@ -122,33 +122,61 @@ def cut_columns(rows: DataFrame, layout: Layout = DEFAULT, keep: tuple = (), nar
 PIECE_COLUMNS = ["band_row", "band_col", "xmin", "ymin", "xmax", "ymax", "area", "geom"]
 
 
-def sheet_pieces(perimeters: DataFrame, layout: Layout = DEFAULT, keep: tuple = (),
-                 geometry: bool = True, partitions: int | None = None, keys: tuple = ("perimeter_id",)) -> DataFrame:
-    """The non-empty pieces of accepted perimeters, numbered 1..N per area.
-
-    Shapes are range-partitioned by their area ``keys`` first: this one shuffle spreads
-    the clip over tasks, and leaves each partition holding a range of ids, ready for a
-    dense ``gid``. Sampling the range bounds reads only the layer, never the cut. Each
-    shape is then sized and cut where it lies: a shape that fits passes whole as Arrow
-    data (a zero-area shape yields nothing), others are cut into rows and columns by one
-    Python call that also numbers the pieces. Without ``geometry`` the pieces are only
-    measured (band indices, bbox, area), and fitting shapes send no geometry at all.
+def ranged_shapes(perimeters: DataFrame, layout: Layout = DEFAULT, keep: tuple = (),
+                  partitions: int | None = None, keys: tuple = ("perimeter_id",)) -> DataFrame:
+    """Shapes range-partitioned by their area ``keys`` and sized for ``layout``.
+
+    This is the grid's one shuffle: it spreads the clip over tasks and leaves each
+    partition holding a range of ids, ready for a dense ``gid``. Sampling the range
+    bounds reads only the layer. Jobs that also need the list of areas take it from
+    this DataFrame, so the layer is read once.
     """
     spark = perimeters.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keep = list(keep)
     known = [c for c in ("xmin", "ymin", "xmax", "ymax", "area") if c in perimeters.columns]
     shapes = perimeters.select("perimeter_id", *keep, *_step_keep(layout), "geom", *known)
-    sized = size_up(shapes.repartitionByRange(n, *keys), layout)
+    return size_up(shapes.repartitionByRange(n, *keys), layout)
+
+
+def cut_shapes(sized: DataFrame, layout: Layout = DEFAULT, keep: tuple = (), geometry: bool = True,
+               empty: bool = False) -> DataFrame:
+    """The non-empty pieces of sized shapes, numbered 1..N per area.
+
+    A shape that fits passes whole as Arrow data (a zero-area shape yields nothing);
+    others are cut into rows and columns by one Python call that also numbers the
+    pieces. Without ``geometry`` the pieces are only measured (band indices, bbox,
+    area), and fitting shapes send no geometry at all. With ``empty`` an area without
+    any sheet keeps one row with ``num`` 0.
+    """
     w, h = step_columns(layout)
     over = F.col("oversized")
     cy = (F.col("ymin") + F.col("ymax")) / 2
-    area = F.col("area") if "area" in known else F.when(~over, G.area("geom"))
+    area = F.col("area") if "area" in sized.columns else F.when(~over, G.area("geom"))
     geom = F.col("geom") if geometry else F.when(over, F.col("geom"))
     ready = sized.select("perimeter_id", *keep, geom.alias("geom"),
                          F.when(over, _edges(cy, F.col("n_rows"), h)).alias("edges"), w.alias("step_w"),
                          "xmin", "ymin", "xmax", "ymax", area.alias("area"))
-    return cut_sheets(ready, geometry)
+    return cut_sheets(ready, geometry, empty)
+
+
+def area_sheets(perimeters: DataFrame, layout: Layout = DEFAULT, keep: tuple = (),
+                keys: tuple = ("perimeter_id",)) -> DataFrame:
+    """One row per accepted area (and group ``keys``): its ``sheets`` (0 when none) and
+    the summed area of its sheets, with ``keep`` columns, from one read of the layer."""
+    keep = [c for c in keep if c not in keys]
+    shapes = ranged_shapes(perimeters, layout, list(keys[:-1]) + keep, None, keys)
+    pieces = cut_shapes(shapes, layout, list(keys[:-1]) + keep, geometry=False, empty=True)
+    real = F.col("num") > 0
+    return pieces.groupBy(*keys, *keep).agg(
+        F.count(F.when(real, 1)).alias("sheets"),
+        F.coalesce(F.sum(F.when(real, F.col("area"))), F.lit(0.0)).alias("area_sheets"))
+
+
+def sheet_pieces(perimeters: DataFrame, layout: Layout = DEFAULT, keep: tuple = (),
+                 geometry: bool = True, partitions: int | None = None, keys: tuple = ("perimeter_id",)) -> DataFrame:
+    """The non-empty pieces of accepted perimeters, numbered 1..N per area."""
+    keep = list(keep)
+    return cut_shapes(ranged_shapes(perimeters, layout, keep, partitions, keys), layout, keep, geometry)
 
 
 _LOW33 = (1 << 33) - 1

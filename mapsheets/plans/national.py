@@ -1,102 +1,99 @@
-"""National summaries: budgets and distributions of sheets over every region."""
+"""National summaries: budgets and distributions of sheets over every region.
+
+Each job measures the sheets of every accepted area in one read of the layer; areas
+without any sheet (no area) are counted too where the summary is over areas.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mapsheets.layout import DEFAULT, PER_ROW
 from mapsheets.operators import grid as G
 from mapsheets.operators import reports as R
 from mapsheets.operators.validate import accepted
-from mapsheets.plans.grids import layouts_grid, region_grid, region_perimeters, usable_layouts
+from mapsheets.plans.grids import region_perimeters, under_layouts, usable_layouts
 from mapsheets.sources.tables import as_perimeters, read_table
 
 
-def _national_counts(spark, folder, keep=("insee_reg",)):
-    return R.sheets_per_area(region_grid(spark, folder, None, keep=keep), keep)
+def _area_rows(spark, folder, keep=("insee_reg",)):
+    """Every accepted commune with its sheets at the default layout and ``keep`` columns."""
+    extra = tuple(c for c in dict.fromkeys(("insee_reg",) + tuple(keep)) if c != "name")
+    return G.area_sheets(region_perimeters(spark, folder, None, extra), DEFAULT, keep=keep)
+
+
+def _in_grid(rows):
+    """Areas that have sheets, as the national grid holds them."""
+    return rows.where(F.col("sheets") > 0)
 
 
 def region_sheet_totals(spark: SparkSession, folder: str) -> DataFrame:
-    areas = region_perimeters(spark, folder, None)
-    return R.region_totals(areas, _national_counts(spark, folder)).select(
-        "insee_reg", "n_areas", "n_sheets", "n_cut", "max_sheets")
+    rows = _area_rows(spark, folder)
+    return rows.groupBy("insee_reg").agg(
+        F.count("*").alias("n_areas"),
+        F.sum("sheets").cast("long").alias("n_sheets"),
+        F.count(F.when(F.col("sheets") >= 2, 1)).alias("n_cut"),
+        F.max("sheets").alias("max_sheets"))
 
 
 def sheet_count_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return R.histogram(_national_counts(spark, folder))
+    return R.histogram(_in_grid(_area_rows(spark, folder)))
 
 
 def largest_atlases(spark: SparkSession, folder: str) -> DataFrame:
-    counts = _national_counts(spark, folder, ("name", "insee_reg"))
-    return R.largest(counts, 20).select(
+    rows = _in_grid(_area_rows(spark, folder, ("name", "insee_reg")))
+    return R.largest(rows, 20).select(
         F.col("rank").cast("int"), "perimeter_id", F.col("name").alias("nom_com"), "insee_reg", "sheets")
 
 
 def approx_sheet_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return R.quantiles(_national_counts(spark, folder))
+    return R.quantiles(_in_grid(_area_rows(spark, folder)))
 
 
-def _layout_counts(spark, folder):
-    """Sheets per (layout, area) for every usable layout and accepted commune."""
-    grid = layouts_grid(spark, folder, None, keep=("insee_reg",), gid=False)
-    return grid.groupBy("layout_id", "scale", "perimeter_id", "insee_reg").agg(F.count("*").alias("sheets"))
+def _layout_rows(spark, folder):
+    """Sheets per (layout, accepted commune) for every usable layout, in one pass."""
+    per = under_layouts(region_perimeters(spark, folder, None), usable_layouts(spark, folder))
+    return G.area_sheets(per, PER_ROW, keep=("scale", "insee_reg"), keys=("layout_id", "perimeter_id"))
 
 
 def layout_sheet_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per usable layout and region with an accepted area: sheets and areas cut."""
-    counts = _layout_counts(spark, folder).groupBy("layout_id", "insee_reg").agg(
+    return _layout_rows(spark, folder).groupBy("layout_id", "insee_reg").agg(
         F.sum("sheets").cast("long").alias("n_sheets"), F.count(F.when(F.col("sheets") >= 2, 1)).alias("n_cut"))
-    # every region with an accepted area appears under every layout, with 0 if need be
-    regions = region_perimeters(spark, folder, None).select("insee_reg").distinct()
-    pairs = regions.select("insee_reg", F.explode(
-        F.array(*[F.lit(lid) for lid, _ in usable_layouts(spark, folder)])).alias("layout_id"))
-    return pairs.join(counts, ["layout_id", "insee_reg"], "left").select(
-        "layout_id", "insee_reg", F.coalesce("n_sheets", F.lit(0).cast("long")).alias("n_sheets"),
-        F.coalesce("n_cut", F.lit(0).cast("long")).alias("n_cut"))
 
 
 def best_layout_per_perimeter(spark: SparkSession, folder: str) -> DataFrame:
     """Per area, the usable layout with the fewest sheets; ties to the most detailed
     scale, then the smallest layout id."""
-    counts = _layout_counts(spark, folder)
-    areas = region_perimeters(spark, folder, None).select("perimeter_id")
-    # areas without any sheet (zero area) count 0 under every layout, so the tie rule
-    # alone picks: the most detailed scale, then the smallest layout id
-    scale, layout_id = min((lay.scale, lid) for lid, lay in usable_layouts(spark, folder))
-    zero = F.struct(F.lit(0).cast("long").alias("sheets"), F.lit(float(scale)).alias("scale"),
-                    F.lit(layout_id).alias("layout_id"))
-    best = counts.groupBy("perimeter_id").agg(F.min(F.struct("sheets", "scale", "layout_id")).alias("b"))
-    return areas.join(best, "perimeter_id", "left").select(
-        "perimeter_id", F.coalesce(F.col("b"), zero)["layout_id"].alias("layout_id"),
-        F.coalesce(F.col("b"), zero)["sheets"].alias("sheets"))
+    best = _layout_rows(spark, folder).groupBy("perimeter_id").agg(
+        F.min(F.struct("sheets", "scale", "layout_id")).alias("b"))
+    return best.select("perimeter_id", F.col("b")["layout_id"].alias("layout_id"), F.col("b")["sheets"].alias("sheets"))
+
+
+def _layer_sheets(spark, folder, table, id_col, name_col):
+    layer = accepted(as_perimeters(read_table(spark, folder, table), id_col, name_col))
+    return G.area_sheets(layer, DEFAULT)
 
 
 def departement_sheet_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per department: commune-by-commune sheets against one atlas of the department."""
     deps = read_table(spark, folder, "departements").select("insee_dep")
-    communes = region_perimeters(spark, folder, None, extra=("insee_reg", "insee_dep"))
-    n_com = communes.groupBy("insee_dep").agg(F.count("*").alias("n_communes"))
-    com_sheets = _national_counts(spark, folder, ("insee_dep",)).groupBy("insee_dep").agg(
-        F.sum("sheets").cast("long").alias("commune_sheets"))
-    dep_layer = as_perimeters(read_table(spark, folder, "departements"), "insee_dep", "nom_dep")
-    dep_sheets = R.sheets_per_area(G.sheet_grid(accepted(dep_layer), gid=False, geometry=False)).select(
+    communes = _area_rows(spark, folder, ("insee_dep",)).groupBy("insee_dep").agg(
+        F.count("*").alias("n_communes"), F.sum("sheets").cast("long").alias("commune_sheets"))
+    dep_sheets = _layer_sheets(spark, folder, "departements", "insee_dep", "nom_dep").select(
         F.col("perimeter_id").alias("insee_dep"), F.col("sheets").alias("dep_sheets"))
-    return (deps.join(n_com, "insee_dep", "left").join(com_sheets, "insee_dep", "left")
-            .join(dep_sheets, "insee_dep", "left")
+    return (deps.join(communes, "insee_dep", "left").join(dep_sheets, "insee_dep", "left")
             .select("insee_dep", *(F.coalesce(c, F.lit(0).cast("long")).alias(c)
                                    for c in ("n_communes", "commune_sheets", "dep_sheets"))))
 
 
 def epci_vs_commune_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Per accepted inter-municipal body: its own atlas against its communes' atlases."""
-    layer = accepted(as_perimeters(read_table(spark, folder, "epci"), "siren_epci", "nom_epci"))
-    epci_sheets = R.sheets_per_area(G.sheet_grid(layer, gid=False, geometry=False))
-    bodies = layer.select("perimeter_id").join(epci_sheets, "perimeter_id", "left")
-    communes = region_perimeters(spark, folder, None, extra=("insee_reg", "siren_epci"))
-    n_com = communes.groupBy("siren_epci").agg(F.count("*").alias("n_communes"))
-    com_sheets = _national_counts(spark, folder, ("siren_epci",)).groupBy("siren_epci").agg(
-        F.sum("sheets").cast("long").alias("commune_sheets"))
-    return (bodies.withColumnRenamed("perimeter_id", "siren_epci")
-            .join(n_com, "siren_epci", "left").join(com_sheets, "siren_epci", "left")
-            .select("siren_epci", F.coalesce("sheets", F.lit(0).cast("long")).alias("epci_sheets"),
-                    *(F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("n_communes", "commune_sheets"))))
+    bodies = _layer_sheets(spark, folder, "epci", "siren_epci", "nom_epci").select(
+        F.col("perimeter_id").alias("siren_epci"), F.col("sheets").alias("epci_sheets"))
+    communes = _area_rows(spark, folder, ("siren_epci",)).groupBy("siren_epci").agg(
+        F.count("*").alias("n_communes"), F.sum("sheets").cast("long").alias("commune_sheets"))
+    return bodies.join(communes, "siren_epci", "left").select(
+        "siren_epci", "epci_sheets",
+        *(F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("n_communes", "commune_sheets")))

@@ -9,7 +9,7 @@ from mapsheets.functions import geometry as Geo
 from mapsheets.layout import DEFAULT, ground_sizes
 from mapsheets.operators import grid as G
 from mapsheets.operators import reports as R
-from mapsheets.plans.grids import REGION, region_grid, region_perimeters
+from mapsheets.plans.grids import REGION, region_perimeters
 from mapsheets.operators.validate import set_aside
 from mapsheets.session import cut_lineage
 from mapsheets.sources.sinks import write_table
@@ -94,20 +94,15 @@ def cut_extremes(spark: SparkSession, folder: str) -> DataFrame:
 
 def area_conservation_check(spark: SparkSession, folder: str) -> DataFrame:
     """Per accepted region-28 area: its area against the summed area of its sheets."""
-    areas = region_perimeters(spark, folder, REGION).select("perimeter_id", Geo.area("geom").alias("area_in"))
-    sums = region_grid(spark, folder, REGION).groupBy("perimeter_id").agg(
-        F.count("*").alias("sheets"), F.sum("area").alias("area_sheets"))
-    return areas.join(sums, "perimeter_id", "left").select(
-        "perimeter_id", F.coalesce("sheets", F.lit(0).cast("long")).alias("sheets"), "area_in",
-        F.coalesce("area_sheets", F.lit(0.0)).alias("area_sheets"))
+    per = region_perimeters(spark, folder, REGION).withColumn("area_in", Geo.area("geom"))
+    return G.area_sheets(per, DEFAULT, keep=("area_in",)).select(
+        "perimeter_id", "sheets", "area_in", "area_sheets")
 
 
 def region_sheet_plan(spark: SparkSession, folder: str) -> DataFrame:
     """How many sheets each accepted region-28 commune needs at 1:25,000."""
-    areas = region_perimeters(spark, folder, REGION).select("perimeter_id", F.col("name").alias("nom_com"))
-    counts = R.sheets_per_area(region_grid(spark, folder, REGION))
-    return areas.join(counts, "perimeter_id", "left").select(
-        "perimeter_id", "nom_com", F.coalesce("sheets", F.lit(0).cast("long")).alias("sheets"))
+    rows = G.area_sheets(region_perimeters(spark, folder, REGION), DEFAULT, keep=("name",))
+    return rows.select("perimeter_id", F.col("name").alias("nom_com"), "sheets")
 
 
 def geometry_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -108,3 +108,14 @@ def test_projection_is_carried_to_the_pieces(spark):
     per = as_perimeters(df, "perimeter_id", "name")
     assert srid_of(per) == 2154
     assert srid_of(G.sheet_grid(per, DEFAULT)) == 2154
+
+
+def test_area_sheets_counts_areas_without_sheets(spark):
+    # a flat ring (three collinear points) has no area and so no sheet
+    flat = [[[{"x": 0.0, "y": 0.0}, {"x": 9000.0, "y": 0.0}, {"x": 18000.0, "y": 0.0}, {"x": 0.0, "y": 0.0}]]]
+    rows = [("a", "A", as_rows(CASES["fifteen"][0])), ("b", "B", as_rows(CASES["small"][0])), ("c", "C", flat),
+            ("d", "D", as_rows(CASES["islands"][0]))]
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = {r["perimeter_id"]: (r["sheets"], r["area_sheets"]) for r in G.area_sheets(df, DEFAULT).collect()}
+    assert got == {"a": (15, 216e6), "b": (1, 6e6), "c": (0, 0.0), "d": (2, 2e6)}
+    assert G.sheet_grid(df, DEFAULT).count() == 18
