@@ -18,12 +18,16 @@ def _titled(spark: SparkSession, folder: str) -> DataFrame:
     return grid.withColumnRenamed("name", "title")
 
 
-def atlas_sheet_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Every sheet with title, "n of N" label, export file name and footprint, stored."""
+def annotated_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every region-28 sheet with title, "n of N" label, export file name and footprint."""
     sheets = A.with_footprint(A.with_label(_titled(spark, folder)), DEFAULT)
-    table = sheets.select("perimeter_id", "num", "sheet_count", "title", "label", "file_name",
-                          "fxmin", "fymin", "fxmax", "fymax")
-    return write_table(table, "atlas_sheet_table")
+    return sheets.select("perimeter_id", "num", "sheet_count", "title", "label", "file_name",
+                         "fxmin", "fymin", "fxmax", "fymax")
+
+
+def atlas_sheet_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The annotated sheets, stored as the table a renderer reads."""
+    return write_table(annotated_sheets(spark, folder), "atlas_sheet_table")
 
 
 def sheet_titles(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapsheets.operators import assemble as S
-from mapsheets.plans.annotations import atlas_sheet_table
+from mapsheets.plans.annotations import annotated_sheets
 from mapsheets.session import table_path
 from mapsheets.sources.tables import read_table
 
@@ -77,7 +77,7 @@ def assembled_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Expected sheet files of the region-28 atlas against the files actually listed."""
-    expected = atlas_sheet_table(spark, folder).select("file_name", "perimeter_id")
+    expected = annotated_sheets(spark, folder).select("file_name", "perimeter_id")
     listed = _kept(spark, folder).select("file_name", "sheet_no", S.id_part().alias("id_part"))
     missing = expected.join(listed, "file_name", "left_anti").withColumn("status", F.lit("missing"))
     areas = expected.select(F.col("perimeter_id").alias("id_part")).distinct()

@@ -110,10 +110,10 @@ def streaming_merge_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 def assembly_readiness(spark: SparkSession, folder: str) -> DataFrame:
     """Per region-28 area, how many of its expected sheet files have arrived."""
-    from mapsheets.plans.annotations import atlas_sheet_table
+    from mapsheets.plans.annotations import annotated_sheets
 
     files = _listed(spark, folder, "readiness").select("file_name")
-    expected = atlas_sheet_table(spark, folder).select("perimeter_id", "file_name", "sheet_count")
+    expected = annotated_sheets(spark, folder).select("perimeter_id", "file_name", "sheet_count")
     present = expected.join(files, "file_name", "left_semi").groupBy("perimeter_id").agg(
         F.count("*").alias("present"))
     areas = expected.groupBy("perimeter_id").agg(F.max("sheet_count").alias("expected"))
