@@ -163,11 +163,11 @@ def area_sheets(perimeters: DataFrame, layout: Layout = DEFAULT, keep: tuple = (
                 keys: tuple = ("perimeter_id",)) -> DataFrame:
     """One row per accepted area (and group ``keys``): its ``sheets`` (0 when none) and
     the summed area of its sheets, with ``keep`` columns, from one read of the layer."""
-    keep = [c for c in keep if c not in keys]
-    shapes = ranged_shapes(perimeters, layout, list(keys[:-1]) + keep, None, keys)
-    pieces = cut_shapes(shapes, layout, list(keys[:-1]) + keep, geometry=False, empty=True)
+    carried = [k for k in keys if k != "perimeter_id"] + [c for c in keep if c not in keys]
+    shapes = ranged_shapes(perimeters, layout, carried, None, keys)
+    pieces = cut_shapes(shapes, layout, carried, geometry=False, empty=True)
     real = F.col("num") > 0
-    return pieces.groupBy(*keys, *keep).agg(
+    return pieces.groupBy(*keys, *[c for c in keep if c not in keys]).agg(
         F.count(F.when(real, 1)).alias("sheets"),
         F.coalesce(F.sum(F.when(real, F.col("area"))), F.lit(0.0)).alias("area_sheets"))
 
@@ -184,7 +184,8 @@ _LOW33 = (1 << 33) - 1
 
 def with_gid(numbered: DataFrame, group: str | None = None) -> DataFrame:
     """Adds ``gid`` 1..total in (perimeter_id, num) order, dense across the whole table
-    (or within each value of ``group``, which must lead the range partitioning).
+    (or within each value of ``group``). Rows must be range-partitioned by area id
+    (then group), so that each group's ids ascend from partition to partition.
 
     Rows are sorted inside their range partitions and materialised in the checkpoint
     folder, so partition ids and positions are stable; the per-partition counts (one
@@ -221,7 +222,9 @@ def sheet_grid(perimeters: DataFrame, layout: Layout = DEFAULT, keep: tuple = ()
     stored order of the grid. Without ``geometry`` the pieces are measured but not
     built, and ``geom`` is left out. With ``group`` (a ``keep`` column such as a layout
     id) areas are told apart by group too, and ``gid`` restarts in each group."""
-    keys = ((group,) if group else ()) + ("perimeter_id",)
+    # areas lead the range key, so an area's rows under every group share a task and
+    # heavy groups (a detailed layout) spread over all tasks
+    keys = ("perimeter_id",) + ((group,) if group else ())
     pieces = sheet_pieces(perimeters, layout, keep, geometry, partitions, keys)
     if gid:
         pieces = with_gid(pieces, group)

@@ -54,7 +54,7 @@ def approx_sheet_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def _layout_rows(spark, folder):
     """Sheets per (layout, accepted commune) for every usable layout, in one pass."""
     per = under_layouts(region_perimeters(spark, folder, None), usable_layouts(spark, folder))
-    return G.area_sheets(per, PER_ROW, keep=("scale", "insee_reg"), keys=("layout_id", "perimeter_id"))
+    return G.area_sheets(per, PER_ROW, keep=("scale", "insee_reg"), keys=("perimeter_id", "layout_id"))
 
 
 def layout_sheet_totals(spark: SparkSession, folder: str) -> DataFrame:
