@@ -61,3 +61,31 @@ def test_streaming_manifest_equals_batch(spark, data_dir):
     expected = merge_manifest(spark, src)
     ok, why = same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
     assert ok, why
+
+
+def test_manifest_resumes_when_new_files_arrive(spark, data_dir):
+    from mapsheets.plans.files import merge_manifest
+
+    src = f"{data_dir}/sf0.01"
+    table = pq.read_table(f"{src}/sheet_files.parquet")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), f"{folder}/sheet_files_000.parquet")
+    first = I.streaming_merge_manifest(spark, folder)
+    assert first.agg(F.sum("n_files")).first()[0] < merge_manifest(spark, src).agg(F.sum("n_files")).first()[0]
+    # the rest of the listing arrives after the stop; the rerun resumes from its checkpoint
+    pq.write_table(table.slice(half), f"{folder}/sheet_files_001.parquet")
+    got = I.streaming_merge_manifest(spark, folder)
+    ok, why = same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in merge_manifest(spark, src).collect()])
+    assert ok, why
+
+
+def test_readiness_counts_each_file_once(spark, data_dir):
+    src = f"{data_dir}/sf0.01"
+    folder, _ = _split(src, "sheet_files", 3)
+    for name in ("communes",):
+        pq.write_table(pq.read_table(f"{src}/{name}.parquet"), f"{folder}/{name}.parquet")
+    once = {r["perimeter_id"]: (r["expected"], r["present"]) for r in I.assembly_readiness(spark, folder).collect()}
+    again = {r["perimeter_id"]: (r["expected"], r["present"]) for r in I.assembly_readiness(spark, folder).collect()}
+    assert once == again
+    assert all(p <= e for e, p in once.values())
