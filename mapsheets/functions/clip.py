@@ -36,10 +36,11 @@ def clean_ring(ring: Ring) -> Ring:
     """Drops the closing point and consecutive repeated vertices."""
     if len(ring) == 0:
         return ring.reshape(0, 2)
-    keep = np.ones(len(ring), dtype=bool)
-    keep[1:] = np.any(ring[1:] != ring[:-1], axis=1)
+    keep = np.empty(len(ring), dtype=bool)
+    keep[0] = True
+    np.logical_or(ring[1:, 0] != ring[:-1, 0], ring[1:, 1] != ring[:-1, 1], out=keep[1:])
     ring = ring[keep]
-    while len(ring) > 1 and np.array_equal(ring[0], ring[-1]):
+    while len(ring) > 1 and ring[0, 0] == ring[-1, 0] and ring[0, 1] == ring[-1, 1]:
         ring = ring[:-1]
     return ring
 
@@ -176,7 +177,7 @@ def clip_half(polygons: MultiPolygon, axis: int, c: float, keep_ge: bool) -> Mul
                 seen.add(cur)
                 parts.append(chains[cur])
                 cur = link.get(cur)
-            ring = clean_ring(np.vstack(parts))
+            ring = clean_ring(np.concatenate(parts) if len(parts) > 1 else parts[0])
             if len(ring) >= 3 and ring_area2(ring) > 0:
                 shells.append([ring])
         if not shells:
@@ -263,16 +264,16 @@ def _band_chains(poly: Polygon, axis: int, edges: np.ndarray, build: bool = True
         v = ring[:, axis]
         s = np.searchsorted(edges, v, "left") + np.searchsorted(edges, v, "right")
         n = len(ring)
-        change = np.flatnonzero(s != np.roll(s, -1))
+        change = np.flatnonzero(s != np.concatenate((s[1:], s[:1])))
         if len(change) == 0:
             if s[0] % 2 == 0 and 1 <= s[0] // 2 <= nb:
                 whole.setdefault(int(s[0]) // 2, []).append((k_ring, ring))
             continue
+        # start the walk just after the first change, so no run wraps around the end
         rot = int(change[0]) + 1
-        r = np.roll(ring, -rot, axis=0)
-        sr = np.roll(s, -rot)
-        cr = np.flatnonzero(sr != np.roll(sr, -1))
-        order = [int(cr[-1])] + [int(c) for c in cr[:-1]]
+        r = np.concatenate((ring[rot:], ring[:rot]))
+        sr = np.concatenate((s[rot:], s[:rot]))
+        order = [n - 1] + [int(c) - rot for c in change[1:]]
         pending_exit = None
         open_chain = None   # (band, entry crossing, first vertex)
 
@@ -282,9 +283,7 @@ def _band_chains(poly: Polygon, axis: int, edges: np.ndarray, build: bool = True
             if not build:
                 chains.setdefault(band, []).append((r, start, stop, entry[1], exit_[1], entry, exit_))
                 return
-            body = r[start:stop]
-            pts = np.vstack([entry[1][None, :], body, exit_[1][None, :]]) if len(body) \
-                else np.vstack([entry[1], exit_[1]])
+            pts = np.concatenate((entry[1].reshape(1, 2), r[start:stop], exit_[1].reshape(1, 2)))
             chains.setdefault(band, []).append(
                 (pts, (entry[0], entry[2], entry[3]), (exit_[0], exit_[2], exit_[3])))
 
@@ -462,7 +461,7 @@ def _link(chains: list, events: list) -> list:
             seen.add(cur)
             parts.append(chains[cur])
             cur = link.get(cur)
-        ring = clean_ring(np.vstack(parts))
+        ring = clean_ring(np.concatenate(parts) if len(parts) > 1 else parts[0])
         if len(ring) >= 3 and ring_area2(ring) > 0:
             shells.append([ring])
     return shells
