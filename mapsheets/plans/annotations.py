@@ -31,33 +31,40 @@ def atlas_sheet_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sheet_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Each region-28 sheet with its title: the area's name exactly as stored (null if none)."""
     return region_grid(spark, folder, REGION, keep=("name",)).select(
         "perimeter_id", "num", F.col("name").alias("title"))
 
 
 def sheet_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each region-28 sheet with N, the number of sheets of its area, for "n of N" marks."""
     return region_grid(spark, folder, REGION, counts=True).select("perimeter_id", "num", "sheet_count")
 
 
 def sheet_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Each region-28 sheet's printed label "title (n/N)" and export file name "<id>_<n>.pdf"."""
     return A.with_label(_titled(spark, folder)).select("perimeter_id", "num", "label", "file_name")
 
 
 def sheet_footprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each region-28 sheet's ground footprint: the whole frame centred on its piece, as a box and a closed ring."""
     return A.with_footprint(region_grid(spark, folder, REGION), DEFAULT, ring=True).select(
         "perimeter_id", "num", "fxmin", "fymin", "fxmax", "fymax", "footprint")
 
 
 def sheet_locator(spark: SparkSession, folder: str) -> DataFrame:
+    """For each region-28 sheet, the footprints of every sheet of its area, the current one marked, for the locator inset."""
     return A.locator(region_grid(spark, folder, REGION), DEFAULT)
 
 
 def footprint_wkb(spark: SparkSession, folder: str) -> DataFrame:
+    """Each region-28 footprint as a well-known-binary polygon, the form desktop map tools load."""
     return A.with_footprint(region_grid(spark, folder, REGION), DEFAULT).select(
         "perimeter_id", "num", A.box_wkb().alias("wkb"))
 
 
 def atlas_extent(spark: SparkSession, folder: str) -> DataFrame:
+    """Per region-28 area, its sheet count and the extent of all its footprints, for an overview map."""
     fp = A.with_footprint(region_grid(spark, folder, REGION), DEFAULT)
     return fp.groupBy("perimeter_id").agg(
         F.count("*").alias("sheets"), F.min("fxmin").alias("exmin"), F.min("fymin").alias("eymin"),
@@ -65,10 +72,12 @@ def atlas_extent(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ambiguous_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Region-28 titles that read the same for several areas (after NFC and trimming), so labels need a qualifier."""
     return A.ambiguous_titles(sheet_titles(spark, folder))
 
 
 def sheet_fill_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """Each region-28 sheet's area against one ground step, to spot near-empty pages."""
     cell = DEFAULT.step_w * DEFAULT.step_h
     return region_grid(spark, folder, REGION).select(
         "perimeter_id", "num", "area", (F.col("area") / F.lit(cell)).alias("fill"))

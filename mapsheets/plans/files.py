@@ -26,42 +26,52 @@ def _kept(spark: SparkSession, folder: str, id_length: int = 5, content: bool =
 
 
 def sheet_file_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The export folder's kept sheet files, with area key and sheet number parsed from the name."""
     return _kept(spark, folder)
 
 
 def file_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The areas present in the export folder, by fixed-length name prefix, with their file counts."""
     return S.file_groups(_kept(spark, folder))
 
 
 def merge_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Per area, the merged document's name and its files in sheet-number order."""
     return S.merge_manifest(_kept(spark, folder))
 
 
 def merge_manifest_name_order(spark: SparkSession, folder: str) -> DataFrame:
+    """The merge manifest with files in plain name order."""
     return S.merge_manifest(_kept(spark, folder), order="name")
 
 
 def epci_merge_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The merge manifest for nine-character inter-municipal ids."""
     return S.merge_manifest(_kept(spark, folder, id_length=9))
 
 
 def misgrouped_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept files whose id (text before the last "_") differs from the key they are grouped under."""
     return S.misgrouped(_kept(spark, folder))
 
 
 def broken_sheet_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept files that are empty, lack the PDF header or lack an end-of-file marker."""
     return S.broken(_kept(spark, folder, content=True)).select("file_name", "group_key", "length", "reason")
 
 
 def file_number_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Areas whose exported sheet numbers have holes, with the missing numbers."""
     return S.number_gaps(_kept(spark, folder))
 
 
 def document_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per merged document, how many files and bytes it will take in."""
     return S.document_sizes(_kept(spark, folder))
 
 
 def assembly_restart(spark: SparkSession, folder: str) -> DataFrame:
+    """Areas whose merged document is missing or older than their newest sheet file."""
     listing, root = _listing(spark, folder)
     return S.restart_list(S.scan(listing, root), listing, root)
 

@@ -45,6 +45,7 @@ def sheet_grid(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def national_sheet_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """The grid of every accepted commune of every region, stored as one national table."""
     grid = region_grid(spark, folder, None, gid=True, keep=("insee_reg",), geometry=True)
     return write_grid(grid, "national_sheet_grid").select(
         "gid", "insee_reg", "perimeter_id", "num", "band_row", "band_col",
@@ -62,10 +63,12 @@ def epci_sheet_grid(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def departement_sheet_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """The grid of every department polygon: few areas, hundreds of sheets each."""
     return _layer_grid(spark, folder, "departements", "insee_dep", "nom_dep")
 
 
 def admin_region_sheet_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """The grid of every region polygon: the most skewed grid, over a thousand sheets per area."""
     return _layer_grid(spark, folder, "admin_regions", "insee_reg", "nom_reg")
 
 

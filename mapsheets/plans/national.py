@@ -29,6 +29,7 @@ def _in_grid(rows):
 
 
 def region_sheet_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per region: accepted areas, sheets, areas cut in two or more and the most sheets of one area."""
     rows = _area_rows(spark, folder)
     return rows.groupBy("insee_reg").agg(
         F.count("*").alias("n_areas"),
@@ -38,16 +39,19 @@ def region_sheet_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sheet_count_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """How many areas need each number of sheets, nationally."""
     return R.histogram(_in_grid(_area_rows(spark, folder)))
 
 
 def largest_atlases(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty areas that need the most sheets nationally; a top-k report."""
     rows = _in_grid(_area_rows(spark, folder, ("name", "insee_reg")))
     return R.largest(rows, 20).select(
         F.col("rank").cast("int"), "perimeter_id", F.col("name").alias("nom_com"), "insee_reg", "sheets")
 
 
 def approx_sheet_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per region, approximate median, 90th and 99th percentile of sheets per area."""
     return R.quantiles(_in_grid(_area_rows(spark, folder)))
 
 

@@ -32,6 +32,7 @@ def perimeter_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def layout_ground_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page layout's ground steps and footprint sizes in metres; unusable layouts are flagged with nulls."""
     return ground_sizes(read_table(spark, folder, "map_layouts"))
 
 
@@ -40,10 +41,12 @@ def _sized(spark, folder):
 
 
 def oversize_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Each accepted region-28 area's bbox size, whether it must be cut, and its row count."""
     return _sized(spark, folder).select("perimeter_id", "width", "height", "oversized", "n_rows")
 
 
 def row_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """The horizontal bands that cut each oversized region-28 area into rows."""
     return G.row_bands(_sized(spark, folder), DEFAULT)
 
 
@@ -52,15 +55,18 @@ def _rows(spark, folder):
 
 
 def row_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Each oversized area clipped to its row bands, with the rows still too wide flagged."""
     return _rows(spark, folder).select("perimeter_id", "band_row", "xmin", "ymin", "xmax", "ymax",
                                        "area", "wide", "n_cols")
 
 
 def column_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """The vertical bands that cut each wide row piece, centred on that row's own bbox."""
     return G.column_bands(_rows(spark, folder), DEFAULT)
 
 
 def column_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Each wide row piece clipped to its column bands: the cells of cut rows."""
     return G.cut_columns(_rows(spark, folder), DEFAULT).select(
         "perimeter_id", "band_row", "band_col", "xmin", "ymin", "xmax", "ymax", "area")
 
@@ -89,6 +95,7 @@ def clean_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cut_extremes(spark: SparkSession, folder: str) -> DataFrame:
+    """The largest cut region 28 needs: most rows, widest area plus 10, most columns."""
     return R.cut_extremes(_sized(spark, folder), DEFAULT)
 
 
@@ -106,8 +113,10 @@ def region_sheet_plan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def geometry_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Every communes row's geometry profile: parts, rings, holes, points, repeats, ring direction, area."""
     return R.geometry_profile(read_table(spark, folder, "communes"))
 
 
 def single_sheet_scale(spark: SparkSession, folder: str) -> DataFrame:
+    """Per accepted commune, the most detailed scale at which it fits one sheet of the default frame."""
     return R.single_sheet_scale(region_perimeters(spark, folder, None), DEFAULT)
