@@ -2,7 +2,6 @@ import struct
 import unicodedata
 
 import pytest
-from pyspark.sql import functions as F
 
 from mapsheets.layout import DEFAULT
 from mapsheets.operators import annotate as A

@@ -2,7 +2,6 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from mapsheets.operators import assemble as S
 from mapsheets.schema import SHEET_FILES

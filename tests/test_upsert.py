@@ -1,6 +1,5 @@
 import os
 
-from pyspark.sql import functions as F
 
 from mapsheets.plans.grids import region_grid
 from mapsheets.plans.upsert import COLUMNS, rebuild_region
