@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mapsheets.functions import geometry as G
-from mapsheets.layout import DEFAULT, Layout, RowSteps, step_columns
+from mapsheets.layout import DEFAULT, PER_ROW, Layout, RowSteps, layouts_column, step_columns
 from mapsheets.operators.cut import cut, cut_sheets
 from mapsheets.session import cut_lineage
 
@@ -122,18 +122,35 @@ def cut_columns(rows: DataFrame, layout: Layout = DEFAULT, keep: tuple = (), nar
 PIECE_COLUMNS = ["band_row", "band_col", "xmin", "ymin", "xmax", "ymax", "area", "geom"]
 
 
+LAYOUT_COLUMNS = ("layout_id", "scale", "step_w", "step_h")
+
+
+def under_layouts(shapes: DataFrame, layouts: list) -> DataFrame:
+    """Each shape once per layout, with ``layout_id``, ``scale``, ``step_w`` and
+    ``step_h``; the bbox and area are computed once, before the rows multiply."""
+    measured = shapes.withColumns(G.bbox("geom")).withColumn("area", G.area("geom"))
+    return (measured.withColumn("_layout", F.explode(layouts_column(layouts)))
+            .select("*", "_layout.*").drop("_layout"))
+
+
 def ranged_shapes(perimeters: DataFrame, layout: Layout = DEFAULT, keep: tuple = (),
-                  partitions: int | None = None, keys: tuple = ("perimeter_id",)) -> DataFrame:
+                  partitions: int | None = None, keys: tuple = ("perimeter_id",),
+                  layouts: list | None = None) -> DataFrame:
     """Shapes range-partitioned by their area ``keys`` and sized for ``layout``.
 
     This is the grid's one shuffle: it spreads the clip over tasks and leaves each
     partition holding a range of ids, ready for a dense ``gid``. Sampling the range
-    bounds reads only the layer. Jobs that also need the list of areas take it from
-    this DataFrame, so the layer is read once.
+    bounds reads only the layer. With ``layouts`` (a short list of ``(layout_id,
+    Layout)``), each shape is multiplied over the layouts after the shuffle, so its
+    geometry moves once; ``layout`` is then ``PER_ROW``.
     """
     spark = perimeters.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     known = [c for c in ("xmin", "ymin", "xmax", "ymax", "area") if c in perimeters.columns]
+    if layouts is not None:
+        base = [c for c in keep if c not in LAYOUT_COLUMNS]
+        shapes = perimeters.select("perimeter_id", *base, "geom")
+        return size_up(under_layouts(shapes.repartitionByRange(n, "perimeter_id"), layouts), PER_ROW)
     shapes = perimeters.select("perimeter_id", *keep, *_step_keep(layout), "geom", *known)
     return size_up(shapes.repartitionByRange(n, *keys), layout)
 
@@ -160,11 +177,11 @@ def cut_shapes(sized: DataFrame, layout: Layout = DEFAULT, keep: tuple = (), geo
 
 
 def area_sheets(perimeters: DataFrame, layout: Layout = DEFAULT, keep: tuple = (),
-                keys: tuple = ("perimeter_id",)) -> DataFrame:
+                keys: tuple = ("perimeter_id",), layouts: list | None = None) -> DataFrame:
     """One row per accepted area (and group ``keys``): its ``sheets`` (0 when none) and
     the summed area of its sheets, with ``keep`` columns, from one read of the layer."""
     carried = [k for k in keys if k != "perimeter_id"] + [c for c in keep if c not in keys]
-    shapes = ranged_shapes(perimeters, layout, carried, None, keys)
+    shapes = ranged_shapes(perimeters, layout, carried, None, keys, layouts)
     pieces = cut_shapes(shapes, layout, carried, geometry=False, empty=True)
     real = F.col("num") > 0
     return pieces.groupBy(*keys, *[c for c in keep if c not in keys]).agg(
@@ -173,10 +190,12 @@ def area_sheets(perimeters: DataFrame, layout: Layout = DEFAULT, keep: tuple = (
 
 
 def sheet_pieces(perimeters: DataFrame, layout: Layout = DEFAULT, keep: tuple = (),
-                 geometry: bool = True, partitions: int | None = None, keys: tuple = ("perimeter_id",)) -> DataFrame:
+                 geometry: bool = True, partitions: int | None = None, keys: tuple = ("perimeter_id",),
+                 layouts: list | None = None) -> DataFrame:
     """The non-empty pieces of accepted perimeters, numbered 1..N per area."""
     keep = list(keep)
-    return cut_shapes(ranged_shapes(perimeters, layout, keep, partitions, keys), layout, keep, geometry)
+    shapes = ranged_shapes(perimeters, layout, keep, partitions, keys, layouts)
+    return cut_shapes(shapes, PER_ROW if layouts is not None else layout, keep, geometry)
 
 
 _LOW33 = (1 << 33) - 1
@@ -215,17 +234,18 @@ def with_gid(numbered: DataFrame, group: str | None = None) -> DataFrame:
 
 def sheet_grid(perimeters: DataFrame, layout: Layout = DEFAULT, keep: tuple = (),
                partitions: int | None = None, gid: bool = True, geometry: bool = True,
-               group: str | None = None, counts: bool = False) -> DataFrame:
+               group: str | None = None, counts: bool = False, layouts: list | None = None) -> DataFrame:
     """Numbered sheets of accepted perimeters: gid, perimeter_id, num, band indices,
     bbox, area and the piece geometry, plus ``keep`` columns (and ``sheet_count`` with
     ``counts``). Rows come range-partitioned and sorted by (perimeter_id, num), the
     stored order of the grid. Without ``geometry`` the pieces are measured but not
     built, and ``geom`` is left out. With ``group`` (a ``keep`` column such as a layout
-    id) areas are told apart by group too, and ``gid`` restarts in each group."""
+    id) areas are told apart by group too, and ``gid`` restarts in each group. With
+    ``layouts``, every shape is cut under each listed layout, grouped by ``layout_id``."""
     # areas lead the range key, so an area's rows under every group share a task and
     # heavy groups (a detailed layout) spread over all tasks
     keys = ("perimeter_id",) + ((group,) if group else ())
-    pieces = sheet_pieces(perimeters, layout, keep, geometry, partitions, keys)
+    pieces = sheet_pieces(perimeters, layout, keep, geometry, partitions, keys, layouts)
     if gid:
         pieces = with_gid(pieces, group)
     cols = [c for c in GRID_COLUMNS if (gid or c != "gid") and (geometry or c != "geom")]

@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mapsheets.functions import geometry as Geo
-from mapsheets.layout import DEFAULT, PER_ROW, Layout, ground_sizes, layouts_column
+from mapsheets.layout import DEFAULT, PER_ROW, Layout, ground_sizes
 from mapsheets.operators import grid as G
 from mapsheets.operators.validate import accepted
 from mapsheets.sources.sinks import read_grid, write_grid, write_table
@@ -93,22 +92,14 @@ def usable_layouts(spark: SparkSession, folder: str, limit: int = 1000) -> list:
                   for r in rows)
 
 
-def under_layouts(perimeters: DataFrame, layouts: list) -> DataFrame:
-    """Each perimeter once per layout, with ``layout_id``, ``scale``, ``step_w`` and
-    ``step_h``; the bbox and area are computed once, before the rows multiply."""
-    measured = perimeters.withColumns(Geo.bbox("geom")).withColumn("area", Geo.area("geom"))
-    return (measured.withColumn("_layout", F.explode(layouts_column(layouts)))
-            .select("*", "_layout.*").drop("_layout"))
-
-
 def layouts_grid(spark: SparkSession, folder: str, region: str | None, keep: tuple = (),
                  gid: bool = True) -> DataFrame:
     """The grid of accepted communes under every usable layout, in one pass; ``gid``
     runs within each layout."""
     extra = tuple(c for c in dict.fromkeys(("insee_reg",) + keep) if c != "name")
-    per = under_layouts(region_perimeters(spark, folder, region, extra), usable_layouts(spark, folder))
+    per = region_perimeters(spark, folder, region, extra)
     return G.sheet_grid(per, PER_ROW, keep=("layout_id", "scale") + keep, gid=gid, geometry=False,
-                        group="layout_id")
+                        group="layout_id", layouts=usable_layouts(spark, folder))
 
 
 def multi_layout_sheet_grid(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from mapsheets.layout import DEFAULT, PER_ROW
 from mapsheets.operators import grid as G
 from mapsheets.operators import reports as R
 from mapsheets.operators.validate import accepted
-from mapsheets.plans.grids import region_perimeters, under_layouts, usable_layouts
+from mapsheets.plans.grids import region_perimeters, usable_layouts
 from mapsheets.sources.tables import as_perimeters, read_table
 
 
@@ -57,8 +57,8 @@ def approx_sheet_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def _layout_rows(spark, folder):
     """Sheets per (layout, accepted commune) for every usable layout, in one pass."""
-    per = under_layouts(region_perimeters(spark, folder, None), usable_layouts(spark, folder))
-    return G.area_sheets(per, PER_ROW, keep=("scale", "insee_reg"), keys=("perimeter_id", "layout_id"))
+    return G.area_sheets(region_perimeters(spark, folder, None), PER_ROW, keep=("scale", "insee_reg"),
+                         keys=("perimeter_id", "layout_id"), layouts=usable_layouts(spark, folder))
 
 
 def layout_sheet_totals(spark: SparkSession, folder: str) -> DataFrame:
