@@ -306,13 +306,14 @@ def _band_chains(poly: Polygon, axis: int, edges: np.ndarray, build: bool = True
     return chains, whole
 
 
-def split_bands(polygons: MultiPolygon, axis: int, edges) -> list:
+def split_bands(polygons: MultiPolygon, axis: int, edges, only=None) -> list:
     """Cuts prepared polygons into the bands between consecutive edges in one pass.
 
     Same result as clipping each band ``edges[k-1] <= v <= edges[k]`` in turn, but each
     ring is walked once: vertices are placed against all edges at once, only the edges
     that change band are visited, and the chains of each band are then joined along
-    its lower and upper lines. Returns ``(band, pieces)`` for bands with area, 1-based.
+    its lower and upper lines. Returns ``(band, pieces)`` for bands with area, 1-based;
+    with ``only``, just for the bands in that set.
     """
     edges = np.asarray(edges, dtype=np.float64)
     d_lo = 1.0 if axis == 1 else -1.0   # walk along a band's lower line (kept side above)
@@ -321,6 +322,8 @@ def split_bands(polygons: MultiPolygon, axis: int, edges) -> list:
     for poly in polygons:
         chains, whole = _band_chains(poly, axis, edges)
         for band in set(chains) | set(whole):
+            if only is not None and band not in only:
+                continue
             pieces = result.setdefault(band, [])
             rings_whole = whole.get(band, [])
             if any(k == 0 for k, _ in rings_whole):
@@ -423,16 +426,21 @@ def centred_edges(lo: float, hi: float, step: float) -> list:
 def sheet_stats(polygons: MultiPolygon, row_edges, step_w: float) -> list:
     """The sheets of one oversized shape as ``(row, col, (xmin, ymin, xmax, ymax, area))``.
 
-    Rows are cut with their geometry, since each row's own box decides its columns;
-    the cells of wide rows are measured without building them.
+    Rows are measured first; only rows wider than ``step_w`` are built, since each one's
+    own box decides its columns, and their cells are measured without building them.
     """
+    rows = band_stats(polygons, 1, row_edges)
+    wide = {row for row, box in rows if box[2] - box[0] > step_w}
+    pieces = dict(split_bands(polygons, 1, row_edges, only=wide)) if wide else {}
     out = []
-    for row, piece in split_bands(polygons, 1, row_edges):
-        box = stats(piece)
-        if box[2] - box[0] > step_w:
-            for col, cell in band_stats(piece, 0, centred_edges(box[0], box[2], step_w)):
-                out.append((row, col, cell))
-        elif box[4] > 0:
+    for row, box in rows:
+        if row in wide:
+            piece = pieces.get(row)
+            if piece:
+                b = stats(piece)
+                for col, cell in band_stats(piece, 0, centred_edges(b[0], b[2], step_w)):
+                    out.append((row, col, cell))
+        else:
             out.append((row, 1, box))
     return out
 
