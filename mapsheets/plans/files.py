@@ -71,9 +71,19 @@ def document_sizes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def assembly_restart(spark: SparkSession, folder: str) -> DataFrame:
-    """Areas whose merged document is missing or older than their newest sheet file."""
+    """Areas whose merged document is missing or older than their newest sheet file.
+
+    Only those areas are merged again (from their sound files) into the ``output``
+    folder of the stored tables; up-to-date documents are left alone. Run on a fresh
+    listing of the folder, a rerun after a stop lists only areas still unwritten.
+    """
     listing, root = _listing(spark, folder)
-    return S.restart_list(S.scan(listing, root), listing, root)
+    todo = S.restart_list(S.scan(listing, root), listing, root)
+    kept = S.scan(listing, root, content=True)
+    sound = kept.join(S.broken(kept).select("file_name"), "file_name", "left_anti")
+    S.assemble(sound.join(todo.select("group_key"), "group_key", "left_semi"),
+               table_path(spark, "planches/output")).count()
+    return todo
 
 
 def assembled_documents(spark: SparkSession, folder: str) -> DataFrame:

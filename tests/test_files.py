@@ -106,3 +106,21 @@ def test_read_folder_lists_direct_children(spark):
     assert sorted(r["file_name"] for r in kept.collect()) == ["07041_1.pdf", "07041_10.pdf", "07041_2.pdf"]
     manifest = S.merge_manifest(kept).first()
     assert manifest["files"] == ["07041_1.pdf", "07041_2.pdf", "07041_10.pdf"]
+
+
+def test_restart_writes_only_listed_documents(spark, data_dir):
+    from mapsheets.plans.files import assembly_restart
+    from mapsheets.session import local_path, table_path
+
+    out = local_path(table_path(spark, "planches/output"))
+
+    def stamps():
+        if not os.path.isdir(out):
+            return {}
+        return {n: os.stat(os.path.join(out, n)).st_mtime_ns for n in os.listdir(out)}
+
+    before = stamps()
+    listed = {r["output_name"] for r in assembly_restart(spark, f"{data_dir}/sf0.001").collect()}
+    after = stamps()
+    written = {n for n, t in after.items() if before.get(n) != t}
+    assert written and written <= listed
