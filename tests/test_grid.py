@@ -97,8 +97,9 @@ def test_plan_has_one_shuffle_and_no_row_udf(hand):
     # the layer is read once: fitting and cut shapes go down one chain, with no union
     assert "Union" not in plan
     assert plan.count("Scan ExistingRDD") + plan.count("LocalTableScan") == 1
-    # shapes are spread by id only when the input has fewer partitions than tasks
-    assert plan.count("Exchange hashpartitioning") <= 1
+    # the range partitioning of the shapes is the only shuffle; pieces never move again
+    assert "Exchange hashpartitioning" not in plan
+    assert "Window" not in plan
 
 
 def test_projection_is_carried_to_the_pieces(spark):
