@@ -90,3 +90,12 @@ def test_quantiles_are_values_of_their_region(spark, folder):
         for qq, v in ((0.5, r.q50), (0.9, r.q90), (0.99, r.q99)):
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert any(abs(k - qq * n) <= 0.01 * n + 1 for k in ranks)
+
+
+def test_stored_grid_reads_back_bit_identical(spark, folder):
+    back = job("grid_roundtrip")(spark, folder)
+    again = job("sheet_grid")(spark, folder)
+    a = sorted((tuple(r) for r in back.collect()), key=lambda t: (t[1], t[2]))
+    b = sorted((tuple(r) for r in again.collect()), key=lambda t: (t[1], t[2]))
+    assert back.columns == again.columns
+    assert a == b
