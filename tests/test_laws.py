@@ -99,3 +99,19 @@ def test_stored_grid_reads_back_bit_identical(spark, folder):
     b = sorted((tuple(r) for r in again.collect()), key=lambda t: (t[1], t[2]))
     assert back.columns == again.columns
     assert a == b
+
+
+def test_grid_is_stored_in_area_row_column_order(spark, folder):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from mapsheets.session import local_path, table_path
+
+    job("sheet_grid")(spark, folder)
+    files = sorted(glob.glob(local_path(table_path(spark, "sheet_grid")) + "/part-*.parquet"))
+    keys = []
+    for f in files:
+        t = pq.read_table(f, columns=["perimeter_id", "band_row", "band_col"])
+        keys.extend(zip(*(t.column(c).to_pylist() for c in ("perimeter_id", "band_row", "band_col"))))
+    assert keys and keys == sorted(keys, key=lambda k: (k[0].encode(), k[1], k[2]))
