@@ -32,6 +32,20 @@ def as_perimeters(df: DataFrame, id_col: str, name_col: str | None = None, geom_
     return df.select(*cols)
 
 
+def read_perimeters(spark: SparkSession, path: str, id_col: str, name_col: str | None = None,
+                    geom_col: str = "geom", where: str | None = None, extra: tuple = (),
+                    srid: int = DEFAULT_SRID) -> DataFrame:
+    """Reads any Parquet area layer as perimeters, keeping the rows ``where`` selects.
+
+    The filter is applied before the columns are renamed, so it reaches the scan (for
+    example ``"insee_reg = '28'"``); only the needed columns are read.
+    """
+    df = spark.read.parquet(path)
+    if where:
+        df = df.where(where)
+    return as_perimeters(df, id_col, name_col, geom_col, extra, srid)
+
+
 def srid_of(df: DataFrame, geom_col: str = "geom") -> int | None:
     """The projection a geometry column is tagged with, if any."""
     return df.schema[geom_col].metadata.get("srid")

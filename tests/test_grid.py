@@ -120,3 +120,14 @@ def test_area_sheets_counts_areas_without_sheets(spark):
     got = {r["perimeter_id"]: (r["sheets"], r["area_sheets"]) for r in G.area_sheets(df, DEFAULT).collect()}
     assert got == {"a": (15, 216e6), "b": (1, 6e6), "c": (0, 0.0), "d": (2, 2e6)}
     assert G.sheet_grid(df, DEFAULT).count() == 18
+
+
+def test_read_perimeters_pushes_its_filter(spark, data_dir):
+    from mapsheets.sources.tables import read_perimeters
+
+    per = read_perimeters(spark, f"{data_dir}/sf0.01/communes.parquet", "insee_com", "nom_com",
+                          where="insee_reg = '28'", extra=("insee_reg",))
+    assert per.columns == ["perimeter_id", "name", "geom", "insee_reg"]
+    assert {r["insee_reg"] for r in per.select("insee_reg").distinct().collect()} == {"28"}
+    plan = per._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(insee_reg,28)" in plan
