@@ -47,13 +47,14 @@ def _geom_array(pieces) -> pa.Array:
     for mp in pieces:
         for poly in mp:
             for ring in poly:
-                closed = np.vstack([ring, ring[:1]])
-                chunks.append(closed)
-                n_pts += len(closed)
+                # each ring is stored closed: its points, then its first point again
+                chunks.append(ring)
+                chunks.append(ring[:1])
+                n_pts += len(ring) + 1
                 pt_off.append(n_pts)
             ring_off.append(len(pt_off) - 1)
         poly_off.append(len(ring_off) - 1)
-    xy = np.vstack(chunks) if chunks else np.empty((0, 2))
+    xy = np.concatenate(chunks) if chunks else np.empty((0, 2))
     pts = pa.StructArray.from_arrays([pa.array(xy[:, 0]), pa.array(xy[:, 1])], names=["x", "y"])
     rings = pa.ListArray.from_arrays(pa.array(pt_off, pa.int32()), pts)
     polys = pa.ListArray.from_arrays(pa.array(ring_off, pa.int32()), rings)
