@@ -125,6 +125,55 @@ PIECE_COLUMNS = ["band_row", "band_col", "xmin", "ymin", "xmax", "ymax", "area",
 LAYOUT_COLUMNS = ("layout_id", "scale", "step_w", "step_h")
 
 
+def id_bounds(ids: DataFrame, n: int, seed: int = 17) -> list:
+    """About ``n - 1`` ascending range bounds of ``perimeter_id``, from a sample of a slim
+    id column (at most 32 ids per partition reach the driver)."""
+    total = ids.count()
+    frac = min(1.0, 32.0 * n / max(total, 1))
+    sample = sorted(r[0] for r in ids.where(F.col("perimeter_id").isNotNull())
+                    .sample(False, frac, seed).collect())
+    if not sample:
+        return []
+    return sorted(set(sample[len(sample) * k // n] for k in range(1, n)))
+
+
+def _bucket(bounds: list) -> Column:
+    """Number of bounds at or below the row's id: a binary search over the bounds."""
+    arr = F.array(*[F.lit(b) for b in bounds])
+    key = F.col("perimeter_id")
+    steps = max(1, len(bounds)).bit_length() + 1
+
+    def step(acc, _):
+        lo, hi = acc["lo"], acc["hi"]
+        mid = F.floor((lo + hi) / 2).cast("int")
+        right = (lo < hi) & (F.element_at(arr, mid + 1) <= key)
+        left = (lo < hi) & ~(F.element_at(arr, mid + 1) <= key)
+        return F.struct(F.when(right, mid + 1).otherwise(lo).alias("lo"), F.when(left, mid).otherwise(hi).alias("hi"))
+
+    init = F.struct(F.lit(0).alias("lo"), F.lit(len(bounds)).alias("hi"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), init, step)["lo"]
+
+
+def _partition_keys(spark, n: int) -> list | None:
+    """For each partition index p, a long whose hash partitioning lands in p."""
+    rows = (spark.range(64 * n).select("id", F.pmod(F.hash("id"), F.lit(n)).alias("p"))
+            .groupBy("p").agg(F.min("id").alias("k")).collect())
+    keys = dict((r["p"], r["k"]) for r in rows)
+    return [keys[p] for p in range(n)] if len(keys) == n else None
+
+
+def range_by_id(df: DataFrame, ids: DataFrame, n: int) -> DataFrame:
+    """Range-partitions ``df`` by ``perimeter_id`` into ``n`` ordered partitions, with
+    bounds sampled from ``ids`` (a slim id column), so that sampling never reads the
+    wide rows. Partition ``b`` holds the ids of range ``b``."""
+    bounds = id_bounds(ids, n)
+    keys = _partition_keys(df.sparkSession, n) if bounds else None
+    if keys is None:
+        return df.repartitionByRange(n, "perimeter_id")
+    target = F.element_at(F.array(*[F.lit(k).cast("long") for k in keys]), _bucket(bounds) + 1)
+    return df.withColumn("_part", target).repartition(n, "_part").drop("_part")
+
+
 def under_layouts(shapes: DataFrame, layouts: list) -> DataFrame:
     """Each shape once per layout, with ``layout_id``, ``scale``, ``step_w`` and
     ``step_h``; the bbox and area are computed once, before the rows multiply."""
@@ -135,14 +184,16 @@ def under_layouts(shapes: DataFrame, layouts: list) -> DataFrame:
 
 def ranged_shapes(perimeters: DataFrame, layout: Layout = DEFAULT, keep: tuple = (),
                   partitions: int | None = None, keys: tuple = ("perimeter_id",),
-                  layouts: list | None = None) -> DataFrame:
+                  layouts: list | None = None, ids: DataFrame | None = None) -> DataFrame:
     """Shapes range-partitioned by their area ``keys`` and sized for ``layout``.
 
     This is the grid's one shuffle: it spreads the clip over tasks and leaves each
     partition holding a range of ids, ready for a dense ``gid``. Sampling the range
     bounds reads only the layer. With ``layouts`` (a short list of ``(layout_id,
     Layout)``), each shape is multiplied over the layouts after the shuffle, so its
-    geometry moves once; ``layout`` is then ``PER_ROW``.
+    geometry moves once; ``layout`` is then ``PER_ROW``. With ``ids`` (a slim DataFrame
+    of the layer's ``perimeter_id``), range bounds are sampled from it instead of from
+    the shapes, so the layer's geometry is read once.
     """
     spark = perimeters.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -150,8 +201,11 @@ def ranged_shapes(perimeters: DataFrame, layout: Layout = DEFAULT, keep: tuple =
     if layouts is not None:
         base = [c for c in keep if c not in LAYOUT_COLUMNS]
         shapes = perimeters.select("perimeter_id", *base, "geom")
-        return size_up(under_layouts(shapes.repartitionByRange(n, "perimeter_id"), layouts), PER_ROW)
+        ranged = range_by_id(shapes, ids, n) if ids is not None else shapes.repartitionByRange(n, "perimeter_id")
+        return size_up(under_layouts(ranged, layouts), PER_ROW)
     shapes = perimeters.select("perimeter_id", *keep, *_step_keep(layout), "geom", *known)
+    if ids is not None and tuple(keys) == ("perimeter_id",):
+        return size_up(range_by_id(shapes, ids, n), layout)
     return size_up(shapes.repartitionByRange(n, *keys), layout)
 
 
@@ -177,11 +231,12 @@ def cut_shapes(sized: DataFrame, layout: Layout = DEFAULT, keep: tuple = (), geo
 
 
 def area_sheets(perimeters: DataFrame, layout: Layout = DEFAULT, keep: tuple = (),
-                keys: tuple = ("perimeter_id",), layouts: list | None = None) -> DataFrame:
+                keys: tuple = ("perimeter_id",), layouts: list | None = None,
+                ids: DataFrame | None = None) -> DataFrame:
     """One row per accepted area (and group ``keys``): its ``sheets`` (0 when none) and
     the summed area of its sheets, with ``keep`` columns, from one read of the layer."""
     carried = [k for k in keys if k != "perimeter_id"] + [c for c in keep if c not in keys]
-    shapes = ranged_shapes(perimeters, layout, carried, None, keys, layouts)
+    shapes = ranged_shapes(perimeters, layout, carried, None, keys, layouts, ids)
     pieces = cut_shapes(shapes, layout, carried, geometry=False, empty=True)
     real = F.col("num") > 0
     return pieces.groupBy(*keys, *[c for c in keep if c not in keys]).agg(
@@ -191,10 +246,10 @@ def area_sheets(perimeters: DataFrame, layout: Layout = DEFAULT, keep: tuple = (
 
 def sheet_pieces(perimeters: DataFrame, layout: Layout = DEFAULT, keep: tuple = (),
                  geometry: bool = True, partitions: int | None = None, keys: tuple = ("perimeter_id",),
-                 layouts: list | None = None) -> DataFrame:
+                 layouts: list | None = None, ids: DataFrame | None = None) -> DataFrame:
     """The non-empty pieces of accepted perimeters, numbered 1..N per area."""
     keep = list(keep)
-    shapes = ranged_shapes(perimeters, layout, keep, partitions, keys, layouts)
+    shapes = ranged_shapes(perimeters, layout, keep, partitions, keys, layouts, ids)
     return cut_shapes(shapes, PER_ROW if layouts is not None else layout, keep, geometry)
 
 
@@ -234,7 +289,8 @@ def with_gid(numbered: DataFrame, group: str | None = None) -> DataFrame:
 
 def sheet_grid(perimeters: DataFrame, layout: Layout = DEFAULT, keep: tuple = (),
                partitions: int | None = None, gid: bool = True, geometry: bool = True,
-               group: str | None = None, counts: bool = False, layouts: list | None = None) -> DataFrame:
+               group: str | None = None, counts: bool = False, layouts: list | None = None,
+               ids: DataFrame | None = None) -> DataFrame:
     """Numbered sheets of accepted perimeters: gid, perimeter_id, num, band indices,
     bbox, area and the piece geometry, plus ``keep`` columns (and ``sheet_count`` with
     ``counts``). Rows come range-partitioned and sorted by (perimeter_id, num), the
@@ -245,7 +301,7 @@ def sheet_grid(perimeters: DataFrame, layout: Layout = DEFAULT, keep: tuple = ()
     # areas lead the range key, so an area's rows under every group share a task and
     # heavy groups (a detailed layout) spread over all tasks
     keys = ("perimeter_id",) + ((group,) if group else ())
-    pieces = sheet_pieces(perimeters, layout, keep, geometry, partitions, keys, layouts)
+    pieces = sheet_pieces(perimeters, layout, keep, geometry, partitions, keys, layouts, ids)
     if gid:
         pieces = with_gid(pieces, group)
     cols = [c for c in GRID_COLUMNS if (gid or c != "gid") and (geometry or c != "geom")]

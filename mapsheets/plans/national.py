@@ -13,14 +13,15 @@ from mapsheets.layout import DEFAULT, PER_ROW
 from mapsheets.operators import grid as G
 from mapsheets.operators import reports as R
 from mapsheets.operators.validate import accepted
-from mapsheets.plans.grids import region_perimeters, usable_layouts
+from mapsheets.plans.grids import layer_ids, region_ids, region_perimeters, usable_layouts
 from mapsheets.sources.tables import as_perimeters, read_table
 
 
 def _area_rows(spark, folder, keep=("insee_reg",)):
     """Every accepted commune with its sheets at the default layout and ``keep`` columns."""
     extra = tuple(c for c in dict.fromkeys(("insee_reg",) + tuple(keep)) if c != "name")
-    return G.area_sheets(region_perimeters(spark, folder, None, extra), DEFAULT, keep=keep)
+    return G.area_sheets(region_perimeters(spark, folder, None, extra), DEFAULT, keep=keep,
+                         ids=region_ids(spark, folder, None))
 
 
 def _in_grid(rows):
@@ -58,7 +59,8 @@ def approx_sheet_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def _layout_rows(spark, folder):
     """Sheets per (layout, accepted commune) for every usable layout, in one pass."""
     return G.area_sheets(region_perimeters(spark, folder, None), PER_ROW, keep=("scale", "insee_reg"),
-                         keys=("perimeter_id", "layout_id"), layouts=usable_layouts(spark, folder))
+                         keys=("perimeter_id", "layout_id"), layouts=usable_layouts(spark, folder),
+                         ids=region_ids(spark, folder, None))
 
 
 def layout_sheet_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,7 +79,7 @@ def best_layout_per_perimeter(spark: SparkSession, folder: str) -> DataFrame:
 
 def _layer_sheets(spark, folder, table, id_col, name_col):
     layer = accepted(as_perimeters(read_table(spark, folder, table), id_col, name_col))
-    return G.area_sheets(layer, DEFAULT)
+    return G.area_sheets(layer, DEFAULT, ids=layer_ids(spark, folder, table, id_col))
 
 
 def departement_sheet_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -131,3 +131,27 @@ def test_read_perimeters_pushes_its_filter(spark, data_dir):
     assert {r["insee_reg"] for r in per.select("insee_reg").distinct().collect()} == {"28"}
     plan = per._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(insee_reg,28)" in plan
+
+
+def test_range_by_id_orders_partitions(spark):
+    from pyspark.sql import functions as F
+
+    # made-up ids, with a repeated prefix and mixed lengths
+    ids = [f"{i:05d}" for i in range(0, 3000, 7)] + ["2A004", "2B001", "97109", "200000001"]
+    df = spark.createDataFrame([(i,) for i in ids], "perimeter_id string")
+    ranged = G.range_by_id(df, df, 8)
+    parts = ranged.select("perimeter_id", F.spark_partition_id().alias("p")).collect()
+    assert sorted(r["perimeter_id"] for r in parts) == sorted(ids)
+    by_part = {}
+    for r in parts:
+        by_part.setdefault(r["p"], []).append(r["perimeter_id"].encode())
+    spans = [(min(v), max(v)) for _, v in sorted(by_part.items())]
+    assert all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
+    assert len(by_part) >= 6
+
+
+def test_gid_with_sampled_bounds_matches(spark, hand):
+    a = G.sheet_grid(hand, DEFAULT).select("gid", "perimeter_id", "num").toPandas()
+    b = G.sheet_grid(hand, DEFAULT, ids=hand.select("perimeter_id")).select("gid", "perimeter_id", "num").toPandas()
+    key = ["perimeter_id", "num"]
+    assert a.sort_values(key).values.tolist() == b.sort_values(key).values.tolist()
