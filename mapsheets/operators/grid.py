@@ -154,12 +154,18 @@ def _bucket(bounds: list) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), init, step)["lo"]
 
 
+_PARTITION_KEYS: dict = {}
+
+
 def _partition_keys(spark, n: int) -> list | None:
-    """For each partition index p, a long whose hash partitioning lands in p."""
-    rows = (spark.range(64 * n).select("id", F.pmod(F.hash("id"), F.lit(n)).alias("p"))
-            .groupBy("p").agg(F.min("id").alias("k")).collect())
-    keys = dict((r["p"], r["k"]) for r in rows)
-    return [keys[p] for p in range(n)] if len(keys) == n else None
+    """For each partition index p, a long whose hash partitioning lands in p; fixed for a
+    given ``n``, so it is worked out once per process."""
+    if n not in _PARTITION_KEYS:
+        rows = (spark.range(64 * n).select("id", F.pmod(F.hash("id"), F.lit(n)).alias("p"))
+                .groupBy("p").agg(F.min("id").alias("k")).collect())
+        keys = dict((r["p"], r["k"]) for r in rows)
+        _PARTITION_KEYS[n] = [keys[p] for p in range(n)] if len(keys) == n else None
+    return _PARTITION_KEYS[n]
 
 
 def range_by_id(df: DataFrame, ids: DataFrame, n: int) -> DataFrame:
