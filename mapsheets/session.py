@@ -6,7 +6,10 @@ lineage cuts go below it so that they survive the loss of any executor.
 
 from __future__ import annotations
 
-import sys
+import os
+import shutil
+import tempfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,9 +55,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def ship_code() -> None:
-    """Lets Python workers run this package's functions without installing it."""
-    from pyspark import cloudpickle
+_shipped: set[str] = set()
 
-    pkg = sys.modules[__name__.split(".")[0]]
-    cloudpickle.register_pickle_by_value(pkg)
+
+def ship_code(spark: SparkSession | None = None) -> None:
+    """Lets Python workers import this package where it is not installed on the executors.
+
+    The package is zipped once per application and added to its Python files. Workers then
+    import its modules like any others, and what a module remembers lasts as long as they do.
+    """
+    sc = (spark or SparkSession.getActiveSession()).sparkContext
+    package = Path(__file__).resolve().parent
+    if sc.applicationId in _shipped or not package.is_dir():
+        return
+    folder = os.path.realpath(tempfile.mkdtemp(prefix="code-"))
+    sc.addPyFile(shutil.make_archive(f"{folder}/{package.name}", "zip", package.parent, package.name))
+    _shipped.add(sc.applicationId)
