@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import struct
 from collections import Counter
 from collections.abc import Iterator
 from zlib import crc32
@@ -18,50 +20,58 @@ from mapsheets.llm.common import map_batches, stored
 LENGTH = 4096
 END = 1
 # Distinct words whose ids one worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 
 
-class WordIds:
+# A word of Latin letters whose lower case is as long, and ASCII punctuation behind it (no apostrophe).
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ſ]+)([!-&(-/:-@\[-`{-~]*)")
+
+
+class WordIds(dict):
     """Token ids of whole texts under a vocabulary that drops white space and ends at words.
 
     White space parts such texts into strings that are encoded alone, so each is encoded once
-    and remembered. Strings of plain Latin letters, with or without a full stop or the like
-    behind them, go straight to the vocabulary's merges; all others take the full tokenizer.
+    and remembered here as little-endian 32-bit numbers. Plain words go straight to the
+    vocabulary's merges; all other strings take the full tokenizer.
     """
 
     def __init__(self, path: str):
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-        # the byte alphabet of the vocabulary: how its own pre-tokenizer writes each letter
-        letters = "".join(map(chr, range(0xC0, 0x250)))
-        self.alphabet = {ord(c): "".join(p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(c))
-                         for c in letters if c.isalpha()}
-
-    def _merged(self, word: str) -> list[int]:
-        return [t.id for t in self.tokenizer.model.tokenize(word)]
-
-    def _encode(self, word: str) -> bytes:
-        stem = word.rstrip(".,;:!?")
-        low = stem.lower()
-        if low.isalpha() and max(low) < "ɐ" and max(stem) < "ɐ":
-            ids = self._merged(low.translate(self.alphabet))
-            if len(stem) < len(word):
-                ids += self._merged(word[len(stem):])
+        self.merge = self.tokenizer.model.tokenize
+        # how the vocabulary's own pre-tokenizer writes the bytes of each letter
+        self.alphabet = {i: "".join(p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(chr(i)))
+                         for i in range(0xC0, 0x180)}
+        self.parts: dict[str, bytes] = {}
+
+    def _merged(self, part: str) -> bytes:
+        if part not in self.parts:
+            self.parts[part] = _packed([t.id for t in self.merge(part)])
+        return self.parts[part]
+
+    def __missing__(self, word: str) -> bytes:
+        if plain := _PLAIN.fullmatch(word):
+            low, marks = plain[1].lower(), plain[2]
+            ids = self._merged(low if low.isascii() else low.translate(self.alphabet))
+            if marks:
+                ids += self._merged(marks)
         else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+            ids = _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        self[word] = ids
+        return ids
 
-    def __call__(self, text: str) -> bytes:
-        """The ids of a text as little-endian 32-bit numbers."""
+    def encode(self, text: str) -> bytes:
         if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # split() would take them for white space
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        words, known = text.split(), self.known
-        if len(known) > REMEMBERED:
-            known.clear()
-        for word in set(words).difference(known):
-            known[word] = self._encode(word)
-        return b"".join([known[w] for w in words])
+            return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        if len(self) > REMEMBERED:
+            self.clear()
+            self.parts.clear()
+        return b"".join(map(self.__getitem__, text.split()))
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH, end: int = END) -> DataFrame:
@@ -71,7 +81,7 @@ def pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH, end: int = END
     place (``task``, ``nth``) among the pieces of the same length that one task made.
     """
     def rows(ids: list, texts: list) -> Iterator[tuple]:
-        encode, task = _worker(tokenizer), TaskContext.get().partitionId()
+        encode, task = _worker(tokenizer).encode, TaskContext.get().partitionId()
         seen = _seen(task)
         for doc, text in zip(ids, texts):
             data = encode(text or "") + end.to_bytes(4, "little")
