@@ -30,7 +30,7 @@ promo promotion related replies reply search share sharing sidebar signup social
 widget""".split()}
 _CONTENT = {*"article content entry post story".split()}
 # Names with these words are of an outer frame, which holds the article as well.
-_FRAME = {*"container has layout no page site with without wrap wrapper".split()}
+_FRAME = {*"container has layout no with without wrap wrapper".split()}
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -163,6 +163,8 @@ def train(examples: list[tuple[str, str]] = EXAMPLES) -> tuple | bool:
 def main_text(html: str | None, tree: tuple | bool) -> str:
     """The blocks that the tree takes for the article, joined by empty lines."""
     page = blocks(html or "")
+    if not page:
+        return ""
     return "\n\n".join(b.text for b, row in zip(page, block_features(page).tolist()) if is_main(tree, row))
 
 

@@ -121,9 +121,9 @@ def linked(classes: DataFrame, radius: int) -> DataFrame:
         "fingerprint", "first", F.xxhash64("bucket", F.least("chunk", "other"), F.greatest("chunk", "other")).alias("piece"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        if not table.num_rows:
+        if not (full := [b for b in batches if b.num_rows]):
             return
+        table = pa.Table.from_batches(full)
         prints, first, piece = (c.to_numpy() for c in table.columns)
         order = np.lexsort((prints, piece))
         root = forest(prints[order].view(np.uint64), piece[order], radius)
