@@ -15,8 +15,8 @@ from mapsheets.llm.common import unused
 from mapsheets.llm.page_examples import EXAMPLES
 from mapsheets.session import ship_code
 
-# A comment, a declaration, or a tag with its attributes; quoted values may hold ">".
-_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)(?:>|\Z)""", re.S)
+# A comment, a declaration, or a tag with its attributes; quoted values may hold ">", if they are closed.
+_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)[^>]*(?:>|\Z)""", re.S)
 # Elements whose content is no text of the page.
 _HIDDEN = {"script", "style", "noscript", "template", "title", "textarea", "select", "svg", "iframe", "object", "math"}
 _INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
