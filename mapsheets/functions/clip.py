@@ -106,114 +106,6 @@ def _point_in_ring(pt: np.ndarray, ring: Ring) -> bool:
     return bool(np.count_nonzero(cond & (x < xc)) % 2)
 
 
-def clip_half(polygons: MultiPolygon, axis: int, c: float, keep_ge: bool) -> MultiPolygon:
-    """Keeps the part of prepared polygons with ``v >= c`` (keep_ge) or ``v <= c``.
-
-    ``axis`` is 0 for x and 1 for y. Parts of zero area vanish.
-    """
-    s = 1.0 if keep_ge else -1.0
-    # walking direction along the line that keeps the kept side on the left
-    d = 1.0 if (axis == 1) == keep_ge else -1.0
-    out = []
-    for poly in polygons:
-        shell = poly[0]
-        v = shell[:, axis]
-        inside = v > c if keep_ge else v < c
-        if inside.all():
-            out.append(poly)
-            continue
-        if not inside.any():
-            continue
-        chains = []
-        events = []  # (key_u, key_slope, type 0=exit 1=entry, chain)
-        whole_holes = []
-        for k, ring in enumerate(poly):
-            if k == 0:
-                ins = inside
-            else:
-                rv = ring[:, axis]
-                ins = rv > c if keep_ge else rv < c
-                if ins.all():
-                    whole_holes.append(ring)
-                    continue
-                if not ins.any():
-                    continue
-            n = len(ring)
-            first_out = int(np.argmin(ins))
-            r = np.roll(ring, -first_out, axis=0)
-            f = np.roll(ins, -first_out)
-            fi = f.astype(np.int8)
-            starts = np.flatnonzero(np.diff(fi) == 1) + 1
-            ends = np.flatnonzero(np.diff(np.append(fi, 0)) == -1)
-            for a, b in zip(starts, ends):
-                entry_pt, eu, es = _crossing(r[a - 1], r[a], axis, c)
-                exit_pt, xu, xs_ = _crossing(r[b], r[(b + 1) % n], axis, c)
-                cid = len(chains)
-                chains.append(np.vstack([entry_pt, r[a:b + 1], exit_pt]))
-                events.append((d * xu, d * s * xs_, 0, cid))
-                events.append((d * eu, d * s * es, 1, cid))
-        events.sort()
-        link = {}
-        pending = []
-        leftover = []
-        for _, _, kind, cid in events:
-            if kind == 0:
-                pending.append(cid)
-            elif pending:
-                link[pending.pop(0)] = cid
-            else:
-                leftover.append(cid)
-        for cid in pending:
-            if leftover:
-                link[cid] = leftover.pop(0)
-        shells = []
-        seen = set()
-        for start in range(len(chains)):
-            if start in seen:
-                continue
-            parts = []
-            cur = start
-            while cur is not None and cur not in seen:
-                seen.add(cur)
-                parts.append(chains[cur])
-                cur = link.get(cur)
-            ring = clean_ring(np.concatenate(parts) if len(parts) > 1 else parts[0])
-            if len(ring) >= 3 and ring_area2(ring) > 0:
-                shells.append([ring])
-        if not shells:
-            continue
-        for hole in whole_holes:
-            if len(shells) == 1:
-                shells[0].append(hole)
-                continue
-            for sp in shells:
-                if _point_in_ring(hole[0], sp[0]):
-                    sp.append(hole)
-                    break
-        out.extend(shells)
-    return out
-
-
-def cut_bands(polygons: MultiPolygon, axis: int, edges) -> list:
-    """Cuts prepared polygons into the bands between consecutive edges.
-
-    Returns ``(band, pieces)`` for each band (1-based) whose piece has area; bands are
-    closed intervals ``edges[i-1] <= v <= edges[i]``.
-    """
-    out = []
-    remaining = clip_half(polygons, axis, float(edges[0]), True)
-    for i in range(1, len(edges)):
-        if not remaining:
-            break
-        hi = float(edges[i])
-        piece = clip_half(remaining, axis, hi, False)
-        if i < len(edges) - 1:
-            remaining = clip_half(remaining, axis, hi, True)
-        if piece:
-            out.append((i, piece))
-    return out
-
-
 def stats(polygons: MultiPolygon):
     """Bounding box and area (holes subtracted) of prepared polygons."""
     if not polygons:
@@ -343,10 +235,9 @@ def split_bands(polygons: MultiPolygon, axis: int, edges, only=None) -> list:
                 if len(shells) == 1:
                     shells[0].append(hole)
                     continue
-                for sp in shells:
-                    if _point_in_ring(hole[0], sp[0]):
-                        sp.append(hole)
-                        break
+                # a hole may touch its shell at vertices; the middles of its edges lie inside
+                middles = (np.asarray(hole)[:-1] + np.asarray(hole)[1:]) / 2
+                max(shells, key=lambda sp: sum(bool(_point_in_ring(m, sp[0])) for m in middles)).append(hole)
             pieces.extend(shells)
     return [(band, result[band]) for band in sorted(result) if result[band]]
 

@@ -19,18 +19,13 @@ from mapsheets.session import local_path, ship_code
 DEFAULT_THEME = "Territoire"
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Lists a folder's direct children as binary files (no recursion)."""
-    return (spark.read.format("binaryFile").option("recursiveFileLookup", "false")
-            .load(folder.rstrip("/") + "/*"))
+# Where the renderer exports its sheets unless a job is told otherwise.
+EXPORT_FOLDER = "/data/atlas/planches/"
 
 
-def listing_root(listing: DataFrame) -> str:
-    """The listed folder: the shallowest parent folder among the paths, with a '/'."""
-    parent = F.regexp_extract("path", r"^(.*/)[^/]*$", 1)
-    row = (listing.select(parent.alias("parent"))
-           .agg(F.min_by("parent", F.size(F.split("parent", "/"))).alias("root")).first())
-    return row["root"] if row else "/"
+def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Lists a folder's own PDF files as binary files; subfolders are not entered."""
+    return spark.read.format("binaryFile").option("pathGlobFilter", "*.pdf").load(folder)
 
 
 def scan(listing: DataFrame, folder: str, id_length: int = 5, content: bool = False) -> DataFrame:

@@ -71,10 +71,6 @@ def row_bands(sized: DataFrame, layout: Layout = DEFAULT) -> DataFrame:
                     F.col("xmin").alias("bxmin"), F.col("xmax").alias("bxmax")))
 
 
-def _bbox_free(df: DataFrame, keep: list) -> DataFrame:
-    return df.select("perimeter_id", *keep, "geom")
-
-
 def _step_keep(layout) -> list:
     return ["step_w", "step_h"] if isinstance(layout, RowSteps) else []
 

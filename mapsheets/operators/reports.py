@@ -9,11 +9,6 @@ from mapsheets.functions import geometry as G
 from mapsheets.layout import DEFAULT, Layout
 
 
-def sheets_per_area(grid: DataFrame, keys: tuple = ()) -> DataFrame:
-    """One row per area of a grid with its number of sheets (partial aggregation)."""
-    return grid.groupBy("perimeter_id", *keys).agg(F.count("*").alias("sheets"))
-
-
 def cut_extremes(sized: DataFrame, layout: Layout = DEFAULT) -> DataFrame:
     """Largest cut over oversized areas: most rows, widest area + 10, most columns."""
     over = sized.where("oversized")
@@ -48,18 +43,6 @@ def single_sheet_scale(perimeters: DataFrame, layout: Layout = DEFAULT) -> DataF
                      (F.lit(1000.0) * F.greatest(width / F.lit(usable_w), height / F.lit(usable_h))).alias("min_scale"))
 
 
-def region_totals(areas: DataFrame, counts: DataFrame, region: str = "insee_reg") -> DataFrame:
-    """Per region: accepted areas, sheets, areas cut in two or more, most sheets of one."""
-    joined = areas.select("perimeter_id", region).join(counts.select("perimeter_id", "sheets"), "perimeter_id", "left") \
-        .withColumn("sheets", F.coalesce("sheets", F.lit(0).cast("long")))
-    return joined.groupBy(region).agg(
-        F.count("*").alias("n_areas"),
-        F.sum("sheets").cast("long").alias("n_sheets"),
-        F.count(F.when(F.col("sheets") >= 2, 1)).alias("n_cut"),
-        F.max("sheets").alias("max_sheets"),
-    )
-
-
 def histogram(counts: DataFrame) -> DataFrame:
     return counts.groupBy("sheets").agg(F.count("*").alias("n_areas"))
 

@@ -1,7 +1,7 @@
 """Jobs over the export folder's listing: scan, group, order, check and merge.
 
-The listing is the table a binaryFile read of the export folder returns; the folder
-itself is the shallowest folder among the listed paths.
+The listing is the table a binaryFile read of the export folder returns. Each job takes that
+folder as ``exported``.
 """
 
 from __future__ import annotations
@@ -12,93 +12,89 @@ from pyspark.sql import functions as F
 from mapsheets.operators import assemble as S
 from mapsheets.plans.annotations import annotated_sheets
 from mapsheets.session import table_path
+from mapsheets.sources.sinks import write_table
 from mapsheets.sources.tables import read_table
 
 
-def _listing(spark: SparkSession, folder: str):
-    listing = read_table(spark, folder, "sheet_files")
-    return listing, S.listing_root(listing)
-
+def _kept(spark: SparkSession, folder: str, exported: str, id_length: int = 5, content: bool = False) -> DataFrame:
+    return S.scan(read_table(spark, folder, "sheet_files"), exported, id_length, content)
 
-def _kept(spark: SparkSession, folder: str, id_length: int = 5, content: bool = False) -> DataFrame:
-    listing, root = _listing(spark, folder)
-    return S.scan(listing, root, id_length, content)
 
-
-def sheet_file_scan(spark: SparkSession, folder: str) -> DataFrame:
+def sheet_file_scan(spark: SparkSession, folder: str, exported: str = S.EXPORT_FOLDER) -> DataFrame:
     """The export folder's kept sheet files, with area key and sheet number parsed from the name."""
-    return _kept(spark, folder)
+    return _kept(spark, folder, exported)
 
 
-def file_groups(spark: SparkSession, folder: str) -> DataFrame:
+def file_groups(spark: SparkSession, folder: str, exported: str = S.EXPORT_FOLDER) -> DataFrame:
     """The areas present in the export folder, by fixed-length name prefix, with their file counts."""
-    return S.file_groups(_kept(spark, folder))
+    return S.file_groups(_kept(spark, folder, exported))
 
 
-def merge_manifest(spark: SparkSession, folder: str) -> DataFrame:
+def merge_manifest(spark: SparkSession, folder: str, exported: str = S.EXPORT_FOLDER) -> DataFrame:
     """Per area, the merged document's name and its files in sheet-number order."""
-    return S.merge_manifest(_kept(spark, folder))
+    return S.merge_manifest(_kept(spark, folder, exported))
 
 
-def merge_manifest_name_order(spark: SparkSession, folder: str) -> DataFrame:
+def merge_manifest_name_order(spark: SparkSession, folder: str, exported: str = S.EXPORT_FOLDER) -> DataFrame:
     """The merge manifest with files in plain name order."""
-    return S.merge_manifest(_kept(spark, folder), order="name")
+    return S.merge_manifest(_kept(spark, folder, exported), order="name")
 
 
-def epci_merge_manifest(spark: SparkSession, folder: str) -> DataFrame:
+def epci_merge_manifest(spark: SparkSession, folder: str, exported: str = S.EXPORT_FOLDER) -> DataFrame:
     """The merge manifest for nine-character inter-municipal ids."""
-    return S.merge_manifest(_kept(spark, folder, id_length=9))
+    return S.merge_manifest(_kept(spark, folder, exported, id_length=9))
 
 
-def misgrouped_files(spark: SparkSession, folder: str) -> DataFrame:
+def misgrouped_files(spark: SparkSession, folder: str, exported: str = S.EXPORT_FOLDER) -> DataFrame:
     """Kept files whose id (text before the last "_") differs from the key they are grouped under."""
-    return S.misgrouped(_kept(spark, folder))
+    return S.misgrouped(_kept(spark, folder, exported))
 
 
-def broken_sheet_files(spark: SparkSession, folder: str) -> DataFrame:
+def broken_sheet_files(spark: SparkSession, folder: str, exported: str = S.EXPORT_FOLDER) -> DataFrame:
     """Kept files that are empty, lack the PDF header or lack an end-of-file marker."""
-    return S.broken(_kept(spark, folder, content=True)).select("file_name", "group_key", "length", "reason")
+    return S.broken(_kept(spark, folder, exported, content=True)).select("file_name", "group_key", "length", "reason")
 
 
-def file_number_gaps(spark: SparkSession, folder: str) -> DataFrame:
+def file_number_gaps(spark: SparkSession, folder: str, exported: str = S.EXPORT_FOLDER) -> DataFrame:
     """Areas whose exported sheet numbers have holes, with the missing numbers."""
-    return S.number_gaps(_kept(spark, folder))
+    return S.number_gaps(_kept(spark, folder, exported))
 
 
-def document_sizes(spark: SparkSession, folder: str) -> DataFrame:
+def document_sizes(spark: SparkSession, folder: str, exported: str = S.EXPORT_FOLDER) -> DataFrame:
     """Per merged document, how many files and bytes it will take in."""
-    return S.document_sizes(_kept(spark, folder))
+    return S.document_sizes(_kept(spark, folder, exported))
 
 
-def assembly_restart(spark: SparkSession, folder: str) -> DataFrame:
+def assembly_restart(spark: SparkSession, folder: str, exported: str = S.EXPORT_FOLDER) -> DataFrame:
     """Areas whose merged document is missing or older than their newest sheet file.
 
     Only those areas are merged again (from their sound files) into the ``output``
     folder of the stored tables; up-to-date documents are left alone. Run on a fresh
     listing of the folder, a rerun after a stop lists only areas still unwritten.
     """
-    listing, root = _listing(spark, folder)
-    todo = S.restart_list(S.scan(listing, root), listing, root)
-    kept = S.scan(listing, root, content=True)
+    listing = read_table(spark, folder, "sheet_files")
+    todo = S.restart_list(S.scan(listing, exported), listing, exported)
+    kept = S.scan(listing, exported, content=True)
     sound = kept.join(S.broken(kept).select("file_name"), "file_name", "left_anti")
     S.assemble(sound.join(todo.select("group_key"), "group_key", "left_semi"),
                table_path(spark, "planches/output")).count()
     return todo
 
 
-def assembled_documents(spark: SparkSession, folder: str) -> DataFrame:
+def assembled_documents(spark: SparkSession, folder: str, exported: str = S.EXPORT_FOLDER) -> DataFrame:
     """Merges each area's sound sheet files into ``<id>Territoire.pdf``; broken files are
-    held back. Documents go to the ``output`` folder of the stored tables."""
-    kept = _kept(spark, folder, content=True)
+    held back. Documents go to the ``output`` folder of the stored tables. They are written
+    once, by this call; the rows returned are the stored list of what it wrote."""
+    kept = _kept(spark, folder, exported, content=True)
     sound = kept.join(S.broken(kept).select("file_name"), "file_name", "left_anti")
     out = table_path(spark, "planches/output")
-    return S.assemble(sound, out)
+    return write_table(S.assemble(sound, out), "assembled_documents")
 
 
-def export_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+def export_reconciliation(spark: SparkSession, folder: str, exported: str = S.EXPORT_FOLDER) -> DataFrame:
     """Expected sheet files of the region-28 atlas against the files actually listed."""
     expected = annotated_sheets(spark, folder).select("file_name", "perimeter_id")
-    listed = _kept(spark, folder).select("file_name", "sheet_no", S.id_part().alias("id_part"))
+    listed = _kept(spark, folder, exported).select("file_name", "sheet_no", S.id_part().alias("id_part"))
     missing = expected.join(listed, "file_name", "left_anti").withColumn("status", F.lit("missing"))
     areas = expected.select(F.col("perimeter_id").alias("id_part")).distinct()
     unexpected = (listed.where(F.col("sheet_no").isNotNull())

@@ -92,16 +92,10 @@ def grid_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return read_grid(spark, "grid_roundtrip", written.schema).select(*grid.columns)
 
 
-def usable_layouts(spark: SparkSession, folder: str, limit: int = 1000) -> list:
-    """The usable page layouts, as ``(layout_id, Layout)``.
-
-    Layouts are configuration rows; more than ``limit`` of them is refused rather than
-    pulled to the driver.
-    """
-    rows = ground_sizes(read_table(spark, folder, "map_layouts")).where("usable").select("layout_id") \
-        .join(read_table(spark, folder, "map_layouts"), "layout_id").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} usable layouts")
+def usable_layouts(spark: SparkSession, folder: str) -> list:
+    """All usable page layouts, as ``(layout_id, Layout)``. They are settings, five short values each."""
+    table = read_table(spark, folder, "map_layouts")
+    rows = ground_sizes(table).where("usable").select("layout_id").join(table, "layout_id").collect()
     return sorted((r["layout_id"], Layout(r["frame_width_mm"], r["frame_height_mm"], r["overlap_mm"], r["scale"]))
                   for r in rows)
 

@@ -40,11 +40,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def replace_partitions(df: DataFrame, name: str, partition_by: tuple) -> DataFrame:
-    """Rewrites only the partitions ``df`` holds rows for; other partitions' files stay
-    untouched. Creates the table when it does not exist yet."""
+def replace_partition(df: DataFrame, name: str, column: str, value: str) -> DataFrame:
+    """Rewrites the rows of one partition of a stored table, down to none if ``df`` is empty;
+    other partitions' files stay untouched. Returns the whole table."""
     spark = df.sparkSession
     path = table_location(spark, name)
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
+    df.drop(column).write.mode("overwrite").parquet(f"{path}/{column}={value}")
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)

@@ -53,12 +53,3 @@ def srid_of(df: DataFrame, geom_col: str = "geom") -> int | None:
 
 def communes(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "communes")
-
-
-def commune_perimeters(spark: SparkSession, folder: str, region: str | None = None,
-                       extra: tuple = ("gid", "insee_reg")) -> DataFrame:
-    """The commune layer as perimeters, optionally kept to one region (pushed to the scan)."""
-    df = communes(spark, folder)
-    if region is not None:
-        df = df.where(F.col("insee_reg") == F.lit(region))
-    return as_perimeters(df, "insee_com", "nom_com", extra=extra)

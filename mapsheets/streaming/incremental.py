@@ -29,10 +29,11 @@ def state_folder(spark: SparkSession, job: str, source: str) -> str:
     return table_path(spark, f"streams/{job}/{digest}")
 
 
-def table_stream(spark: SparkSession, folder: str, table: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """Appended parquet files of one table in ``folder`` as a stream."""
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
-            .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
+def table_stream(spark: SparkSession, folder: str, table: str, schema, files_per_batch: int = 1000) -> DataFrame:
+    """The parquet files of one table as a stream: single files, or the part files of a table
+    that Spark wrote, and those added later."""
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+            .parquet(f"{folder.rstrip('/')}/{table}*.parquet"))
 
 
 def _run(stream: DataFrame, state: str, write_batch) -> None:
@@ -95,11 +96,9 @@ def current_files(spark: SparkSession, state: str) -> DataFrame:
     return files.dropDuplicates(["file_name"]).drop("batch_id")
 
 
-def _listed(spark: SparkSession, folder: str, job: str):
-    static = spark.read.schema(SHEET_FILES).option("pathGlobFilter", "sheet_files*.parquet").parquet(folder)
-    root = S.listing_root(static)
+def _listed(spark: SparkSession, folder: str, job: str, exported: str = S.EXPORT_FOLDER):
     state = state_folder(spark, job, folder)
-    collect_files(spark, table_stream(spark, folder, "sheet_files", SHEET_FILES), root, state)
+    collect_files(spark, table_stream(spark, folder, "sheet_files", SHEET_FILES), exported, state)
     return current_files(spark, state)
 
 

@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from mapsheets.functions.clip import clip_half, cut_bands, prepare, ring_area2, stats
+from mapsheets.functions.clip import prepare, ring_area2, split_bands, stats
 from tests.shapes import CASES, as_arrays, reversed_rings, shifted
 
 W, H = 5425.0, 4078.125
@@ -20,14 +20,14 @@ def grid(mp):
     n = math.floor((ymax - ymin) / H) + 1
     cy = (ymin + ymax) / 2
     out = {}
-    for i, piece in cut_bands(polys, 1, [cy + (k - n / 2) * H for k in range(n + 1)]):
+    for i, piece in split_bands(polys, 1, [cy + (k - n / 2) * H for k in range(n + 1)]):
         b = stats(piece)
         if b[2] - b[0] <= W:
             out[(i, 1)] = (b[:4], b[4], piece)
             continue
         m = math.floor((b[2] - b[0]) / W) + 1
         cx = (b[0] + b[2]) / 2
-        for j, cell in cut_bands(piece, 0, [cx + (k - m / 2) * W for k in range(m + 1)]):
+        for j, cell in split_bands(piece, 0, [cx + (k - m / 2) * W for k in range(m + 1)]):
             s = stats(cell)
             out[(i, j)] = (s[:4], s[4], cell)
     return out
@@ -76,7 +76,7 @@ def test_orientation_and_repeats_are_normalised():
 def test_touching_vertex_keeps_both_sides():
     # an M shape whose notch touches the cut line at one point
     m = [np.array([[-2, -1], [2, -1], [2, 2], [0, 0], [-2, 2]], float)]
-    above = clip_half(prepare([m]), 1, 0.0, True)
+    above = next((p for _, p in split_bands(prepare([m]), 1, [0.0, 1e9])), [])
     assert len(above) == 2
     assert sum(ring_area2(p[0]) for p in above) / 2 == pytest.approx(4.0)
 
@@ -104,3 +104,15 @@ def test_cut_conserves_area_and_fits(mp):
         assert area > 0
         assert bbox[2] - bbox[0] <= W * (1 + 1e-12)
         assert bbox[3] - bbox[1] <= H * (1 + 1e-12)
+
+
+@pytest.mark.parametrize("first", range(3))
+def test_hole_touching_its_shell_is_kept(first):
+    # two prongs joined below the cut; the hole in the right one touches the shell at a vertex
+    shell = [(0, 0), (5000, 0), (5000, 6000), (3000, 6000), (3000, 2000), (1000, 2000), (1000, 6000), (0, 6000)]
+    hole = [(5000, 4000), (4000, 3500), (4000, 4500)]
+    hole = hole[first:] + hole[:first]
+    polys = prepare([[np.array(shell + shell[:1], float), np.array(hole + hole[:1], float)]])
+    pieces = dict(split_bands(polys, 1, [0, 3000, 6000]))
+    assert sum(stats(p)[4] for p in pieces.values()) == pytest.approx(stats(polys)[4])
+    assert stats(pieces[2])[4] == 9e6 - 5e5

@@ -3,6 +3,8 @@ import os
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from mapsheets.operators import assemble as S
 from mapsheets.schema import SHEET_FILES
 
@@ -30,8 +32,10 @@ def test_scan_keeps_direct_pdf_children(listing):
     assert kept["00013_15.pdf"]["sheet_no"] == 15
 
 
-def test_listing_root(listing):
-    assert S.listing_root(listing) == ROOT
+def test_listing_without_sheets(listing):
+    only_merged = listing.where(F.col("path").contains("/output/"))
+    assert S.scan(only_merged, ROOT).count() == 0
+    assert S.merge_manifest(S.scan(listing.limit(0), ROOT)).count() == 0
 
 
 def test_manifest_orders(listing):
@@ -102,7 +106,8 @@ def test_read_folder_lists_direct_children(spark):
             fh.write(name.encode())
     listing = S.read_folder(spark, folder)
     assert "content" in listing.columns
-    kept = S.scan(listing, S.listing_root(listing))
+    assert listing.count() == 3
+    kept = S.scan(listing, "file:" + folder)
     assert sorted(r["file_name"] for r in kept.collect()) == ["07041_1.pdf", "07041_10.pdf", "07041_2.pdf"]
     manifest = S.merge_manifest(kept).first()
     assert manifest["files"] == ["07041_1.pdf", "07041_2.pdf", "07041_10.pdf"]
@@ -124,3 +129,13 @@ def test_restart_writes_only_listed_documents(spark, data_dir):
     after = stamps()
     written = {n for n, t in after.items() if before.get(n) != t}
     assert written and written <= listed
+
+
+def test_documents_are_written_once_by_the_call(spark, data_dir):
+    from mapsheets.plans.files import assembled_documents
+
+    out = assembled_documents(spark, f"{data_dir}/sf0.001")
+    rows = out.collect()
+    stamps = [os.stat(r["path"]).st_mtime_ns for r in rows]
+    assert rows and out.count() == len(rows)
+    assert [os.stat(r["path"]).st_mtime_ns for r in rows] == stamps

@@ -89,3 +89,15 @@ def test_readiness_counts_each_file_once(spark, data_dir):
     again = {r["perimeter_id"]: (r["expected"], r["present"]) for r in I.assembly_readiness(spark, folder).collect()}
     assert once == again
     assert all(p <= e for e, p in once.values())
+
+
+def test_tables_of_part_files_and_single_files_stream_alike(spark, data_dir):
+    from mapsheets.plans.files import merge_manifest
+
+    src = f"{data_dir}/sf0.01"
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.read.parquet(f"{src}/sheet_files.parquet").repartition(5).write.parquet(f"{folder}/sheet_files.parquet")
+    expected = [tuple(r) for r in merge_manifest(spark, src).collect()]
+    for tables in (folder, src):
+        ok, why = same_rows([tuple(r) for r in I.streaming_merge_manifest(spark, tables).collect()], expected)
+        assert ok, why
