@@ -20,7 +20,7 @@ from mapsheets.llm.common import map_batches, stored
 LENGTH = 4096
 END = 1
 # Distinct words whose ids one worker remembers.
-REMEMBERED = 300_000
+REMEMBERED = 250_000
 
 
 # A word of Latin letters whose lower case is as long, and ASCII punctuation behind it (no apostrophe).

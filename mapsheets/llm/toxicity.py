@@ -22,7 +22,7 @@ _WORD = re.compile(r"\w+")
 # Letters that stand for a word in its stem feature.
 STEM = 4
 # Distinct words whose hashes one worker remembers.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 _hashes: dict[str, int] = {}
 
 
