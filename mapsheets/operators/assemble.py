@@ -28,13 +28,18 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.format("binaryFile").option("pathGlobFilter", "*.pdf").load(folder)
 
 
+def sheet_number(name):
+    """The number in ``<id>_<number>.pdf``; null for other names."""
+    digits = F.regexp_extract(name, r"_([0-9]+)\.pdf$", 1)
+    return F.when(digits != "", digits.try_cast("long"))
+
+
 def scan(listing: DataFrame, folder: str, id_length: int = 5, content: bool = False) -> DataFrame:
     """Kept sheet files of ``folder``: its direct children named ``*.pdf`` (case counts)
     and not hidden (no leading '.'). Adds ``file_name``, ``group_key`` (the first
     ``id_length`` characters) and ``sheet_no`` (from a trailing ``_<digits>.pdf``)."""
     folder = folder if folder.endswith("/") else folder + "/"
     name = F.substring("path", len(folder) + 1, 1 << 30)
-    digits = F.regexp_extract("file_name", r"_([0-9]+)\.pdf$", 1)
     cols = ["file_name", "group_key", "sheet_no", "length", "modificationTime"] + (["content"] if content else [])
     return (listing.where(F.col("path").startswith(folder))
             .withColumn("file_name", name)
@@ -42,7 +47,7 @@ def scan(listing: DataFrame, folder: str, id_length: int = 5, content: bool = Fa
                    & ~F.col("file_name").startswith("."))
             .withColumns({
                 "group_key": F.substring("file_name", 1, id_length),
-                "sheet_no": F.when(digits != "", digits.try_cast("long")),
+                "sheet_no": sheet_number(F.col("file_name")),
             })
             .select(*cols))
 
@@ -77,6 +82,26 @@ def merge_manifest(kept: DataFrame, theme: str = DEFAULT_THEME, order: str = "nu
                     F.size("files").cast("long").alias("n_files")))
 
 
+def page_order(manifest: DataFrame) -> DataFrame:
+    """Whether each merged document takes in sheets 1 to N, each once and in order.
+
+    Judges the manifest's file lists as they stand. A sheet missing after the highest number
+    cannot be seen. ``in_sequence`` is false where no file has a number.
+    """
+    numbers = F.filter(F.transform("files", sheet_number), lambda n: n.isNotNull())
+    ordered = F.array_sort("numbers")
+    # the second of each run of equal numbers stands for the run
+    seconds = F.filter(ordered, lambda n, i: (F.get(ordered, i - 1) == n) & ~F.get(ordered, i - 2).eqNullSafe(n))
+    known = F.size(F.array_distinct(F.filter("numbers", lambda n: n >= 1)))
+    in_place = F.forall(F.transform("numbers", lambda n, i: n == i + 1), lambda same: same)
+    return (manifest.withColumn("numbers", numbers).withColumn("max_no", F.array_max("numbers"))
+            .select("group_key", "output_name", "n_files", "max_no",
+                    F.coalesce(F.col("max_no") - known, F.lit(0)).cast("long").alias("n_missing"),
+                    F.size(seconds).cast("long").alias("n_repeated"),
+                    (F.col("n_files") - F.size("numbers")).cast("long").alias("n_unnumbered"),
+                    F.coalesce(in_place & (F.size("numbers") == F.col("max_no")), F.lit(False)).alias("in_sequence")))
+
+
 def id_part():
     """The name's text before its last '_', or the name without '.pdf' if it has none."""
     return F.when(F.col("file_name").contains("_"), F.regexp_extract("file_name", r"(?s)^(.*)_", 1)) \

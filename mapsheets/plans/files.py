@@ -40,6 +40,11 @@ def merge_manifest_name_order(spark: SparkSession, folder: str, exported: str =
     return S.merge_manifest(_kept(spark, folder, exported), order="name")
 
 
+def document_page_order_check(spark: SparkSession, folder: str, exported: str = S.EXPORT_FOLDER) -> DataFrame:
+    """Per merged document, whether its sheet numbers run 1 to N in the manifest's order."""
+    return S.page_order(S.merge_manifest(_kept(spark, folder, exported)))
+
+
 def epci_merge_manifest(spark: SparkSession, folder: str, exported: str = S.EXPORT_FOLDER) -> DataFrame:
     """The merge manifest for nine-character inter-municipal ids."""
     return S.merge_manifest(_kept(spark, folder, exported, id_length=9))

@@ -139,3 +139,20 @@ def test_documents_are_written_once_by_the_call(spark, data_dir):
     stamps = [os.stat(r["path"]).st_mtime_ns for r in rows]
     assert rows and out.count() == len(rows)
     assert [os.stat(r["path"]).st_mtime_ns for r in rows] == stamps
+
+
+def test_page_order_of_each_document(spark):
+    lists = {"a": [1, 2, 3], "b": [2, 1, 3], "c": [1, 3, 3, 5, 5, 5], "d": [None, None], "e": [1, None, 2], "f": [0, 1]}
+    rows = [(k, k + ".pdf", [f"{k}_{n}.pdf" if n is not None else k + "_x.pdf" for n in ns], len(ns)) for k, ns in lists.items()]
+    manifest = spark.createDataFrame(rows, "group_key string, output_name string, files array<string>, n_files long")
+    got = {r["group_key"]: tuple(r)[3:] for r in S.page_order(manifest).collect()}
+    assert got == {"a": (3, 0, 0, 0, True), "b": (3, 0, 0, 0, False), "c": (5, 2, 2, 0, False),
+                   "d": (None, 0, 0, 2, False), "e": (2, 0, 0, 1, True), "f": (1, 0, 0, 0, False)}
+
+
+def test_page_order_agrees_with_the_number_gaps(spark, data_dir):
+    from mapsheets.plans.files import document_page_order_check, file_number_gaps
+
+    folder = f"{data_dir}/sf0.01"
+    gaps = {r["group_key"]: r["n_missing"] for r in file_number_gaps(spark, folder).collect()}
+    assert {r["group_key"]: r["n_missing"] for r in document_page_order_check(spark, folder).collect() if r["n_missing"]} == gaps
