@@ -14,10 +14,10 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from mapsheets.plans import annotations, files, grids, national, steps, upsert
+from mapsheets.plans import annotations, atlases, files, grids, national, steps, upsert
 from mapsheets.streaming import incremental
 
-MODULES = (grids, steps, annotations, files, national, upsert, incremental)
+MODULES = (grids, steps, annotations, atlases, files, national, upsert, incremental)
 
 
 def find_job(name: str):

@@ -67,6 +67,37 @@ def locator(sheets: DataFrame, layout: Layout = DEFAULT) -> DataFrame:
                     "ofxmin", "ofymin", "ofxmax", "ofymax"))
 
 
+def neighbours(sheets: DataFrame, layout: Layout = DEFAULT) -> DataFrame:
+    """The adjoining sheets of each sheet, with the ``side`` they lie on.
+
+    A sheet stands for its whole band cell. The columns of a row are centred on the row's own
+    box, and its outermost columns are never empty, so a row's sheets give its first edge.
+    The few cells that a sheet can meet to its north follow from that edge, and each is
+    looked up by its place, so the sheets of an area are never paired with one another.
+    """
+    step = layout.step_w
+    left = (F.min("xmin") + F.max("xmax")) / 2 - F.max("band_col") / 2 * step
+    rows = sheets.groupBy("perimeter_id", "band_row").agg(left.alias("left"))
+    above = rows.select("perimeter_id", (F.col("band_row") - 1).alias("band_row"), F.col("left").alias("above"))
+    x = F.col("left") + (F.col("band_col") - 1) * step
+    first = F.floor((x - F.col("above")) / step).cast("int")
+    met = F.filter(F.sequence(first, first + 3),
+                   lambda col: step - F.abs(x - F.col("above") - (col - 1) * step) > 0.001)
+    north = F.transform(met, lambda col: F.struct((F.col("band_row") + 1).alias("band_row"), col.alias("band_col"),
+                                                  F.lit("north").alias("side"), F.lit("south").alias("back")))
+    east = F.array(F.struct("band_row", (F.col("band_col") + 1).alias("band_col"),
+                            F.lit("east").alias("side"), F.lit("west").alias("back")))
+    cells = (sheets.join(rows, ["perimeter_id", "band_row"]).join(above, ["perimeter_id", "band_row"], "left")
+             .select("perimeter_id", "num", F.explode(F.when(F.col("above").isNull(), east)
+                                                      .otherwise(F.concat(east, north))).alias("cell"))
+             .select("perimeter_id", "num", "cell.*"))
+    others = sheets.select("perimeter_id", "band_row", "band_col", F.col("num").alias("other"))
+    both_ways = F.array(F.struct("num", F.col("other").alias("neighbour_num"), "side"),
+                        F.struct(F.col("other").alias("num"), F.col("num").alias("neighbour_num"), F.col("back").alias("side")))
+    return (cells.join(others, ["perimeter_id", "band_row", "band_col"])
+            .select("perimeter_id", F.explode(both_ways).alias("pair")).select("perimeter_id", "pair.*"))
+
+
 _WKB_HEADER = bytes([1]) + np.array([3, 1, 5], dtype="<u4").tobytes()
 
 

@@ -8,10 +8,14 @@ The folder listing is a DataFrame with the columns of Spark's binaryFile source
 from __future__ import annotations
 
 import os
+import shutil
 import uuid
+from itertools import islice
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mapsheets.session import local_path, ship_code
 
@@ -176,7 +180,6 @@ def assemble(kept_with_content: DataFrame, out_folder: str, theme: str = DEFAULT
     out_folder = local_path(out_folder).rstrip("/")
 
     def merge(key, pdf):
-        import pandas as pd
         pdf = pdf.assign(_un=pdf["sheet_no"].isna()).sort_values(["_un", "sheet_no", "file_name"], kind="stable")
         name = key[0] + theme + ".pdf"
         data = combine([bytes(b) for b in pdf["content"]])
@@ -191,3 +194,49 @@ def assemble(kept_with_content: DataFrame, out_folder: str, theme: str = DEFAULT
     return (kept_with_content.select("group_key", "file_name", "sheet_no", "content")
             .groupBy("group_key")
             .applyInPandas(merge, "group_key string, output_name string, n_files long, n_bytes long, path string"))
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files lying directly in a mounted folder, as ``path, modificationTime, length``.
+
+    Spark's own file sources skip names that start with "_", which an export may hold.
+    """
+    ship_code(spark)
+    folder = local_path(folder).rstrip("/")
+
+    def rows(batches):
+        for _ in batches:
+            with os.scandir(folder) as entries:
+                found = ((e.path, e.stat()) for e in entries if e.is_file())
+                while some := list(islice(found, 10_000)):
+                    yield pd.DataFrame({"path": [p for p, _ in some], "length": [s.st_size for _, s in some],
+                                        "modificationTime": pd.to_datetime([s.st_mtime_ns // 1000 for _, s in some], unit="us", utc=True)})
+
+    return spark.range(0, 1, 1, 1).mapInPandas(rows, "path string, length long, modificationTime timestamp")
+
+
+def write_documents(manifest: DataFrame, folder: str, out_folder: str) -> DataFrame:
+    """Joins each manifest row's ``files`` of ``folder``, in order, into ``out_folder/<output_name>``.
+
+    Files are copied one after the other, so a task holds none of them whole. A document takes
+    its name only once complete; other files in ``out_folder`` stay. Adds ``total_bytes``.
+    """
+    ship_code()
+    folder, out_folder = local_path(folder).rstrip("/"), local_path(out_folder).rstrip("/")
+
+    def write(name: str, files: list) -> int:
+        unfinished = f"{out_folder}/.{name}.{uuid.uuid4().hex}.tmp"
+        with open(unfinished, "wb") as document:
+            for file in files:
+                with open(f"{folder}/{file}", "rb") as sheet:
+                    shutil.copyfileobj(sheet, document)
+            size = document.tell()
+        os.replace(unfinished, f"{out_folder}/{name}")
+        return size
+
+    def run(batches):
+        for some in batches:
+            os.makedirs(out_folder, exist_ok=True)
+            yield some.assign(total_bytes=[write(n, f) for n, f in zip(some["output_name"], some["files"])])
+
+    return manifest.mapInPandas(run, T.StructType([*manifest.schema.fields, T.StructField("total_bytes", T.LongType())]))

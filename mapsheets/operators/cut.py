@@ -17,7 +17,7 @@ from mapsheets.schema import GEOM
 from mapsheets.session import ship_code
 
 
-def _batch_points(geom):
+def batch_points(geom):
     poly_off = geom.offsets.to_numpy()
     rings = geom.values
     ring_off = rings.offsets.to_numpy()
@@ -29,7 +29,7 @@ def _batch_points(geom):
     return poly_off, ring_off, pt_off, xy
 
 
-def _row_polygons(poly_off, ring_off, pt_off, xy, row):
+def row_polygons(poly_off, ring_off, pt_off, xy, row):
     polys = []
     for p in range(poly_off[row], poly_off[row + 1]):
         rings = []
@@ -39,7 +39,7 @@ def _row_polygons(poly_off, ring_off, pt_off, xy, row):
     return polys
 
 
-def _geom_array(pieces) -> pa.Array:
+def geom_array(pieces) -> pa.Array:
     """Builds the nested Arrow array of a list of multipolygons (closed rings)."""
     poly_off, ring_off, pt_off = [0], [0], [0]
     chunks = []
@@ -82,12 +82,12 @@ def _cutter(axis: int, geom_col: str, edges_col: str, band_col: str, keep: list,
                     cols.append(geom.take(idx))
                     cols.extend(batch.column(c).take(idx) for c in STATS)
                     yield pa.RecordBatch.from_arrays(cols, names=names)
-            poly_off, ring_off, pt_off, xy = _batch_points(geom)
+            poly_off, ring_off, pt_off, xy = batch_points(geom)
             e_off = edges.offsets.to_numpy()
             e_val = edges.values.to_numpy(zero_copy_only=False)
             rows, bands, pieces, boxes = [], [], [], []
             for i in np.flatnonzero(has_geom & has_edges):
-                polys = prepare(_row_polygons(poly_off, ring_off, pt_off, xy, i))
+                polys = prepare(row_polygons(poly_off, ring_off, pt_off, xy, i))
                 if not polys:
                     continue
                 for band, piece in split_bands(polys, axis, e_val[e_off[i]:e_off[i + 1]]):
@@ -99,7 +99,7 @@ def _cutter(axis: int, geom_col: str, edges_col: str, band_col: str, keep: list,
             cols = [batch.column(c).take(idx) for c in keep]
             box = np.array(boxes, dtype=np.float64).reshape(-1, 5)
             cols.append(pa.array(bands, pa.int32()))
-            cols.append(_geom_array(pieces))
+            cols.append(geom_array(pieces))
             cols.extend(pa.array(box[:, k]) for k in range(5))
             yield pa.RecordBatch.from_arrays(cols, names=names)
     return run
@@ -142,11 +142,11 @@ def _sheet_cutter(keep: list, geometry: bool, empty: bool):
             geom = batch.column("geom")
             edges = batch.column("edges")
             has_edges = edges.is_valid().to_numpy(zero_copy_only=False)
-            area = np.nan_to_num(batch.column("area").to_numpy(zero_copy_only=False), nan=0.0)
-            # a shape that fits is one sheet as it stands, unless it has no area
-            passing = np.flatnonzero(~has_edges & (area > 0))
-            if empty and np.any(~has_edges & (area <= 0)):
-                yield markers(batch, np.flatnonzero(~has_edges & (area <= 0)))
+            has_points = batch.column("xmin").is_valid().to_numpy(zero_copy_only=False)
+            # a shape that fits is one sheet as it stands, even if it encloses no ground
+            passing = np.flatnonzero(~has_edges & has_points)
+            if empty and np.any(~has_edges & ~has_points):
+                yield markers(batch, np.flatnonzero(~has_edges & ~has_points))
             if len(passing):
                 idx = pa.array(passing, pa.int64())
                 one = pa.array(np.ones(len(passing), dtype=np.int32))
@@ -159,14 +159,14 @@ def _sheet_cutter(keep: list, geometry: bool, empty: bool):
             todo = np.flatnonzero(has_edges & geom.is_valid().to_numpy(zero_copy_only=False))
             if not len(todo):
                 continue
-            poly_off, ring_off, pt_off, xy = _batch_points(geom)
+            poly_off, ring_off, pt_off, xy = batch_points(geom)
             e_off = edges.offsets.to_numpy()
             e_val = edges.values.to_numpy(zero_copy_only=False)
             steps = batch.column("step_w").to_numpy(zero_copy_only=False)
             rows, nums, counts, cells, pieces, boxes = [], [], [], [], [], []
             none = []
             for i in todo:
-                polys = prepare(_row_polygons(poly_off, ring_off, pt_off, xy, i))
+                polys = prepare(row_polygons(poly_off, ring_off, pt_off, xy, i))
                 if not polys:
                     none.append(i)
                     continue
@@ -191,7 +191,7 @@ def _sheet_cutter(keep: list, geometry: bool, empty: bool):
             box = np.array(boxes, dtype=np.float64).reshape(-1, 5)
             cols += [pa.array(nums, pa.int64()), pa.array(counts, pa.int64()), pa.array(rc[:, 0]), pa.array(rc[:, 1])]
             if geometry:
-                cols.append(_geom_array(pieces))
+                cols.append(geom_array(pieces))
             cols.extend(pa.array(box[:, k]) for k in range(5))
             yield pa.RecordBatch.from_arrays(cols, names=names)
             if empty and none:
@@ -204,7 +204,7 @@ def cut_sheets(df: DataFrame, geometry: bool = True, empty: bool = False) -> Dat
 
     Input rows carry ``geom``, ``xmin .. area``, the column step ``step_w`` and the row
     ``edges``; a row with null ``edges`` fits one sheet and passes whole (or vanishes
-    when it has no area). A shape is cut into rows, each row wider than ``step_w`` into
+    when it has no points). A shape is cut into rows, each row wider than ``step_w`` into
     columns, and its non-empty pieces are numbered 1..N in (row, column) order. Returns
     the other input columns with ``num``, ``sheet_count`` (N), ``band_row``,
     ``band_col``, the piece ``geom`` (when ``geometry``) and ``xmin .. area``. Without

@@ -215,7 +215,7 @@ def cut_shapes(sized: DataFrame, layout: Layout = DEFAULT, keep: tuple = (), geo
                empty: bool = False) -> DataFrame:
     """The non-empty pieces of sized shapes, numbered 1..N per area.
 
-    A shape that fits passes whole as Arrow data (a zero-area shape yields nothing);
+    A shape that fits passes whole as Arrow data (even if it encloses no ground);
     others are cut into rows and columns by one Python call that also numbers the
     pieces. Without ``geometry`` the pieces are only measured (band indices, bbox,
     area), and fitting shapes send no geometry at all. With ``empty`` an area without

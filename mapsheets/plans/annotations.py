@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from mapsheets.layout import DEFAULT
 from mapsheets.operators import annotate as A
 from mapsheets.plans.grids import REGION, region_grid
+from mapsheets.session import cut_lineage
 from mapsheets.sources.sinks import write_table
 
 
@@ -57,6 +58,12 @@ def sheet_locator(spark: SparkSession, folder: str) -> DataFrame:
     return A.locator(region_grid(spark, folder, REGION), DEFAULT)
 
 
+def sheet_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """For each region-28 sheet, the adjoining sheets of its area, for "continued on sheet n" marks."""
+    sheets = region_grid(spark, folder, REGION).select("perimeter_id", "num", "band_row", "band_col", "xmin", "xmax")
+    return A.neighbours(cut_lineage(sheets), DEFAULT)
+
+
 def footprint_wkb(spark: SparkSession, folder: str) -> DataFrame:
     """Each region-28 footprint as a well-known-binary polygon, the form desktop map tools load."""
     return A.with_footprint(region_grid(spark, folder, REGION), DEFAULT).select(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from mapsheets.operators import assemble as S
 from mapsheets.plans.annotations import annotated_sheets
-from mapsheets.session import table_path
+from mapsheets.session import local_path, table_path
 from mapsheets.sources.sinks import write_table
 from mapsheets.sources.tables import read_table
 
@@ -96,6 +96,18 @@ def assembled_documents(spark: SparkSession, folder: str, exported: str = S.EXPO
     return write_table(S.assemble(sound, out), "assembled_documents")
 
 
+def export_folder_merge(spark: SparkSession, exported: str, theme: str = S.DEFAULT_THEME, id_length: int = 5) -> DataFrame:
+    """Merges the sheet files lying in a real export folder, which every executor mounts.
+
+    One document per area goes to the folder's ``output`` subfolder. Documents are written
+    once, by this call; the rows returned are the stored list of what it wrote.
+    """
+    exported = local_path(exported).rstrip("/")
+    manifest = S.merge_manifest(S.scan(S.list_files(spark, exported), exported, id_length), theme)
+    written = S.write_documents(manifest, exported, f"{exported}/output")
+    return write_table(written.select("group_key", "output_name", "files", "n_files", "total_bytes"), "folder_documents")
+
+
 def export_reconciliation(spark: SparkSession, folder: str, exported: str = S.EXPORT_FOLDER) -> DataFrame:
     """Expected sheet files of the region-28 atlas against the files actually listed."""
     expected = annotated_sheets(spark, folder).select("file_name", "perimeter_id")

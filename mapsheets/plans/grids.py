@@ -38,7 +38,7 @@ def region_ids(spark: SparkSession, folder: str, region: str | None = REGION) ->
 
 
 def layer_ids(spark: SparkSession, folder: str, table: str, id_col: str) -> DataFrame:
-    return read_table(spark, folder, table).select(F.col(id_col).alias("perimeter_id"))
+    return read_table(spark, folder, table).select(F.col(id_col).cast("string").alias("perimeter_id"))
 
 
 def region_grid(spark: SparkSession, folder: str, region: str | None = REGION, layout: Layout = DEFAULT,

@@ -69,6 +69,20 @@ def layout_sheet_totals(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("sheets").cast("long").alias("n_sheets"), F.count(F.when(F.col("sheets") >= 2, 1)).alias("n_cut"))
 
 
+def layout_region_grid_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per area layer, usable layout and region: areas, their sheets, the areas without any and the most of one area."""
+    layouts = usable_layouts(spark, folder)
+    sizes = []
+    for layer, id_col in (("communes", "insee_com"), ("study_areas", "area_id")):
+        areas = accepted(as_perimeters(read_table(spark, folder, layer), id_col, extra=("insee_reg",)))
+        rows = G.area_sheets(areas, PER_ROW, keep=("insee_reg",), keys=("perimeter_id", "layout_id"), layouts=layouts,
+                             ids=layer_ids(spark, folder, layer, id_col))
+        sizes.append(rows.groupBy(F.lit(layer).alias("layer"), "layout_id", "insee_reg").agg(
+            F.count("*").alias("n_areas"), F.sum("sheets").cast("long").alias("n_sheets"),
+            F.count(F.when(F.col("sheets") == 0, 1)).alias("n_without"), F.max("sheets").alias("max_sheets")))
+    return sizes[0].unionByName(sizes[1])
+
+
 def best_layout_per_perimeter(spark: SparkSession, folder: str) -> DataFrame:
     """Per area, the usable layout with the fewest sheets; ties to the most detailed
     scale, then the smallest layout id."""

@@ -44,6 +44,13 @@ ADMIN_REGIONS = T.StructType([
     T.StructField("geom", GEOM),
 ])
 
+STUDY_AREAS = T.StructType([
+    T.StructField("area_id", T.LongType()),
+    T.StructField("nom_etude", T.StringType()),
+    T.StructField("insee_reg", T.StringType()),
+    T.StructField("geom", GEOM),
+])
+
 MAP_LAYOUTS = T.StructType([
     T.StructField("layout_id", T.StringType()),
     T.StructField("frame_width_mm", T.DoubleType()),
@@ -65,6 +72,7 @@ TABLES = {
     "epci": EPCI,
     "departements": DEPARTEMENTS,
     "admin_regions": ADMIN_REGIONS,
+    "study_areas": STUDY_AREAS,
     "map_layouts": MAP_LAYOUTS,
     "sheet_files": SHEET_FILES,
 }

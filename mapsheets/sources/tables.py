@@ -25,7 +25,7 @@ def as_perimeters(df: DataFrame, id_col: str, name_col: str | None = None, geom_
     with its projection (``srid`` in the column metadata). ``extra`` columns are carried
     along unchanged.
     """
-    cols = [F.col(id_col).alias("perimeter_id")]
+    cols = [F.col(id_col).cast("string").alias("perimeter_id")]
     cols.append((F.col(name_col) if name_col else F.lit(None).cast("string")).alias("name"))
     cols.append(F.col(geom_col).alias("geom", metadata={"srid": srid}))
     cols.extend(F.col(c) for c in extra)
