@@ -150,30 +150,14 @@ def _bucket(bounds: list) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), init, step)["lo"]
 
 
-_PARTITION_KEYS: dict = {}
-
-
-def _partition_keys(spark, n: int) -> list | None:
-    """For each partition index p, a long whose hash partitioning lands in p; fixed for a
-    given ``n``, so it is worked out once per process."""
-    if n not in _PARTITION_KEYS:
-        rows = (spark.range(64 * n).select("id", F.pmod(F.hash("id"), F.lit(n)).alias("p"))
-                .groupBy("p").agg(F.min("id").alias("k")).collect())
-        keys = dict((r["p"], r["k"]) for r in rows)
-        _PARTITION_KEYS[n] = [keys[p] for p in range(n)] if len(keys) == n else None
-    return _PARTITION_KEYS[n]
-
-
 def range_by_id(df: DataFrame, ids: DataFrame, n: int) -> DataFrame:
     """Range-partitions ``df`` by ``perimeter_id`` into ``n`` ordered partitions, with
     bounds sampled from ``ids`` (a slim id column), so that sampling never reads the
     wide rows. Partition ``b`` holds the ids of range ``b``."""
     bounds = id_bounds(ids, n)
-    keys = _partition_keys(df.sparkSession, n) if bounds else None
-    if keys is None:
+    if not bounds:
         return df.repartitionByRange(n, "perimeter_id")
-    target = F.element_at(F.array(*[F.lit(k).cast("long") for k in keys]), _bucket(bounds) + 1)
-    return df.withColumn("_part", target).repartition(n, "_part").drop("_part")
+    return df.withColumn("_part", _bucket(bounds)).repartitionById(n, "_part").drop("_part")
 
 
 def under_layouts(shapes: DataFrame, layouts: list) -> DataFrame:
@@ -278,13 +262,16 @@ def with_gid(numbered: DataFrame, group: str | None = None) -> DataFrame:
     offsets = {}
     for r in sorted(rows, key=lambda r: (r["g"], r["p"])):
         # a group's rows in partition p sit after its rows in earlier partitions
-        offsets[(r["p"], r["g"])] = totals.get(r["g"], 0) - (r["first"] & _LOW33)
+        of_group = offsets.setdefault(r["g"], [])
+        of_group.extend([0] * (r["p"] + 1 - len(of_group)))
+        of_group[r["p"]] = totals.get(r["g"], 0) - (r["first"] & _LOW33)
         totals[r["g"]] = totals.get(r["g"], 0) + r["n"]
     offset = F.lit(0).cast("long")
     if offsets:
-        keys = F.concat(part.cast("string"), F.lit("|"), g.cast("string"))
-        table = F.create_map(*[x for (p, gv), o in offsets.items() for x in (F.lit(f"{p}|{gv}"), F.lit(o).cast("long"))])
-        offset = table[keys]
+        # one array per group, indexed by partition
+        table = F.create_map(*[x for gv, of_group in offsets.items() for x in (
+            F.lit(gv), F.array(*[F.lit(o).cast("long") for o in of_group]))])
+        offset = F.get(table[g], part.cast("int"))
     gid = offset + F.col("_rid").bitwiseAND(F.lit(_LOW33)) + 1
     return placed.withColumn("gid", gid).drop("_rid")
 

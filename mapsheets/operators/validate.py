@@ -1,8 +1,8 @@
 """Checks of an area layer before cutting: missing or repeated ids, missing geometry.
 
-Repeated ids are found by aggregating the id column alone, so geometry never moves for
-this check; the join back is left to adaptive execution, which broadcasts the repeated
-ids only when their measured size allows it and shuffles otherwise.
+Repeated ids are found by aggregating the id column alone and stored, so Spark plans the
+join back from their real size: it broadcasts the few there usually are, and geometry never
+moves for this check. Too many to broadcast are joined by a shuffle.
 """
 
 from __future__ import annotations
@@ -10,13 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mapsheets.sources.sinks import stored
+
 REASONS = ("null_id", "repeated_id", "null_geom", "empty_geom")
 
 
 def repeated_ids(df: DataFrame, id_col: str = "perimeter_id") -> DataFrame:
-    """Ids found on more than one row."""
-    return (df.select(id_col).where(F.col(id_col).isNotNull())
-            .groupBy(id_col).count().where(F.col("count") > 1).select(id_col))
+    """Ids found on more than one row, stored by this call."""
+    return stored(df.select(id_col).where(F.col(id_col).isNotNull())
+                  .groupBy(id_col).count().where(F.col("count") > 1).select(id_col), "repeated_ids")
 
 
 def accepted(df: DataFrame, id_col: str = "perimeter_id", geom_col: str = "geom",

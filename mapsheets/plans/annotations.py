@@ -55,7 +55,8 @@ def sheet_footprints(spark: SparkSession, folder: str) -> DataFrame:
 
 def sheet_locator(spark: SparkSession, folder: str) -> DataFrame:
     """For each region-28 sheet, the footprints of every sheet of its area, the current one marked, for the locator inset."""
-    return A.locator(region_grid(spark, folder, REGION), DEFAULT)
+    sheets = region_grid(spark, folder, REGION).select("perimeter_id", "num", "xmin", "ymin", "xmax", "ymax")
+    return A.locator(cut_lineage(sheets), DEFAULT)
 
 
 def sheet_neighbours(spark: SparkSession, folder: str) -> DataFrame:

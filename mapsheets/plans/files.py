@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from mapsheets.operators import assemble as S
 from mapsheets.plans.annotations import annotated_sheets
-from mapsheets.session import local_path, table_path
+from mapsheets.session import cut_lineage, local_path, table_path
 from mapsheets.sources.sinks import write_table
 from mapsheets.sources.tables import read_table
 
@@ -110,7 +110,7 @@ def export_folder_merge(spark: SparkSession, exported: str, theme: str = S.DEFAU
 
 def export_reconciliation(spark: SparkSession, folder: str, exported: str = S.EXPORT_FOLDER) -> DataFrame:
     """Expected sheet files of the region-28 atlas against the files actually listed."""
-    expected = annotated_sheets(spark, folder).select("file_name", "perimeter_id")
+    expected = cut_lineage(annotated_sheets(spark, folder).select("file_name", "perimeter_id"))
     listed = _kept(spark, folder, exported).select("file_name", "sheet_no", S.id_part().alias("id_part"))
     missing = expected.join(listed, "file_name", "left_anti").withColumn("status", F.lit("missing"))
     areas = expected.select(F.col("perimeter_id").alias("id_part")).distinct()

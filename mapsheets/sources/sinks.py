@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from mapsheets.session import table_path
@@ -22,6 +24,12 @@ def write_table(df: DataFrame, name: str, partition_by: tuple = ()) -> DataFrame
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Writes an intermediate result to a folder of its own and returns it read back, so that
+    later steps are planned from its real size."""
+    return write_table(df, f"{name}/{uuid.uuid4().hex}")
+
+
 def write_grid(grid: DataFrame, name: str) -> DataFrame:
     """Replaces a stored grid in full. The grid arrives range-partitioned and sorted by
     (perimeter_id, num), so its files hold rows in (perimeter_id, band_row, band_col)

@@ -111,11 +111,8 @@ def assembly_readiness(spark: SparkSession, folder: str) -> DataFrame:
     """Per region-28 area, how many of its expected sheet files have arrived."""
     from mapsheets.plans.annotations import annotated_sheets
 
-    files = _listed(spark, folder, "readiness").select("file_name")
+    files = _listed(spark, folder, "readiness").select("file_name", F.lit(1).alias("arrived"))
     expected = annotated_sheets(spark, folder).select("perimeter_id", "file_name", "sheet_count")
-    present = expected.join(files, "file_name", "left_semi").groupBy("perimeter_id").agg(
-        F.count("*").alias("present"))
-    areas = expected.groupBy("perimeter_id").agg(F.max("sheet_count").alias("expected"))
-    return areas.join(present, "perimeter_id", "left").select(
-        "perimeter_id", "expected", F.coalesce("present", F.lit(0).cast("long")).alias("present"),
-        (F.coalesce("present", F.lit(0).cast("long")) == F.col("expected")).alias("ready"))
+    areas = expected.join(files, "file_name", "left").groupBy("perimeter_id").agg(
+        F.max("sheet_count").alias("expected"), F.count("arrived").alias("present"))
+    return areas.withColumn("ready", F.col("present") == F.col("expected"))

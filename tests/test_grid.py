@@ -6,6 +6,7 @@ from mapsheets.layout import DEFAULT, Layout
 from mapsheets.operators import grid as G
 from mapsheets.operators.validate import accepted, set_aside
 from mapsheets.schema import GEOM
+from tests.jobs import job
 from tests.shapes import CASES, as_rows, box, reversed_rings, shifted
 
 SCHEMA = T.StructType([T.StructField("perimeter_id", T.StringType()), T.StructField("name", T.StringType()),
@@ -155,3 +156,9 @@ def test_gid_with_sampled_bounds_matches(spark, hand):
     b = G.sheet_grid(hand, DEFAULT, ids=hand.select("perimeter_id")).select("gid", "perimeter_id", "num").toPandas()
     key = ["perimeter_id", "num"]
     assert a.sort_values(key).values.tolist() == b.sort_values(key).values.tolist()
+
+
+def test_setting_rows_aside_moves_no_geometry(spark, data_dir):
+    for name in ("oversize_split", "row_bands", "single_sheet_scale"):
+        plan = job(name)(spark, f"{data_dir}/sf0.01")._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan and "SortMergeJoin" not in plan
