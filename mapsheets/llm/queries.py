@@ -68,24 +68,30 @@ def formatted_chats(turns: DataFrame) -> DataFrame:
 
 
 def credential_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, its credentials: counts and places of the certain ones, and places of all."""
+    """Per document, its credentials: counts and places of the certain ones, places of all, and how
+    widely each one's value is spread."""
     docs = read(spark, folder, "documents").select("doc_id", "text", "source")
     order = F.array_position(F.array(*(F.lit(k[0]) for k in secrets.KINDS)), F.col("kind"))
     found = secrets.find_credentials(docs).groupBy(F.col("doc_id").alias("of")).agg(
-        F.sort_array(F.collect_set(F.struct("start", order.alias("order"), "kind", "end"))).alias("spans"))
+        F.sort_array(F.collect_set(F.struct("start", order.alias("order"), "kind", "end", "documents", "texts", "owners", "live")))
+        .alias("findings"))
 
     def joined(spans: F.Column) -> F.Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    spans = F.coalesce("spans", F.array().cast(found.schema["spans"].dataType))
+    findings = F.coalesce("findings", F.array().cast(found.schema["findings"].dataType))
+    # rows that repeat an id can have different values in one place
+    spans = F.array_distinct(F.transform("findings", lambda s: F.struct(s["start"], s["order"], s["kind"], s["end"])))
     base = F.filter("spans", lambda s: s["kind"].isin(*secrets.BASE))
 
     def count(kind: str) -> F.Column:
         return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    return (docs.select("doc_id").join(found, F.col("doc_id").eqNullSafe(F.col("of")), "left").withColumn("spans", spans)
+    return (docs.select("doc_id").join(found, F.col("doc_id").eqNullSafe(F.col("of")), "left")
+            .withColumn("findings", findings).withColumn("spans", spans)
             .select("doc_id", *map(count, secrets.BASE),
-                    F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans")))
+                    F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"),
+                    F.transform("findings", lambda s: s.dropFields("order")).alias("findings")))
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,15 +1,14 @@
-"""Finds credentials in texts and tells copied examples from those of one owner."""
+"""Finds credentials in texts and tells widely copied examples from those that look live."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mapsheets.llm.common import stored
+from mapsheets.llm.common import SPACES, stored
 
-# Kind, pattern, the group that is the secret, and its shortest length. The first three are
-# always reported. The last one, any long word that mixes digits, capitals and small letters,
-# is only a candidate: whether it counts depends on who else has it.
+# Kind, pattern, the group that is the secret, and its shortest length. The last one, any long
+# word that mixes digits, capitals and small letters, is less certain than the others.
 KINDS = [
     ("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     ("access", r"AKIA[A-Z0-9]{14,}", 0, 18),
@@ -17,6 +16,8 @@ KINDS = [
     ("key", r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*[0-9])(?=[a-z0-9_-]*[A-Z])(?=[A-Z0-9_-]*[a-z])[A-Za-z0-9_-]{20,}", 0, 20),
 ]
 BASE = ("assign", "access", "hex")
+# A value that so many different texts hold is a copied example.
+WIDESPREAD = 10
 _SPANS = "array<struct<start:int,kind:int,end:int,secret:string>>"
 
 
@@ -43,28 +44,30 @@ def spans_of(text: Column, kind: int) -> Column:
     return F.when(text.rlike(pattern), spans).otherwise(none)
 
 
-def find_credentials(docs: DataFrame) -> DataFrame:
-    """Every credential in ``docs``, with how many documents and owners its value occurs in.
+def find_credentials(docs: DataFrame, widespread: int = WIDESPREAD) -> DataFrame:
+    """Every credential in ``docs``, with how widely its value is spread.
 
     ``docs`` needs ``doc_id``, ``text`` and ``source``, the owner; other columns are ignored. A
     null text has none; a null source is an owner of its own. Returns a row per finding:
-    ``doc_id``, ``kind``, ``start``, ``end``, ``secret_sha256``, ``documents``, ``owners`` and
-    ``live``. A value that several owners have is a copied example; one that a single owner has
-    looks live. Words of kind ``key`` are reported only if they look live and overlap no other
-    finding.
+    ``doc_id``, ``kind``, ``start``, ``end``, ``secret_sha256``, the numbers of ``documents``,
+    ``texts`` and ``owners`` that have the value, and ``live``. Documents whose texts differ in
+    white space at most are one text, so copying a document does not make its credentials
+    examples. A value in ``widespread`` texts or more is a copied example, whoever owns them; any
+    other looks live. Words of kind ``key`` that overlap another finding are part of it and not
+    reported again.
     """
     each = [spans_of(F.col("text"), k) for k in range(len(KINDS))]
     base = F.concat(*each[:-1])
     spans = docs.select("doc_id", "source", "text").where(F.col("text").rlike("|".join(k[1] for k in KINDS))).select(
-        "doc_id", "source", base.alias("base"), each[-1].alias("more"))
+        "doc_id", "source", F.sha2(F.regexp_replace("text", SPACES, " "), 256).alias("text_sha256"),
+        base.alias("base"), each[-1].alias("more"))
     apart = F.filter("more", lambda m: ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
-    found = stored(spans.select("doc_id", "source", F.explode(F.concat("base", apart)).alias("x")).select(
-        "doc_id", "source", F.element_at(F.array(*(F.lit(k[0]) for k in KINDS)), F.col("x.kind") + 1).alias("kind"),
+    found = stored(spans.select("doc_id", "source", "text_sha256", F.explode(F.concat("base", apart)).alias("x")).select(
+        "doc_id", "source", "text_sha256", F.element_at(F.array(*(F.lit(k[0]) for k in KINDS)), F.col("x.kind") + 1).alias("kind"),
         "x.start", "x.end", F.sha2("x.secret", 256).alias("secret_sha256")))
-    # one row per value and document, then per value and owner, before the values are counted
-    owners = (found.groupBy("secret_sha256", "source", "doc_id").agg(F.lit(1).alias("one"))
-              .groupBy("secret_sha256", "source").agg(F.count("*").alias("documents"))
-              .groupBy("secret_sha256").agg(F.sum("documents").alias("documents"), F.count("*").alias("owners")))
-    return (found.join(owners, "secret_sha256").withColumn("live", F.col("owners") == 1)
-            .where("kind <> 'key' or live")
-            .select("doc_id", "kind", "start", "end", "secret_sha256", "documents", "owners", "live"))
+    # structs, so that nulls count as well
+    spread = found.groupBy("secret_sha256").agg(
+        F.count_distinct(F.struct("source", "doc_id")).alias("documents"), F.count_distinct("text_sha256").alias("texts"),
+        F.count_distinct(F.struct("source")).alias("owners"))
+    return (found.join(spread, "secret_sha256").withColumn("live", F.col("texts") < widespread)
+            .select("doc_id", "kind", "start", "end", "secret_sha256", "documents", "texts", "owners", "live"))

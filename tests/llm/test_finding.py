@@ -5,7 +5,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
-from mapsheets.llm import pages, search, secrets
+from mapsheets.llm import pages, queries, search, secrets
 from mapsheets.llm.common import stored
 
 
@@ -54,6 +54,19 @@ def test_credentials_and_their_owners(spark):
         for kind, pattern, group, shortest in secrets.KINDS[:3]:
             want |= {(doc, kind, *m.span()) for m in re.finditer(pattern, text or "") if len(m[group]) >= shortest}
     assert {g for g in got if g[1] != "key"} == want and len(want) == 3
-    assert {g[0] for g in got if g[1] == "key"} == {2, 7} and (3, "key", 4, 25) not in got
+    assert {g for g in got if g[1] == "key"} == {(2, "key", 4, 25), (2, "key", 30, 51), (3, "key", 4, 25), (7, "key", 2, 23)}
     assert secrets.find_credentials(docs.limit(0)).count() == 0
     assert secrets.find_credentials(docs).where(F.col("kind") == "hex").first().owners == 1
+
+
+def test_only_widespread_credentials_are_copied_examples(spark, tmp_path):
+    # made-up credentials
+    live, example = "aB3dE5gH7jK9mN1pQ3sT5", "Zx9Yw8Vu7Ts6Rq5Po4Nm3"
+    copies = [(i, f"my  key {live}" if i % 2 else f"my key\n{live}", f"s{i % 3}") for i in range(30)]
+    pasted = [(100 + i, f"page {i} shows {example}", "a") for i in range(secrets.WIDESPREAD)]
+    spark.createDataFrame(copies + pasted, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {r.doc_id: r for r in queries.credential_findings(spark, str(tmp_path)).collect()}
+    assert len(rows) == 30 + secrets.WIDESPREAD and all(r.spans.startswith("key:") for r in rows.values())
+    of = {i: [(f.documents, f.texts, f.owners, f.live) for f in r.findings] for i, r in rows.items()}
+    assert of[0] == of[29] == [(30, 1, 3, True)]
+    assert of[100] == [(secrets.WIDESPREAD, secrets.WIDESPREAD, 1, False)]
