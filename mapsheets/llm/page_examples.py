@@ -30,6 +30,14 @@ EXAMPLES = [
     (f"""<article><h1><a href="/self">Low water</a></h1><p>{_MORE}</p><p><a href="/old">An older report</a></p><p>The end.</p></article>""",
      f"Low water\n{_MORE}\nAn older report\nThe end."),
     (f"""<div><h2>High water</h2><p>{_LONG}</p><p>{_MORE}</p></div>""", f"High water\n{_LONG}\n{_MORE}"),
+    (f"""<body><nav id="menu"><a href="/">Home</a></nav><article class="post category-social tag-search" id="newsletter">
+<header class="entry-header"><h1>Newsletters of the valley</h1></header><section id="related-work"><h2 id="search">Search</h2><p>{_LONG}</p></section>
+<section id="social-history"><h2 id="comments">Comments</h2><p>{_MORE}</p><p>None is left.</p></section>
+<div class="related-posts"><p>Read how the old mill was sold twice in one summer, and who paid for it in the end.</p></div></article>
+<div class="site-footer"><p>The valley paper is printed on Mondays and brought to every house below the hill.</p></div></body>""",
+     f"Newsletters of the valley\nSearch\n{_LONG}\nComments\n{_MORE}\nNone is left."),
+    (f"""<div><h2 id="share">A share of the land</h2><div id="history-of-advertising"><p>{_LONG}</p><p>{_MORE}</p></div></div>""",
+     f"A share of the land\n{_LONG}\n{_MORE}"),
     ("""<article><p>Nothing new.</p></article>""", "Nothing new."),
     ("""<p>The river fell by a foot.</p>""", "The river fell by a foot."),
 ]

@@ -28,20 +28,35 @@ disqus foot footer gdpr head header login masthead menu nav navbar navigation ne
 promo promotion related replies reply search share sharing sidebar signup social sponsor sponsored subscribe tags toolbar
 widget""".split()}
 _CONTENT = {*"article content entry post story".split()}
+# Words that only say where or in what form a part is shown. A name with any other word is about
+# a subject, as "related-work" or "category-social", and names no part.
+_PLAIN = {*"""area articles bar block bottom box button buttons column desktop form icon icons inner item items left link links list
+main mobile page panel posts primary right secondary section site slot sticky stories title top unit user users widgets
+wp""".split()}
+_KNOWN = _NAMED | _CONTENT | _PLAIN
 # Names with these words are of an outer frame, which holds the article as well.
 _FRAME = {*"container has layout no with without wrap wrapper".split()}
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[^\x00-\x7F]+")
 
 
-def named(attributes: str) -> tuple[bool, bool]:
-    """Whether an element's names say that it is around an article, and that it is one."""
+def named(element: str, attributes: str, within: bool) -> tuple[bool, bool]:
+    """Whether an element's names say that it is around an article, and that it is one.
+
+    ``within`` tells whether the element is inside an article. The ids of headings, of articles
+    and of sections in them are made from their titles, and so say neither.
+    """
+    titled = element in _HEADINGS or element == "article" or element == "section" and within
     around = article = False
-    for values in _NAMES.findall(attributes):
-        for name in "".join(values).split():
+    for attribute, *values in _NAMES.findall(attributes):
+        for name in "".join(values).split() if not (titled and attribute.lower() == "id") else ():
             words = {w.lower() for w in _WORDS.findall(name)}
             if not words & _FRAME:
-                around |= bool(words & _NAMED)
+                parts = words & _NAMED
+                if within or words & _CONTENT:  # an article's own heading group
+                    parts -= {"head", "header"}
+                around |= bool(parts) and all(w in _KNOWN or len(w) == 1 for w in words)
                 article |= bool(words & _CONTENT)
     return around, article and not around
 
@@ -102,7 +117,7 @@ def blocks(html: str) -> list[Block]:
             link += 1
         elif name not in _VOID and name not in _INLINE:
             _, around, article = open_tags[-1]
-            beside, inside = named(tag[3]) if tag[3] and name not in ("html", "body") else (False, False)
+            beside, inside = named(name, tag[3], article) if tag[3] and name not in ("html", "body") else (False, False)
             if name == "p":  # paragraphs do not nest
                 while open_tags[-1][0] == "p":
                     open_tags.pop()

@@ -24,6 +24,16 @@ def test_articles_lose_what_surrounds_them(spark):
     assert out[2] == out[3] == "" and out[4] == "cut off"
 
 
+def test_names_made_from_titles_do_not_hide_text():
+    # a made-up page
+    body = "Rain fell on the town for nine days, and the square was under water when the mayor came home."
+    html = f"""<body><div class="nav-links"><a href="/">Home</a></div><article class="post category-social"><div class="entry-header"><h1>Rain</h1></div>
+<section id="related-work"><h2 id="search">Search</h2><p>{body}</p></section><section id="social-history"><p>{body}</p></section>
+<section id="notice"><p>{body}</p></section><div id="история-search"><p>{body}</p></div>
+<div class="ad-300x250">{body}</div><div class="relatedPosts"><p>{body}</p></div></article><div id="site-footer">{body}</div></body>"""
+    assert pages.main_text(html, pages.train()) == "\n\n".join(["Rain", "Search", *[body] * 4])
+
+
 def test_top_products_match_all_products(spark):
     draw = np.random.default_rng(7)
     values = draw.normal(0, 0.3, (700, 24))
