@@ -17,9 +17,16 @@ from mapsheets.session import ship_code
 # A comment, a declaration, or a tag with its attributes; quoted values may hold ">", if they are closed.
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)[^>]*(?:>|\Z)""", re.S)
 # Elements whose content is no text of the page.
-_HIDDEN = {"script", "style", "noscript", "template", "title", "textarea", "select", "svg", "iframe", "object", "math"}
+_HIDDEN = {"script", "style", "noscript", "template", "title", "textarea", "select", "svg", "iframe", "object",
+           "annotation", "annotation-xml"}
+# Those of them that are empty if their tag ends in "/>"; on others HTML ignores the slash.
+_FOREIGN = {"svg", "annotation", "annotation-xml"}
 _INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
-              "small span strike strong sub sup time tt u var wbr".split())
+              "small span strike strong sub sup svg time tt u var wbr".split())
+# Formulas run with the text. Their annotations repeat them in another notation.
+_INLINE |= set("annotation annotation-xml maction math menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom "
+               "mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none "
+               "semantics".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _AROUND = set("nav header footer aside form menu dialog button fieldset".split())
 # Words in the class, id or role of an element that name parts around an article, and the article.
@@ -110,6 +117,8 @@ def blocks(html: str) -> list[Block]:
                 if open_tags[depth][0] == name:
                     del open_tags[depth:]
                     break
+        elif name in _FOREIGN and tag[0].endswith("/>"):
+            continue
         elif name in _HIDDEN:
             end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(html, at)
             at = end.end() if end else len(html) if name in ("script", "style") else at

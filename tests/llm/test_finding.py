@@ -34,6 +34,13 @@ def test_names_made_from_titles_do_not_hide_text():
     assert pages.main_text(html, pages.train()) == "\n\n".join(["Rain", "Search", *[body] * 4])
 
 
+def test_drawings_and_formulas_leave_the_text_whole():
+    # a made-up page
+    html = """<article><p>Rain <svg class="icon" viewBox="0 0 1 1"/>fell on <math><semantics><mrow><mi>n</mi><mo>=</mo><mn>9</mn></mrow>
+<annotation encoding="application/x-tex">n = 9</annotation></semantics></math> days.</p><p>Then <svg><text>no</text></svg>it ended.</p></article>"""
+    assert pages.main_text(html, pages.train()) == "Rain fell on n=9 days.\n\nThen it ended."
+
+
 def test_top_products_match_all_products(spark):
     draw = np.random.default_rng(7)
     values = draw.normal(0, 0.3, (700, 24))
