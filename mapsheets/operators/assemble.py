@@ -10,7 +10,9 @@ from __future__ import annotations
 import os
 import shutil
 import uuid
-from itertools import islice
+from collections.abc import Iterable, Iterator
+from itertools import groupby, islice
+from typing import BinaryIO
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -162,38 +164,52 @@ def restart_list(kept: DataFrame, listing: DataFrame, folder: str, theme: str =
         .select("group_key", "output_name", "reason")
 
 
-def concatenate(parts: list) -> bytes:
-    """Joins the parts' bytes in order; a stand-in where no PDF codec is installed."""
-    return b"".join(parts)
+def concatenate(parts: Iterable[bytes], document: BinaryIO) -> None:
+    """Writes the parts one after the other; a stand-in where no PDF codec is installed."""
+    for part in parts:
+        document.write(part)
 
 
 def assemble(kept_with_content: DataFrame, out_folder: str, theme: str = DEFAULT_THEME,
              combine=concatenate) -> DataFrame:
     """Merges each group's files, in manifest order, into ``out_folder/<output_name>``.
 
-    Groups are shuffled by key and combined on executors; each document is written to a
-    unique temporary name and renamed into place, so a retried task never leaves a
-    partial document. ``out_folder`` is a folder every executor mounts. ``combine(list[bytes]) -> bytes`` is the document codec. Returns
-    one row per written document.
+    Files are shuffled by group and sorted, then handed one by one to the document codec,
+    ``combine(parts, document)``, which reads the iterator ``parts`` and writes to the open
+    file ``document``; so no group is held in memory. Each document is written to a unique
+    temporary name and renamed into place, so a retried task never leaves a partial document.
+    ``out_folder`` is a folder every executor mounts. Returns one row per written document.
     """
     ship_code()
     out_folder = local_path(out_folder).rstrip("/")
 
-    def merge(key, pdf):
-        pdf = pdf.assign(_un=pdf["sheet_no"].isna()).sort_values(["_un", "sheet_no", "file_name"], kind="stable")
-        name = key[0] + theme + ".pdf"
-        data = combine([bytes(b) for b in pdf["content"]])
+    def merge(key: str, files: Iterator[tuple]) -> tuple:
+        name, n_files = key + theme + ".pdf", 0
+
+        def parts() -> Iterator[bytes]:
+            nonlocal n_files
+            for _, content in files:
+                n_files += 1
+                yield bytes(content)
+
         os.makedirs(out_folder, exist_ok=True)
         tmp = f"{out_folder}/.{name}.{uuid.uuid4().hex}.tmp"
-        with open(tmp, "wb") as fh:
-            fh.write(data)
+        with open(tmp, "wb") as document:
+            combine(parts(), document)
+        n_bytes = os.path.getsize(tmp)
         os.replace(tmp, f"{out_folder}/{name}")
-        return pd.DataFrame({"group_key": [key[0]], "output_name": [name], "n_files": [len(pdf)],
-                             "n_bytes": [len(data)], "path": [f"{out_folder}/{name}"]})
-
-    return (kept_with_content.select("group_key", "file_name", "sheet_no", "content")
-            .groupBy("group_key")
-            .applyInPandas(merge, "group_key string, output_name string, n_files long, n_bytes long, path string"))
+        return key, name, n_files, n_bytes, f"{out_folder}/{name}"
+
+    def run(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for key, files in groupby(rows, key=lambda r: r[0]):
+            yield merge(key, files)
+
+    # rows reach Python in batches bounded by bytes here, where Arrow batches are bounded by rows
+    ordered = (kept_with_content.repartition("group_key")
+               .sortWithinPartitions("group_key", F.col("sheet_no").asc_nulls_last(), "file_name")
+               .select("group_key", "content"))
+    return kept_with_content.sparkSession.createDataFrame(
+        ordered.rdd.mapPartitions(run), "group_key string, output_name string, n_files long, n_bytes long, path string")
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:

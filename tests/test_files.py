@@ -1,5 +1,7 @@
 import datetime as dt
 import os
+import resource
+import tempfile
 
 import pytest
 
@@ -85,6 +87,26 @@ def test_assemble_writes_ordered_documents(spark, listing):
     assert rows["00013"]["n_files"] == 15
 
 
+def test_assemble_reads_an_area_file_by_file(spark):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # made-up sheet files of 4 MB, 160 MB in one area
+    t = dt.datetime(2026, 10, 1)
+    rows = spark.range(1, 41, 1, 4).select(
+        F.concat(F.lit(ROOT + "a0001_"), "id", F.lit(".pdf")).alias("path"), F.lit(t).alias("modificationTime"),
+        F.lit(4_000_000).cast("long").alias("length"), F.expr("cast(repeat(char(48 + id), 4000000) as binary)").alias("content"))
+
+    def most_at_once(parts, document):
+        before = resource.getrusage(resource.RUSAGE_SELF).ru_maxrss
+        first = [part[:1] for part in parts]
+        document.write(b"".join(first) + b" %d" % ((resource.getrusage(resource.RUSAGE_SELF).ru_maxrss - before) // 1024))
+
+    row = S.assemble(S.scan(rows, ROOT, content=True), out, combine=most_at_once).first()
+    with open(row.path, "rb") as fh:
+        order, grown_mb = fh.read().rsplit(b" ", 1)
+    assert order == bytes(range(49, 89)) and row.n_files == 40
+    assert int(grown_mb) < 80
+
+
 def test_restart_lists_missing_and_stale(spark):
     old, new = dt.datetime(2026, 10, 1), dt.datetime(2026, 10, 5)
     rows = [(ROOT + "a0001_1.pdf", new, 1, b"x"), (ROOT + "b0001_1.pdf", old, 1, b"x"),
@@ -96,8 +118,6 @@ def test_restart_lists_missing_and_stale(spark):
 
 
 def test_read_folder_lists_direct_children(spark):
-    import tempfile
-
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     os.makedirs(os.path.join(folder, "output"))
     # made-up sheet files: each holds its own name
