@@ -171,14 +171,15 @@ def concatenate(parts: Iterable[bytes], document: BinaryIO) -> None:
 
 
 def assemble(kept_with_content: DataFrame, out_folder: str, theme: str = DEFAULT_THEME,
-             combine=concatenate) -> DataFrame:
+             combine=concatenate, stamp: int | None = None) -> DataFrame:
     """Merges each group's files, in manifest order, into ``out_folder/<output_name>``.
 
     Files are shuffled by group and sorted, then handed one by one to the document codec,
     ``combine(parts, document)``, which reads the iterator ``parts`` and writes to the open
     file ``document``; so no group is held in memory. Each document is written to a unique
     temporary name and renamed into place, so a retried task never leaves a partial document.
-    ``out_folder`` is a folder every executor mounts. Returns one row per written document.
+    ``out_folder`` is a folder every executor mounts. With ``stamp``, microseconds since 1970,
+    documents get that modification time. Returns one row per written document.
     """
     ship_code()
     out_folder = local_path(out_folder).rstrip("/")
@@ -196,6 +197,8 @@ def assemble(kept_with_content: DataFrame, out_folder: str, theme: str = DEFAULT
         tmp = f"{out_folder}/.{name}.{uuid.uuid4().hex}.tmp"
         with open(tmp, "wb") as document:
             combine(parts(), document)
+        if stamp is not None:
+            os.utime(tmp, ns=(stamp * 1000, stamp * 1000))
         n_bytes = os.path.getsize(tmp)
         os.replace(tmp, f"{out_folder}/{name}")
         return key, name, n_files, n_bytes, f"{out_folder}/{name}"
@@ -212,6 +215,24 @@ def assemble(kept_with_content: DataFrame, out_folder: str, theme: str = DEFAULT
         ordered.rdd.mapPartitions(run), "group_key string, output_name string, n_files long, n_bytes long, path string")
 
 
+def still_stamped(documents: DataFrame, out_folder: str) -> DataFrame:
+    """The rows whose document ``output_name`` lies in ``out_folder`` with the modification time ``stamp``."""
+    ship_code()
+    out_folder = local_path(out_folder).rstrip("/")
+
+    def same(name: str, stamp: int) -> bool:
+        try:
+            return os.stat(f"{out_folder}/{name}").st_mtime_ns // 1000 == stamp
+        except FileNotFoundError:
+            return False
+
+    def run(batches):
+        for some in batches:
+            yield some[[same(n, t) for n, t in zip(some["output_name"], some["stamp"])]]
+
+    return documents.mapInPandas(run, documents.schema)
+
+
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files lying directly in a mounted folder, as ``path, modificationTime, length``.
 

@@ -6,15 +6,19 @@ folder as ``exported``.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapsheets.operators import assemble as S
 from mapsheets.plans.annotations import annotated_sheets
 from mapsheets.session import cut_lineage, local_path, table_path
-from mapsheets.sources.sinks import write_table
+from mapsheets.sources.sinks import path_exists, write_table
 from mapsheets.sources.tables import read_table
 
+_PROGRESS = "group_key string, output_name string, files string, stamp long"
+
 
 def _kept(spark: SparkSession, folder: str, exported: str, id_length: int = 5, content: bool = False) -> DataFrame:
     return S.scan(read_table(spark, folder, "sheet_files"), exported, id_length, content)
@@ -74,16 +78,34 @@ def assembly_restart(spark: SparkSession, folder: str, exported: str = S.EXPORT_
     """Areas whose merged document is missing or older than their newest sheet file.
 
     Only those areas are merged again (from their sound files) into the ``output``
-    folder of the stored tables; up-to-date documents are left alone. Run on a fresh
-    listing of the folder, a rerun after a stop lists only areas still unwritten.
+    folder of the stored tables; up-to-date documents are left alone. A run after a stopped
+    one goes on with the areas still unwritten, and lists only those. An area whose files have
+    changed since is merged again. After a complete run the listing alone decides.
     """
     listing = read_table(spark, folder, "sheet_files")
-    todo = S.restart_list(S.scan(listing, exported), listing, exported)
+    scanned = S.scan(listing, exported)
+    files = scanned.groupBy("group_key").agg(F.sha2(F.to_json(F.sort_array(F.collect_list(
+        F.struct("file_name", "length", "modificationTime")))), 256).alias("files"))
+    now = time.time_ns() // 1000
+    todo = (S.restart_list(scanned, listing, exported).join(files, "group_key")
+            .withColumn("files", F.concat_ws(" ", F.lit(folder.rstrip("/")), F.lit(exported), "files")))
+    out, progress = table_path(spark, "planches/output"), "assembly_progress"
+    # the areas of a stopped run, each with the time that its document bears once written
+    if path_exists(spark, table_path(spark, progress) + "/_SUCCESS"):
+        before = spark.read.schema(_PROGRESS).parquet(table_path(spark, progress))
+        done = S.still_stamped(before, out).select("group_key", "files", "stamp")
+        todo = todo.join(done, ["group_key", "files"], "left")
+    else:
+        todo = todo.withColumn("stamp", F.lit(None).cast("long"))
+    todo = cut_lineage(todo)
+    unwritten = todo.where("stamp is null").select("group_key", "output_name", "reason")
+    planned = todo.select("group_key", "output_name", "files", F.coalesce("stamp", F.lit(now)).alias("stamp"))
+    write_table(planned, progress)
     kept = S.scan(listing, exported, content=True)
     sound = kept.join(S.broken(kept).select("file_name"), "file_name", "left_anti")
-    S.assemble(sound.join(todo.select("group_key"), "group_key", "left_semi"),
-               table_path(spark, "planches/output")).count()
-    return todo
+    S.assemble(sound.join(unwritten.select("group_key"), "group_key", "left_semi"), out, stamp=now).count()
+    write_table(planned.limit(0), progress)
+    return unwritten
 
 
 def assembled_documents(spark: SparkSession, folder: str, exported: str = S.EXPORT_FOLDER) -> DataFrame:

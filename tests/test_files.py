@@ -151,6 +151,37 @@ def test_restart_writes_only_listed_documents(spark, data_dir):
     assert written and written <= listed
 
 
+def test_restart_goes_on_after_a_stop(spark, monkeypatch):
+    from mapsheets.plans import files
+    from mapsheets.session import local_path, table_path
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # made-up sheet files of four areas
+    t, content = dt.datetime(2026, 10, 1), b"%PDF-1.4 body %%EOF"
+    rows = [(f"{S.EXPORT_FOLDER}stop{a}_1.pdf", t, len(content), content) for a in "abcd"]
+    spark.createDataFrame(rows, SHEET_FILES).write.parquet(f"{folder}/sheet_files.parquet")
+    out = local_path(table_path(spark, "planches/output"))
+    whole = S.assemble
+
+    def stopped(sheets, *args, **kwargs):
+        whole(sheets.where("group_key in ('stopa', 'stopb', 'stopc')"), *args, **kwargs).count()
+        raise KeyboardInterrupt
+
+    def listed():
+        return {r["group_key"] for r in files.assembly_restart(spark, folder).collect()}
+
+    with monkeypatch.context() as m:
+        m.setattr(S, "assemble", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            listed()
+    # another job writes one of the documents anew, so it no longer counts as done
+    os.utime(f"{out}/stopcTerritoire.pdf")
+    written = os.stat(f"{out}/stopaTerritoire.pdf").st_mtime_ns
+    assert listed() == {"stopc", "stopd"}
+    assert os.stat(f"{out}/stopaTerritoire.pdf").st_mtime_ns == written and os.path.exists(f"{out}/stopdTerritoire.pdf")
+    assert listed() == {"stopa", "stopb", "stopc", "stopd"}
+
+
 def test_documents_are_written_once_by_the_call(spark, data_dir):
     from mapsheets.plans.files import assembled_documents
 
