@@ -218,16 +218,18 @@ def cut_shapes(sized: DataFrame, layout: Layout = DEFAULT, keep: tuple = (), geo
 
 def area_sheets(perimeters: DataFrame, layout: Layout = DEFAULT, keep: tuple = (),
                 keys: tuple = ("perimeter_id",), layouts: list | None = None,
-                ids: DataFrame | None = None) -> DataFrame:
+                ids: DataFrame | None = None, geometry: bool = False) -> DataFrame:
     """One row per accepted area (and group ``keys``): its ``sheets`` (0 when none) and
-    the summed area of its sheets, with ``keep`` columns, from one read of the layer."""
+    the summed area of its sheets, with ``keep`` columns, from one read of the layer.
+    With ``geometry`` the pieces are built as for the grid, and their own areas summed."""
     carried = [k for k in keys if k != "perimeter_id"] + [c for c in keep if c not in keys]
     shapes = ranged_shapes(perimeters, layout, carried, None, keys, layouts, ids)
-    pieces = cut_shapes(shapes, layout, carried, geometry=False, empty=True)
+    pieces = cut_shapes(shapes, layout, carried, geometry=geometry, empty=True)
     real = F.col("num") > 0
+    area = G.area("geom") if geometry else F.col("area")
     return pieces.groupBy(*keys, *[c for c in keep if c not in keys]).agg(
         F.count(F.when(real, 1)).alias("sheets"),
-        F.coalesce(F.sum(F.when(real, F.col("area"))), F.lit(0.0)).alias("area_sheets"))
+        F.coalesce(F.sum(F.when(real, area)), F.lit(0.0)).alias("area_sheets"))
 
 
 def sheet_pieces(perimeters: DataFrame, layout: Layout = DEFAULT, keep: tuple = (),

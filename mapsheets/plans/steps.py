@@ -100,9 +100,10 @@ def cut_extremes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def area_conservation_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Per accepted region-28 area: its area against the summed area of its sheets."""
+    """Per accepted region-28 area: its area against the summed area of its sheets, built as
+    the grid delivers them."""
     per = region_perimeters(spark, folder, REGION).withColumn("area_in", Geo.area("geom"))
-    return G.area_sheets(per, DEFAULT, keep=("area_in",), ids=region_ids(spark, folder, REGION)).select(
+    return G.area_sheets(per, DEFAULT, keep=("area_in",), ids=region_ids(spark, folder, REGION), geometry=True).select(
         "perimeter_id", "sheets", "area_in", "area_sheets")
 
 

@@ -40,6 +40,21 @@ def test_area_is_conserved(spark, folder):
     assert ((cut.area_sheets - cut.area_in).abs() <= 1e-9 * cut.area_in).all()
 
 
+def test_ground_lost_in_built_pieces_shows(spark, folder, monkeypatch):
+    from mapsheets.operators import grid as G
+
+    whole = G.cut_shapes
+
+    def lossy(sized, layout, keep, geometry=True, empty=False):
+        pieces = whole(sized, layout, keep, geometry, empty)
+        # the first built piece of each area loses all its ground
+        return pieces.withColumn("geom", F.when(F.col("num") != 1, F.col("geom"))) if geometry else pieces
+
+    monkeypatch.setattr(G, "cut_shapes", lossy)
+    rows = job("area_conservation_check")(spark, folder).where("sheets > 0 and area_in > 0").toPandas()
+    assert len(rows) and (rows.area_sheets < rows.area_in * (1 - 1e-9)).all()
+
+
 def test_plan_totals_agree(spark, folder, grid):
     plan = job("region_sheet_plan")(spark, folder).toPandas()
     assert plan.sheets.sum() == len(grid)
