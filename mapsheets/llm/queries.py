@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mapsheets.llm import chat, exact, lines, mixing, packing, pages, search, secrets, simhash, toxicity
+from mapsheets.llm import chat, codebooks, exact, lines, mixing, packing, pages, search, secrets, simhash, toxicity
 from mapsheets.llm.common import stored
 
 
@@ -97,3 +97,11 @@ def credential_findings(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The set of equal texts that each document belongs to, and whether it is the one to keep."""
     return exact.exact_copies(read(spark, folder, "documents"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """A four-byte code for every embedding, and how far the codes of each label lie from its vectors."""
+    codes, fitted = codebooks.compress(read(spark, folder, "embeddings"))
+    by_label = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        F.col("id").alias("vec_id"), "code", "error", "label_error", F.lit(codebooks.digest(fitted)).alias("codebooks_sha256"))
