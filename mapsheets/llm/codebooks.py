@@ -17,7 +17,7 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mapsheets.llm.common import stored
+from mapsheets.llm.common import is_finite, matrix, stored
 from mapsheets.session import ship_code
 
 SCALE, PARTS, ENTRIES, ROUNDS = 1024, 4, 256, 4
@@ -102,11 +102,10 @@ def _updated(members: RDD, codebooks: np.ndarray) -> np.ndarray:
 
 def whole_vectors(df: DataFrame, id_col: str, vector_col: str, label_col: str) -> DataFrame:
     """The usable vectors in whole numbers, ``floor(1024 * x)``, as a stored table ``row, id, label, vector``."""
-    finite = ~F.exists(vector_col, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     scaled = F.transform(vector_col, lambda x: F.floor(x.cast("double") * SCALE))
-    # F.floor saturates beyond 64 bits, so the bound is checked on the vectors themselves
+    # floor() saturates beyond 64 bits, so the bound is checked before it
     most = F.array_max(F.transform(vector_col, lambda x: F.abs(x.cast("double")) * SCALE))
-    usable = df.where(F.col(vector_col).isNotNull() & finite)
+    usable = df.where(is_finite(vector_col))
     size = usable.agg(F.max(F.size(vector_col)).alias("width"), F.max(most).alias("most")).first()
     if size.width and size.width * (2 * (size.most or 0) + 2) ** 2 >= 2**63:
         raise ValueError(f"components up to {size.most / SCALE:g} are too large for squared distances in 64 bits")
@@ -130,18 +129,15 @@ def compress(df: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding
     spark = df.sparkSession
     ship_code(spark)
     vectors = whole_vectors(df, id_col, vector_col, label_col)
-    first = [r.vector for r in vectors.orderBy(F.col("id").asc_nulls_last(), "row").limit(ENTRIES).collect()]
+    first = vectors.orderBy(F.col("id").asc_nulls_last(), "row").limit(ENTRIES).select("vector").toArrow()["vector"]
     longest = vectors.agg(F.max(F.size("vector"))).first()[0] or 0
     width = max(1, -(-longest // PARTS))
 
-    def in_parts(some: list) -> np.ndarray:
-        out = np.zeros((len(some), PARTS * width), np.int64)
-        for i, v in enumerate(some):
-            out[i, :len(v)] = v
-        return out.reshape(len(some), PARTS, width).transpose(1, 0, 2)
+    def in_parts(some: pa.ListArray) -> np.ndarray:
+        return matrix(some, PARTS * width).reshape(len(some), PARTS, width).transpose(1, 0, 2)
 
-    codebooks = in_parts(first)
-    if not first:
+    codebooks = in_parts(first.combine_chunks()).copy()
+    if not len(first):
         none = vectors.select("id", "label", F.lit("").alias("code"), F.lit(0).cast("long").alias("error"))
         return none, codebooks
 
@@ -149,7 +145,7 @@ def compress(df: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding
         for batch in batches:
             for at in range(0, batch.num_rows, BLOCK):
                 some = batch.slice(at, BLOCK)
-                parts = in_parts(some["vector"].to_numpy(zero_copy_only=False))
+                parts = in_parts(some["vector"])
                 rows = some["row"].to_numpy().tobytes()
                 yield pa.RecordBatch.from_pydict({"position": pa.array(range(PARTS), pa.int32()), "rows": [rows] * PARTS,
                                                   "parts": [p.tobytes() for p in parts]})

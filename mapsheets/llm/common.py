@@ -5,8 +5,9 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -64,6 +65,19 @@ def map_batches(df: DataFrame, rows: Callable[..., Iterator[tuple]], schema: str
     return df.mapInArrow(run, schema)
 
 
+def is_finite(vector: str) -> Column:
+    """Whether a vector is there and all its components are finite numbers."""
+    return F.col(vector).isNotNull() & ~F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+
+
+def matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
+    """Vectors without nulls as the rows of a matrix, shorter ones filled up with zeros."""
+    values = vectors.flatten().to_numpy(zero_copy_only=False)
+    out = np.zeros((len(vectors), width), values.dtype)
+    out[np.arange(width) < np.diff(vectors.offsets.to_numpy())[:, None]] = values
+    return out
+
+
 def _as_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [pa.array(values, kind) for values, kind in zip(zip(*rows), schema.types)], schema=schema)

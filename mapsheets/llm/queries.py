@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mapsheets.llm import chat, codebooks, exact, lines, mixing, packing, pages, search, secrets, simhash, toxicity
+from mapsheets.llm import chat, codebooks, exact, lines, mixing, neighbours, packing, pages, repair, search, secrets, simhash, toxicity
 from mapsheets.llm.common import stored
 
 
@@ -105,3 +105,23 @@ def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
     by_label = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
     return codes.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
         F.col("id").alias("vec_id"), "code", "error", "label_error", F.lit(codebooks.digest(fitted)).alias("codebooks_sha256"))
+
+
+def tree_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty largest inner products that a tree search finds for every twentieth embedding."""
+    found = neighbours.nearest(read(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def repaired_chats(turns: DataFrame, known: DataFrame) -> DataFrame:
+    """For each conversation of ``known``: the faults of its ``turns``, the cheapest edits and a digest of the repaired text.
+
+    ``known`` has a column ``conv_id``. A conversation without turns has no faults and an empty text.
+    """
+    edits, report = repair.repair(turns)
+    text = repair.text_digests(edits).withColumnRenamed("conv_id", "of")
+    both = report.join(text, F.col("conv_id").eqNullSafe(F.col("of")), "left").drop("of").withColumnRenamed("conv_id", "of")
+    out = known.select("conv_id").distinct().join(both, F.col("conv_id").eqNullSafe(F.col("of")), "left")
+    counts = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
+    return out.select("conv_id", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts), F.coalesce("audit", F.lit("")).alias("audit"),
+                      F.coalesce("sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("repaired_sha256"))
