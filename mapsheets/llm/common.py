@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,8 @@ from pyspark.sql.types import StructType
 
 from mapsheets.session import checkpoint_dir, ship_code
 
+T = TypeVar("T")
+
 # White space as the operators define it: the blank and the ASCII controls from tab to carriage return.
 SPACES = r"[\x20\x09-\x0D]+"
 
@@ -42,11 +45,22 @@ def unused(df: DataFrame, name: str) -> str:
     return name
 
 
-def map_batches(df: DataFrame, rows: Callable[..., Iterator[tuple]], schema: str) -> DataFrame:
+_held: dict = {}
+
+
+def kept(key: object, make: Callable[[], T]) -> T:
+    """What a Python worker keeps from task to task: made once, and freed when it is asked for another key."""
+    if _held.get("key") != key:
+        _held.clear()
+        _held.update(key=key, value=make())
+    return _held["value"]
+
+
+def map_batches(df: DataFrame, rows: Callable[..., Iterator[tuple]], schema: str, most: int = 20_000) -> DataFrame:
     """Sends ``df``'s columns, as lists, through ``rows`` batch by batch.
 
     ``rows`` gets one list per column and yields one tuple per output row. Output batches
-    hold a bounded number of rows.
+    hold ``most`` rows at most.
     """
     ship_code(df.sparkSession)
     wanted = to_arrow_schema(StructType.fromDDL(schema))
@@ -56,7 +70,7 @@ def map_batches(df: DataFrame, rows: Callable[..., Iterator[tuple]], schema: str
             out = []
             for row in rows(*(c.to_pylist() for c in batch.columns)):
                 out.append(row)
-                if len(out) == 20_000:
+                if len(out) == most:
                     yield _as_batch(out, wanted)
                     out = []
             if out:

@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from mapsheets.llm.common import map_batches, stored
+from mapsheets.llm.common import kept, map_batches, stored
 
 LENGTH = 4096
 END = 1
 # Distinct words whose ids one worker remembers.
 REMEMBERED = 250_000
-
+# Pieces in one batch when they carry their token ids.
+AT_ONCE = 1000
 
 # A word of Latin letters whose lower case is as long, and ASCII punctuation behind it (no apostrophe).
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ſ]+)([!-&(-/:-@\[-`{-~]*)")
@@ -38,7 +39,8 @@ class WordIds(dict):
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        # marks that the tokenizer takes out of a text before it looks for words
+        self.marks = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.merge = self.tokenizer.model.tokenize
         # how the vocabulary's own pre-tokenizer writes the bytes of each letter
         self.alphabet = {i: "".join(p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(chr(i)))
@@ -62,7 +64,8 @@ class WordIds(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # split() would take them for white space
+        # split() would take the control characters for white space, and part marks that hold some
+        if any(c in text for c in "\x1c\x1d\x1e\x1f") or any(m in text for m in self.marks):
             return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
         if len(self) > REMEMBERED:
             self.clear()
@@ -74,38 +77,32 @@ def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH, end: int = END) -> DataFrame:
+def pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH, end: int = END, ids: bool = False) -> DataFrame:
     """Tokenises documents and cuts those over ``length`` tokens into pieces of that length.
 
-    One row per piece: ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``, and its
-    place (``task``, ``nth``) among the pieces of the same length that one task made.
+    One row per piece: ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``, with ``ids`` the
+    token ids themselves, and the piece's place (``task``, ``nth``) among those of the same
+    length that one task made.
     """
-    def rows(ids: list, texts: list) -> Iterator[tuple]:
-        encode, task = _worker(tokenizer).encode, TaskContext.get().partitionId()
+    def rows(names: list, texts: list) -> Iterator[tuple]:
+        encode, task = kept(tokenizer, lambda: WordIds(tokenizer)).encode, TaskContext.get().partitionId()
         seen = _seen(task)
-        for doc, text in zip(ids, texts):
+        for doc, text in zip(names, texts):
             data = encode(text or "") + end.to_bytes(4, "little")
             for i, at in enumerate(range(0, len(data), 4 * length)):
                 part = data[at:at + 4 * length]
                 n = len(part) // 4
-                yield doc, i, at // 4, n, crc32(part), task, seen[n]
+                yield doc, i, at // 4, n, crc32(part), *([part] if ids else []), task, seen[n]
                 seen[n] += 1
 
     return map_batches(docs.select("doc_id", "text"), rows,
                        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, piece int, start long, length long, "
-                       "ids_crc32 long, task int, nth long")
+                       f"ids_crc32 long, {'ids binary, ' if ids else ''}task int, nth long", AT_ONCE if ids else 20_000)
 
 
 _state: dict = {}
 
 
-def _worker(path: str) -> WordIds:
-    """The worker's encoder, kept over the tasks that it runs."""
-    if _state.get("path") != path:
-        _state.update(path=path, encoder=WordIds(path))
-    return _state["encoder"]
-
-
 def _seen(task: int) -> Counter:
     """Pieces of each length that the current task attempt has made."""
     attempt = (TaskContext.get().stageId(), task, TaskContext.get().taskAttemptId())
@@ -166,35 +163,39 @@ def places(patterns: list[tuple[int, list[tuple[int, int]]]]) -> np.ndarray:
     return np.array(sorted(rows), np.int64).reshape(-1, 5)
 
 
-def pack(docs: DataFrame, tokenizer: str | None = None, length: int = LENGTH, end: int = END) -> DataFrame:
+def pack(docs: DataFrame, tokenizer: str | None = None, length: int = LENGTH, end: int = END, ids: bool = False) -> DataFrame:
     """Places every document in as few sequences of at most ``length`` tokens as it can.
 
     ``docs`` needs ``doc_id`` (any type, null and repeated ids allowed) and ``text`` (null
     counts as empty); other columns are ignored. ``tokenizer`` is the path of a vocabulary
     file with word ends (default ``word_bpe_49k.json`` in ``TOKENIZER_DIR``). A document is
     its ids and ``end``; only longer ones than ``length`` are cut. Returns one row per piece:
-    ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``.
+    ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``. With ``ids`` there is also
+    the column ``ids``, the piece's token ids as little-endian unsigned 32-bit numbers; a
+    sequence is those of its pieces in the order of ``offset``.
 
     Only the number of pieces of each length, at most ``length`` figures, comes to the driver.
     The plan made from it says where the n-th piece of each length goes.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    made = stored(pieces(docs, path, length, end))
+    made = stored(pieces(docs, path, length, end, ids))
+    content = ["ids"] if ids else []
     by_task = made.groupBy("length", "task").agg(F.count("*").alias("n"))
     counts = {r.length: r.n for r in by_task.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     plan = places(fill(counts, length))
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     before = by_task.select("length", "task", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     numbered = made.join(before, ["length", "task"]).select(
-        "doc_id", "piece", "start", "length", "ids_crc32", (F.col("before") + F.col("nth")).alias("nth"))
+        "doc_id", "piece", "start", "length", "ids_crc32", *content, (F.col("before") + F.col("nth")).alias("nth"))
     steps = {int(n): plan[plan[:, 0] == n] for n in np.unique(plan[:, 0])}
 
     def rows(*columns: list) -> Iterator[tuple]:
-        for doc, piece, start, n, crc, nth in zip(*columns):
+        for doc, piece, start, n, crc, *part, nth in zip(*columns):
             own = steps[n]
             _, first, copies, sequence, offset = own[np.searchsorted(own[:, 1], nth, "right") - 1].tolist()
             turn, slot = divmod(nth - first, copies)
-            yield doc, piece, start, n, crc, sequence + turn, offset + slot * n
+            yield doc, piece, start, n, crc, *part, sequence + turn, offset + slot * n
 
     return map_batches(numbered, rows, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, piece int, start long, "
-                                       "length long, ids_crc32 long, sequence_id long, offset long")
+                                       f"length long, ids_crc32 long, {'ids binary, ' if ids else ''}sequence_id long, offset long",
+                       AT_ONCE if ids else 20_000)

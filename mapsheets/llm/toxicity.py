@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mapsheets.llm.common import map_batches, stored, unused
+from mapsheets.llm.common import kept, map_batches, stored, unused
 from mapsheets.session import ship_code
 
 BITS = 22
@@ -23,17 +23,17 @@ _WORD = re.compile(r"\w+")
 STEM = 4
 # Distinct words whose hashes one worker remembers.
 REMEMBERED = 200_000
-_hashes: dict[str, int] = {}
 
 
 def features(text: str) -> np.ndarray:
     """Distinct hashed features of a text: words, word stems, pairs and pairs that skip a word."""
     words = _WORD.findall(text.lower())
-    if len(_hashes) > REMEMBERED:
-        _hashes.clear()
-    for w in set(words).difference(_hashes):
-        _hashes[w] = crc32(w.encode()) << 32 | crc32(b"^" + w[:STEM].encode())
-    both = np.array([_hashes[w] for w in words], np.uint64)
+    hashes = kept("word hashes", dict)
+    if len(hashes) > REMEMBERED:
+        hashes.clear()
+    for w in set(words).difference(hashes):
+        hashes[w] = crc32(w.encode()) << 32 | crc32(b"^" + w[:STEM].encode())
+    both = np.array([hashes[w] for w in words], np.uint64)
     word, stem = both >> np.uint64(32), both & np.uint64(0xFFFFFFFF)
     mixed = word * np.uint64(0x9E3779B97F4A7C15)
     pairs = [mixed[:-gap] ^ (word[gap:] * np.uint64(0xC2B2AE3D27D4EB4F + 2 * gap)) for gap in (1, 2)]
