@@ -35,8 +35,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Places the tokens of all documents in training sequences."""
-    return packing.pack(docs)
+    """Places the tokens of all documents in training sequences; each piece has its token ids and its place."""
+    return packing.pack(docs, ids=True)
 
 
 STAGES = [

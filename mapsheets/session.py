@@ -56,6 +56,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 _shipped: set[str] = set()
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def ship_code(spark: SparkSession | None = None) -> None:
@@ -63,8 +64,12 @@ def ship_code(spark: SparkSession | None = None) -> None:
 
     The package is zipped once per application and added to its Python files. Workers then
     import its modules like any others, and what a module remembers lasts as long as they do.
+    Long texts and shapes reach them in batches of 16 MB, unless the session names another size.
     """
-    sc = (spark or SparkSession.getActiveSession()).sparkContext
+    spark = spark or SparkSession.getActiveSession()
+    sc = spark.sparkContext
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 16 << 20)
     package = Path(__file__).resolve().parent
     if sc.applicationId in _shipped or not package.is_dir():
         return
