@@ -14,7 +14,7 @@ from mapsheets.operators import grid as G
 from mapsheets.operators.ground import covers_same, showing
 from mapsheets.operators.validate import accepted
 from mapsheets.operators.wkb import from_wkb, to_wkb
-from mapsheets.plans.grids import REGION, layer_ids, usable_layouts
+from mapsheets.plans.grids import REGION, usable_layouts
 from mapsheets.sources.sinks import write_table
 from mapsheets.sources.tables import as_perimeters, read_table
 
@@ -55,8 +55,7 @@ def custom_atlases(spark: SparkSession, folder: str, atlases: tuple[Atlas, ...]
         layout = layouts.get(atlas.layout_id, DEFAULT)
         areas = accepted(as_perimeters(chosen, atlas.id_column, atlas.name_column),
                          universe=as_perimeters(layer, atlas.id_column))
-        sheets = G.sheet_grid(areas, layout, keep=("name",), gid=False, geometry=False, counts=True,
-                              ids=chosen.select(F.col(atlas.id_column).alias("perimeter_id")))
+        sheets = G.sheet_grid(areas, layout, keep=("name",), gid=False, geometry=False, counts=True)
         printed = A.with_footprint(sheets, layout).select(
             F.lit(atlas.name).alias("atlas"), "perimeter_id", "num", "sheet_count", F.col("name").alias("title"),
             A.file_name().alias("file_name"), F.concat("perimeter_id", F.lit(atlas.theme + ".pdf")).alias("document_name"),
@@ -74,8 +73,7 @@ def atlas_place_index(spark: SparkSession, folder: str) -> DataFrame:
     A department's footprints are gathered in one short row, so each commune meets them once.
     """
     departments = accepted(as_perimeters(read_table(spark, folder, "departements"), "insee_dep", "nom_dep"))
-    sheets = G.sheet_grid(departments, DEFAULT, gid=False, geometry=False,
-                          ids=layer_ids(spark, folder, "departements", "insee_dep"))
+    sheets = G.sheet_grid(departments, DEFAULT, gid=False, geometry=False)
     box = F.struct("num", *(F.col("f" + c).alias(c) for c in ("xmin", "ymin", "xmax", "ymax")))
     shown = write_table(A.with_footprint(sheets).groupBy(F.col("perimeter_id").alias("insee_dep")).agg(
         F.sort_array(F.collect_list(box)).alias("boxes")), "department_footprints")
@@ -96,8 +94,7 @@ def desktop_layer_grid(layer: DataFrame, region: str = REGION) -> DataFrame:
     shapes = layer.withColumn("geom", from_wkb("geom"))
     codes = layer.select(F.col("insee_com").alias("perimeter_id"))
     areas = accepted(as_perimeters(shapes.where(F.col("insee_reg") == region), "insee_com", "nom_com"), universe=codes)
-    grid = G.sheet_grid(areas, DEFAULT, ids=layer.where(F.col("insee_reg") == region).select(
-        F.col("insee_com").alias("perimeter_id")))
+    grid = G.sheet_grid(areas, DEFAULT)
     return write_table(grid.select("gid", F.col("perimeter_id").alias("id_perimetre"), "num", to_wkb("geom").alias("geom")),
                        "desktop_layer_grid")
 
@@ -110,7 +107,7 @@ def boundary_update_plan(old: DataFrame, new: DataFrame) -> DataFrame:
     """
     def edition(communes: DataFrame, prefix: str) -> DataFrame:
         sheets = G.sheet_grid(accepted(as_perimeters(communes, "insee_com", "nom_com")), DEFAULT, keep=("name",),
-                              gid=False, counts=True, ids=communes.select(F.col("insee_com").alias("perimeter_id")))
+                              gid=False, counts=True)
         return sheets.select("perimeter_id", "num", *(F.col(c).alias(f"{prefix}_{c}") for c in (
             "name", "sheet_count", "xmin", "ymin", "xmax", "ymax", "area", "geom")))
 

@@ -28,26 +28,13 @@ def region_perimeters(spark: SparkSession, folder: str, region: str | None = REG
     return accepted(chosen, universe=everything)
 
 
-def region_ids(spark: SparkSession, folder: str, region: str | None = REGION) -> DataFrame:
-    """The commune codes of one region (all when None), read from the id column alone;
-    the grid samples its range bounds from them."""
-    communes = read_table(spark, folder, "communes")
-    if region is not None:
-        communes = communes.where(F.col("insee_reg") == F.lit(region))
-    return communes.select(F.col("insee_com").alias("perimeter_id"))
-
-
-def layer_ids(spark: SparkSession, folder: str, table: str, id_col: str) -> DataFrame:
-    return read_table(spark, folder, table).select(F.col(id_col).cast("string").alias("perimeter_id"))
-
-
 def region_grid(spark: SparkSession, folder: str, region: str | None = REGION, layout: Layout = DEFAULT,
                 gid: bool = False, keep: tuple = (), geometry: bool = False, counts: bool = False) -> DataFrame:
     """Sheets of the accepted communes of one region (all regions when None); piece
     geometry only when asked for, as most jobs need only bbox and area."""
     extra = tuple(c for c in dict.fromkeys(("insee_reg",) + keep) if c != "name")
     return G.sheet_grid(region_perimeters(spark, folder, region, extra), layout, keep=keep, gid=gid,
-                        geometry=geometry, counts=counts, ids=region_ids(spark, folder, region))
+                        geometry=geometry, counts=counts)
 
 
 def sheet_grid(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,7 +53,7 @@ def national_sheet_grid(spark: SparkSession, folder: str) -> DataFrame:
 
 def _layer_grid(spark: SparkSession, folder: str, table: str, id_col: str, name_col: str) -> DataFrame:
     layer = as_perimeters(read_table(spark, folder, table), id_col, name_col)
-    grid = G.sheet_grid(accepted(layer), DEFAULT, ids=layer_ids(spark, folder, table, id_col))
+    grid = G.sheet_grid(accepted(layer), DEFAULT)
     return write_grid(grid, table + "_sheet_grid")
 
 
@@ -107,8 +94,7 @@ def layouts_grid(spark: SparkSession, folder: str, region: str | None, keep: tup
     extra = tuple(c for c in dict.fromkeys(("insee_reg",) + keep) if c != "name")
     per = region_perimeters(spark, folder, region, extra)
     return G.sheet_grid(per, PER_ROW, keep=("layout_id", "scale") + keep, gid=gid, geometry=False,
-                        group="layout_id", layouts=usable_layouts(spark, folder),
-                        ids=region_ids(spark, folder, region))
+                        group="layout_id", layouts=usable_layouts(spark, folder))
 
 
 def multi_layout_sheet_grid(spark: SparkSession, folder: str) -> DataFrame:

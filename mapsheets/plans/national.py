@@ -13,15 +13,14 @@ from mapsheets.layout import DEFAULT, PER_ROW
 from mapsheets.operators import grid as G
 from mapsheets.operators import reports as R
 from mapsheets.operators.validate import accepted
-from mapsheets.plans.grids import layer_ids, region_ids, region_perimeters, usable_layouts
+from mapsheets.plans.grids import region_perimeters, usable_layouts
 from mapsheets.sources.tables import as_perimeters, read_table
 
 
 def _area_rows(spark, folder, keep=("insee_reg",)):
     """Every accepted commune with its sheets at the default layout and ``keep`` columns."""
     extra = tuple(c for c in dict.fromkeys(("insee_reg",) + tuple(keep)) if c != "name")
-    return G.area_sheets(region_perimeters(spark, folder, None, extra), DEFAULT, keep=keep,
-                         ids=region_ids(spark, folder, None))
+    return G.area_sheets(region_perimeters(spark, folder, None, extra), DEFAULT, keep=keep)
 
 
 def _in_grid(rows):
@@ -59,8 +58,7 @@ def approx_sheet_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def _layout_rows(spark, folder):
     """Sheets per (layout, accepted commune) for every usable layout, in one pass."""
     return G.area_sheets(region_perimeters(spark, folder, None), PER_ROW, keep=("scale", "insee_reg"),
-                         keys=("perimeter_id", "layout_id"), layouts=usable_layouts(spark, folder),
-                         ids=region_ids(spark, folder, None))
+                         keys=("perimeter_id", "layout_id"), layouts=usable_layouts(spark, folder))
 
 
 def layout_sheet_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,8 +73,7 @@ def layout_region_grid_sizes(spark: SparkSession, folder: str) -> DataFrame:
     sizes = []
     for layer, id_col in (("communes", "insee_com"), ("study_areas", "area_id")):
         areas = accepted(as_perimeters(read_table(spark, folder, layer), id_col, extra=("insee_reg",)))
-        rows = G.area_sheets(areas, PER_ROW, keep=("insee_reg",), keys=("perimeter_id", "layout_id"), layouts=layouts,
-                             ids=layer_ids(spark, folder, layer, id_col))
+        rows = G.area_sheets(areas, PER_ROW, keep=("insee_reg",), keys=("perimeter_id", "layout_id"), layouts=layouts)
         sizes.append(rows.groupBy(F.lit(layer).alias("layer"), "layout_id", "insee_reg").agg(
             F.count("*").alias("n_areas"), F.sum("sheets").cast("long").alias("n_sheets"),
             F.count(F.when(F.col("sheets") == 0, 1)).alias("n_without"), F.max("sheets").alias("max_sheets")))
@@ -93,7 +90,7 @@ def best_layout_per_perimeter(spark: SparkSession, folder: str) -> DataFrame:
 
 def _layer_sheets(spark, folder, table, id_col, name_col):
     layer = accepted(as_perimeters(read_table(spark, folder, table), id_col, name_col))
-    return G.area_sheets(layer, DEFAULT, ids=layer_ids(spark, folder, table, id_col))
+    return G.area_sheets(layer, DEFAULT)
 
 
 def departement_sheet_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from mapsheets.functions import geometry as Geo
 from mapsheets.layout import DEFAULT, ground_sizes
 from mapsheets.operators import grid as G
 from mapsheets.operators import reports as R
-from mapsheets.plans.grids import REGION, region_ids, region_perimeters
+from mapsheets.plans.grids import REGION, region_perimeters
 from mapsheets.operators.validate import set_aside
 from mapsheets.session import cut_lineage
 from mapsheets.sources.sinks import write_table
@@ -103,14 +103,13 @@ def area_conservation_check(spark: SparkSession, folder: str) -> DataFrame:
     """Per accepted region-28 area: its area against the summed area of its sheets, built as
     the grid delivers them."""
     per = region_perimeters(spark, folder, REGION).withColumn("area_in", Geo.area("geom"))
-    return G.area_sheets(per, DEFAULT, keep=("area_in",), ids=region_ids(spark, folder, REGION), geometry=True).select(
+    return G.area_sheets(per, DEFAULT, keep=("area_in",), geometry=True).select(
         "perimeter_id", "sheets", "area_in", "area_sheets")
 
 
 def region_sheet_plan(spark: SparkSession, folder: str) -> DataFrame:
     """How many sheets each accepted region-28 commune needs at 1:25,000."""
-    rows = G.area_sheets(region_perimeters(spark, folder, REGION), DEFAULT, keep=("name",),
-                         ids=region_ids(spark, folder, REGION))
+    rows = G.area_sheets(region_perimeters(spark, folder, REGION), DEFAULT, keep=("name",))
     return rows.select("perimeter_id", F.col("name").alias("nom_com"), "sheets")
 
 

@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -94,7 +95,7 @@ def test_plan_has_one_shuffle_and_no_row_udf(hand):
     plan = G.sheet_grid(hand, DEFAULT, gid=False)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan
-    assert plan.count("Exchange rangepartitioning") == 1
+    assert plan.count("Exchange ") == 1
     # the layer is read once: fitting and cut shapes go down one chain, with no union
     assert "Union" not in plan
     assert plan.count("Scan ExistingRDD") + plan.count("LocalTableScan") == 1
@@ -134,28 +135,42 @@ def test_read_perimeters_pushes_its_filter(spark, data_dir):
     assert "EqualTo(insee_reg,28)" in plan
 
 
-def test_range_by_id_orders_partitions(spark):
-    from pyspark.sql import functions as F
-
-    # made-up ids, with a repeated prefix and mixed lengths
-    ids = [f"{i:05d}" for i in range(0, 3000, 7)] + ["2A004", "2B001", "97109", "200000001"]
-    df = spark.createDataFrame([(i,) for i in ids], "perimeter_id string")
-    ranged = G.range_by_id(df, df, 8)
-    parts = ranged.select("perimeter_id", F.spark_partition_id().alias("p")).collect()
+def test_ranges_hold_equal_work_in_order(spark):
+    # made-up ids, with a repeated prefix and mixed lengths; the first tenth makes half of the work
+    ids = [f"{i:05d}" for i in range(0, 30_000, 7)] + ["2A004", "2B001", "97109", "200000001"]
+    df = spark.createDataFrame([(k, 0, 9.0 if i < len(ids) // 10 else 1.0) for i, k in enumerate(ids)],
+                               "perimeter_id string, strip int, work double")
+    parts = G.range_by_work(df, 8).select("perimeter_id", F.spark_partition_id().alias("p")).collect()
     assert sorted(r["perimeter_id"] for r in parts) == sorted(ids)
-    by_part = {}
+    work, by_part = dict(df.select("perimeter_id", "work").collect()), {}
     for r in parts:
-        by_part.setdefault(r["p"], []).append(r["perimeter_id"].encode())
+        by_part.setdefault(r["p"], []).append(r["perimeter_id"])
     spans = [(min(v), max(v)) for _, v in sorted(by_part.items())]
     assert all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
-    assert len(by_part) >= 6
-
+    loads = sorted(sum(work[k] for k in v) for v in by_part.values())
+    assert len(loads) == 8 and loads[-1] <= 2 * loads[4]
+
+
+def test_one_large_area_is_cut_by_many_tasks(spark):
+    """A made-up star of about 4,000 sheets and two small squares: the same sheets, spread over all partitions."""
+    turn = np.linspace(0, 2 * np.pi, 721)[:-1]
+    far = np.where(np.arange(720) % 2, 250_000.0, 120_000.0)
+    star = [(float(600_000 + r * np.cos(a)), float(6_500_000 + r * np.sin(a))) for r, a in zip(far.tolist(), turn.tolist())]
+    square = [(0.0, 0.0), (9_000.0, 0.0), (9_000.0, 9_000.0), (0.0, 9_000.0)]
+    rows = [("b", [[star + star[:1]]], "x"), ("a", [[square + square[:1]]], "x"), ("c", [[square + square[:1]]], "x")]
+    areas = spark.createDataFrame(rows, T.StructType([T.StructField("perimeter_id", T.StringType()), T.StructField("geom", GEOM),
+                                                      T.StructField("name", T.StringType())]))
+    columns = ["perimeter_id", "band_row", "band_col", "num", "sheet_count", "xmin", "ymin", "xmax", "ymax", "area", "geom"]
+    whole = G.sheet_grid(areas, gid=False, counts=True).select(columns).orderBy("perimeter_id", "num").collect()
+    spread = G.sheet_grid(areas, counts=True, partitions=8)
+    assert spread.orderBy("gid").select(columns).collect() == whole and len(whole) > 2000
+    assert [r.gid for r in spread.select("gid").orderBy("gid").collect()] == list(range(1, len(whole) + 1))
+    shapes = G.cut_shapes(G.ranged_shapes(areas, partitions=8, strips=True), geometry=False)
+    loads = sorted(r["count"] for r in shapes.groupBy(F.spark_partition_id()).count().collect())
+    assert len(loads) == 8 and loads[-1] <= 2 * loads[4]
+    sums = {r.perimeter_id: r.sheets for r in G.area_sheets(areas).collect()}
+    assert sums == {"a": 6, "b": len(whole) - 12, "c": 6}
 
-def test_gid_with_sampled_bounds_matches(spark, hand):
-    a = G.sheet_grid(hand, DEFAULT).select("gid", "perimeter_id", "num").toPandas()
-    b = G.sheet_grid(hand, DEFAULT, ids=hand.select("perimeter_id")).select("gid", "perimeter_id", "num").toPandas()
-    key = ["perimeter_id", "num"]
-    assert a.sort_values(key).values.tolist() == b.sort_values(key).values.tolist()
 
 
 def test_setting_rows_aside_moves_no_geometry(spark, data_dir):
