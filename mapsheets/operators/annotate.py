@@ -1,7 +1,6 @@
 """What a renderer prints on each sheet: title, "n of N" mark, file name, footprint.
 
-Each formula of the desktop atlas becomes a column over all sheets at once: the title
-is a join with the area layer, N a window maximum, the footprint plain arithmetic.
+Each formula of the desktop atlas becomes a column over all sheets at once.
 """
 
 from __future__ import annotations
@@ -10,7 +9,7 @@ import unicodedata
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,18 +17,6 @@ from mapsheets.functions import geometry as G
 from mapsheets.layout import DEFAULT, Layout
 
 
-def with_sheet_count(sheets: DataFrame) -> DataFrame:
-    """Adds ``sheet_count``, the highest ``num`` of the sheet's area."""
-    return sheets.withColumn("sheet_count", F.max("num").over(Window.partitionBy("perimeter_id")))
-
-
-def with_title(sheets: DataFrame, perimeters: DataFrame) -> DataFrame:
-    """Adds ``title``, the area's name as stored. ``perimeters`` holds accepted
-    (unique) ids with ``name``; a sheet without a match gets null."""
-    names = perimeters.select("perimeter_id", F.col("name").alias("title"))
-    return sheets.join(names, "perimeter_id", "left")
-
-
 def with_label(sheets: DataFrame) -> DataFrame:
     """Adds ``label`` = "title (num/N)" (null without a title) and ``file_name``."""
     label = F.concat(F.col("title"), F.lit(" ("), F.col("num").cast("string"), F.lit("/"),
@@ -98,6 +85,28 @@ def neighbours(sheets: DataFrame, layout: Layout = DEFAULT) -> DataFrame:
             .select("perimeter_id", F.explode(both_ways).alias("pair")).select("perimeter_id", "pair.*"))
 
 
+def work_orders(sheets: DataFrame, theme: str, layout: Layout = DEFAULT) -> DataFrame:
+    """One row per area with all that an outside renderer needs to draw its atlas.
+
+    ``sheets`` has ``title``, ``sheet_count``, the band indices and the boxes. ``sheets`` of the result
+    lists them in order: number, file name, label, footprint and the neighbours on each side.
+    The footprints of an area's list make up the locator inset of each of its sheets.
+    """
+    sides = ("north", "south", "east", "west")
+    beside = neighbours(sheets.select("perimeter_id", "num", "band_row", "band_col", "xmin", "xmax"), layout).groupBy("perimeter_id", "num").agg(
+        *(F.array_sort(F.collect_list(F.when(F.col("side") == s, F.col("neighbour_num")))).alias(s) for s in sides))
+    none = F.array().cast("array<bigint>")
+    each = with_footprint(with_label(sheets), layout).join(beside, ["perimeter_id", "num"], "left").select(
+        "perimeter_id", "title", "sheet_count", "fxmin", "fymin", "fxmax", "fymax", F.struct(
+            "num", "file_name", "label", "fxmin", "fymin", "fxmax", "fymax", *(F.coalesce(s, none).alias(s) for s in sides)).alias("sheet"))
+    return each.groupBy("perimeter_id").agg(
+        F.first("title").alias("title"), F.first("sheet_count").alias("sheet_count"),
+        F.min("fxmin").alias("exmin"), F.min("fymin").alias("eymin"), F.max("fxmax").alias("exmax"), F.max("fymax").alias("eymax"),
+        F.array_sort(F.collect_list("sheet")).alias("sheets")).select(
+        "perimeter_id", "title", "sheet_count", F.concat("perimeter_id", F.lit(theme + ".pdf")).alias("document_name"),
+        "exmin", "eymin", "exmax", "eymax", "sheets")
+
+
 _WKB_HEADER = bytes([1]) + np.array([3, 1, 5], dtype="<u4").tobytes()
 
 

@@ -29,11 +29,6 @@ DEFAULT_THEME = "Territoire"
 EXPORT_FOLDER = "/data/atlas/planches/"
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Lists a folder's own PDF files as binary files; subfolders are not entered."""
-    return spark.read.format("binaryFile").option("pathGlobFilter", "*.pdf").load(folder)
-
-
 def sheet_number(name):
     """The number in ``<id>_<number>.pdf``; null for other names."""
     digits = F.regexp_extract(name, r"_([0-9]+)\.pdf$", 1)
@@ -131,9 +126,14 @@ def broken(kept_with_content: DataFrame) -> DataFrame:
     return kept_with_content.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
+# A higher number in a name is no sheet's but a date or the like.
+LAST_SHEET = 1_000_000
+
+
 def number_gaps(kept: DataFrame) -> DataFrame:
-    """Groups whose sheet numbers 1..max have holes, with the missing numbers."""
-    agg = (kept.where(F.col("sheet_no").isNotNull()).groupBy("group_key")
+    """Groups whose sheet numbers 1..max have holes, with the missing numbers. Numbers above
+    ``LAST_SHEET`` don't count."""
+    agg = (kept.where(F.col("sheet_no") <= LAST_SHEET).groupBy("group_key")
            .agg(F.max("sheet_no").alias("max_no"), F.collect_set("sheet_no").alias("_have")))
     missing = F.when(F.col("max_no") >= 1,
                      F.array_except(F.sequence(F.lit(1).cast("long"), F.col("max_no")), F.col("_have"))) \

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from mapsheets.layout import DEFAULT
 from mapsheets.operators import annotate as A
+from mapsheets.operators.assemble import DEFAULT_THEME
 from mapsheets.plans.grids import REGION, region_grid
 from mapsheets.session import cut_lineage
-from mapsheets.sources.sinks import write_table
+from mapsheets.sources.sinks import replace_table, write_table
 
 
 def _titled(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,6 +66,12 @@ def sheet_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     return A.neighbours(cut_lineage(sheets), DEFAULT)
 
 
+def render_work_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """One self-contained work order per area of every region, for an outside renderer; replaces the stored ones in one step."""
+    sheets = region_grid(spark, folder, None, keep=("name",), counts=True).withColumnRenamed("name", "title")
+    return replace_table(A.work_orders(cut_lineage(sheets), DEFAULT_THEME, DEFAULT), "render_work_orders")
+
+
 def footprint_wkb(spark: SparkSession, folder: str) -> DataFrame:
     """Each region-28 footprint as a well-known-binary polygon, the form desktop map tools load."""
     return A.with_footprint(region_grid(spark, folder, REGION), DEFAULT).select(

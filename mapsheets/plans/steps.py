@@ -9,6 +9,7 @@ from mapsheets.functions import geometry as Geo
 from mapsheets.layout import DEFAULT, ground_sizes
 from mapsheets.operators import grid as G
 from mapsheets.operators import reports as R
+from mapsheets.operators.crossings import crossings
 from mapsheets.plans.grids import REGION, region_perimeters
 from mapsheets.operators.validate import set_aside
 from mapsheets.session import cut_lineage
@@ -121,3 +122,10 @@ def geometry_profile(spark: SparkSession, folder: str) -> DataFrame:
 def single_sheet_scale(spark: SparkSession, folder: str) -> DataFrame:
     """Per accepted commune, the most detailed scale at which it fits one sheet of the default frame."""
     return R.single_sheet_scale(region_perimeters(spark, folder, None), DEFAULT)
+
+
+def crossing_outlines(spark: SparkSession, folder: str) -> DataFrame:
+    """Hand-drawn areas whose outline crosses itself, how often, and where to start mending."""
+    areas = read_table(spark, folder, "drawn_areas")
+    found = crossings(areas, "area_id").withColumnRenamed("id", "area_id")
+    return found.join(areas.select("area_id", "nom_secteur"), "area_id").select("area_id", "nom_secteur", "n_crossings", "x", "y")

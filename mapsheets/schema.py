@@ -51,6 +51,12 @@ STUDY_AREAS = T.StructType([
     T.StructField("geom", GEOM),
 ])
 
+DRAWN_AREAS = T.StructType([
+    T.StructField("area_id", T.LongType()),
+    T.StructField("nom_secteur", T.StringType()),
+    T.StructField("geom", GEOM),
+])
+
 MAP_LAYOUTS = T.StructType([
     T.StructField("layout_id", T.StringType()),
     T.StructField("frame_width_mm", T.DoubleType()),
@@ -73,6 +79,7 @@ TABLES = {
     "departements": DEPARTEMENTS,
     "admin_regions": ADMIN_REGIONS,
     "study_areas": STUDY_AREAS,
+    "drawn_areas": DRAWN_AREAS,
     "map_layouts": MAP_LAYOUTS,
     "sheet_files": SHEET_FILES,
 }

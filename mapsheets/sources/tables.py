@@ -46,10 +46,5 @@ def read_perimeters(spark: SparkSession, path: str, id_col: str, name_col: str |
     return as_perimeters(df, id_col, name_col, geom_col, extra, srid)
 
 
-def srid_of(df: DataFrame, geom_col: str = "geom") -> int | None:
-    """The projection a geometry column is tagged with, if any."""
-    return df.schema[geom_col].metadata.get("srid")
-
-
 def communes(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "communes")

@@ -30,10 +30,11 @@ def state_folder(spark: SparkSession, job: str, source: str) -> str:
 
 
 def table_stream(spark: SparkSession, folder: str, table: str, schema, files_per_batch: int = 1000) -> DataFrame:
-    """The parquet files of one table as a stream: single files, or the part files of a table
-    that Spark wrote, and those added later."""
+    """``<folder>/<table>.parquet`` as a stream: a single file, or the part files of a folder and
+    those added to it later. Tables of like names beside it are left alone."""
+    # as a pattern, the path may be a file too
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(f"{folder.rstrip('/')}/{table}*.parquet"))
+            .parquet(f"{folder.rstrip('/')}/{table}.parque[t]"))
 
 
 def _run(stream: DataFrame, state: str, write_batch) -> None:

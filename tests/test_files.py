@@ -117,22 +117,6 @@ def test_restart_lists_missing_and_stale(spark):
     assert got == {"a0001": "stale", "c0001": "missing"}
 
 
-def test_read_folder_lists_direct_children(spark):
-    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    os.makedirs(os.path.join(folder, "output"))
-    # made-up sheet files: each holds its own name
-    for name in ["07041_2.pdf", "07041_10.pdf", "07041_1.pdf", "notes.txt", "output/07041Territoire.pdf"]:
-        with open(os.path.join(folder, name), "wb") as fh:
-            fh.write(name.encode())
-    listing = S.read_folder(spark, folder)
-    assert "content" in listing.columns
-    assert listing.count() == 3
-    kept = S.scan(listing, "file:" + folder)
-    assert sorted(r["file_name"] for r in kept.collect()) == ["07041_1.pdf", "07041_10.pdf", "07041_2.pdf"]
-    manifest = S.merge_manifest(kept).first()
-    assert manifest["files"] == ["07041_1.pdf", "07041_2.pdf", "07041_10.pdf"]
-
-
 def test_restart_writes_only_listed_documents(spark, data_dir):
     from mapsheets.plans.files import assembly_restart
     from mapsheets.session import local_path, table_path
@@ -207,3 +191,10 @@ def test_page_order_agrees_with_the_number_gaps(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     gaps = {r["group_key"]: r["n_missing"] for r in file_number_gaps(spark, folder).collect()}
     assert {r["group_key"]: r["n_missing"] for r in document_page_order_check(spark, folder).collect() if r["n_missing"]} == gaps
+
+
+def test_a_date_in_a_name_is_no_sheet_number(spark):
+    t = dt.datetime(2026, 10, 1)
+    names = ["07041_1.pdf", "07041_3.pdf", "07041_20260901.pdf", "07041_20260901123000.pdf", "2A004_20260901.pdf"]
+    listing = spark.createDataFrame([(ROOT + n, t, 1, b"x") for n in names], SHEET_FILES)
+    assert [tuple(r) for r in S.number_gaps(S.scan(listing, ROOT)).collect()] == [("07041", 3, [2], 1)]

@@ -105,12 +105,12 @@ def test_plan_has_one_shuffle_and_no_row_udf(hand):
 
 
 def test_projection_is_carried_to_the_pieces(spark):
-    from mapsheets.sources.tables import as_perimeters, srid_of
+    from mapsheets.sources.tables import as_perimeters
 
     df = spark.createDataFrame([("a", "A", as_rows(CASES["wide"][0]))], SCHEMA)
     per = as_perimeters(df, "perimeter_id", "name")
-    assert srid_of(per) == 2154
-    assert srid_of(G.sheet_grid(per, DEFAULT)) == 2154
+    assert per.schema["geom"].metadata["srid"] == 2154
+    assert G.sheet_grid(per, DEFAULT).schema["geom"].metadata["srid"] == 2154
 
 
 def test_area_sheets_counts_areas_without_sheets(spark):

@@ -121,10 +121,11 @@ def test_grid_is_stored_in_area_row_column_order(spark, folder):
 
     import pyarrow.parquet as pq
 
-    from mapsheets.session import local_path, table_path
+    from mapsheets.session import local_path
+    from mapsheets.sources.sinks import current_version
 
     job("sheet_grid")(spark, folder)
-    files = sorted(glob.glob(local_path(table_path(spark, "sheet_grid")) + "/part-*.parquet"))
+    files = sorted(glob.glob(local_path(current_version(spark, "sheet_grid")) + "/part-*.parquet"))
     keys = []
     for f in files:
         t = pq.read_table(f, columns=["perimeter_id", "band_row", "band_col"])

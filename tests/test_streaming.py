@@ -1,3 +1,4 @@
+import os
 import tempfile
 
 import pyarrow.compute as pc
@@ -12,15 +13,17 @@ COLS = ["insee_reg", "perimeter_id", "num", "band_row", "band_col", "xmin", "ymi
 
 
 def _split(src, table, parts, extra_rows=None):
-    """Writes a table as several appended files, as a source folder fed over time."""
+    """Writes a table as several part files, as a source fed over time, beside an older table of a like name."""
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.mkdir(f"{folder}/{table}.parquet")
     t = pq.read_table(f"{src}/{table}.parquet")
+    pq.write_table(t, f"{folder}/{table}_2025.parquet")
     n = t.num_rows
     step = -(-n // parts)
     for i in range(parts):
-        pq.write_table(t.slice(i * step, step), f"{folder}/{table}_{i:03d}.parquet")
+        pq.write_table(t.slice(i * step, step), f"{folder}/{table}.parquet/part-{i:03d}.parquet")
     if extra_rows is not None:
-        pq.write_table(extra_rows, f"{folder}/{table}_{parts:03d}.parquet")
+        pq.write_table(extra_rows, f"{folder}/{table}.parquet/part-{parts:03d}.parquet")
     return folder, t
 
 
@@ -70,11 +73,12 @@ def test_manifest_resumes_when_new_files_arrive(spark, data_dir):
     table = pq.read_table(f"{src}/sheet_files.parquet")
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     half = table.num_rows // 2
-    pq.write_table(table.slice(0, half), f"{folder}/sheet_files_000.parquet")
+    os.mkdir(f"{folder}/sheet_files.parquet")
+    pq.write_table(table.slice(0, half), f"{folder}/sheet_files.parquet/part-000.parquet")
     first = I.streaming_merge_manifest(spark, folder)
     assert first.agg(F.sum("n_files")).first()[0] < merge_manifest(spark, src).agg(F.sum("n_files")).first()[0]
     # the rest of the listing arrives after the stop; the rerun resumes from its checkpoint
-    pq.write_table(table.slice(half), f"{folder}/sheet_files_001.parquet")
+    pq.write_table(table.slice(half), f"{folder}/sheet_files.parquet/part-001.parquet")
     got = I.streaming_merge_manifest(spark, folder)
     ok, why = same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in merge_manifest(spark, src).collect()])
     assert ok, why
