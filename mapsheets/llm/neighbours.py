@@ -146,8 +146,8 @@ def nearest(df: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id"
         return spark.createDataFrame([], f"query_id {id_type}, rank int, id {id_type}, score double")
     width, per_block = size.width, max(1, BLOCK // size.width)
     sampled = min(size.n, max(1, SAMPLE // width))
-    # about as many leaves as vectors in each, while the sample can tell them apart
-    least = max(LEAST, int(sampled / size.n**0.5))
+    # few leaves, as each query is sent to all that it visits: about the cube root of the table's size
+    least = max(LEAST, int(sampled / size.n ** (1 / 3)))
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree = grow(np.concatenate([matrix(b["vector"], width) for b in batches]), least)
