@@ -100,7 +100,7 @@ def grow(vectors: np.ndarray, least: int = LEAST, branches: int = BRANCHES, roun
 
 
 def best(queries: np.ndarray, of: np.ndarray, vectors: np.ndarray, rows: np.ndarray, k: int) -> Iterator[tuple]:
-    """Per query (its number, the vectors' numbers and their scores): the best ``k`` and all that tie with them.
+    """Per query (its number, the vectors' numbers and their scores): the best ``k``, ties to the earlier vector.
 
     A matrix product finds candidates. Their scores are then summed in one fixed order, so that
     equal vectors have equal scores wherever they lie.
@@ -111,13 +111,9 @@ def best(queries: np.ndarray, of: np.ndarray, vectors: np.ndarray, rows: np.ndar
         limit = -np.inf if len(line) <= k else np.partition(line, len(line) - k)[-k]
         slack = 1e-12 * np.abs(queries[i]).sum() * np.abs(vectors).max(initial=0)
         near = np.flatnonzero((line >= limit - slack) & (of[i] != rows))
-        yield i, near, (queries[i] * vectors[near]).sum(1)
-
-
-def _top(found: DataFrame, k: int, *keep: str) -> DataFrame:
-    """Each query's ``k`` best rows with their ``rank``, ties to the smaller id."""
-    order = Window.partitionBy("query").orderBy(F.desc("score"), F.col("id").asc_nulls_last(), "row")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query", "rank", "id", "score", *keep)
+        scores = (queries[i] * vectors[near]).sum(1)
+        first = np.argsort(-scores, kind="stable")[:k]
+        yield i, near[first], scores[first]
 
 
 def nearest(df: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding",
@@ -173,7 +169,7 @@ def nearest(df: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id"
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     in_leaves = rows.select("row", "id", "vector").mapInArrow(place, f"row long, id {id_type}, vector array<double>, leaf long")
     block = f"leaf long, rows array<long>, ids array<{id_type}>, vectors binary"
-    blocks = stored(in_leaves.repartitionByRange(partitions, "leaf", "row").sortWithinPartitions("leaf", "row").mapInArrow(pack, block))
+    blocks = stored(in_leaves.repartitionByRange(partitions, "leaf", "row").sortWithinPartitions("leaf", F.col("id").asc_nulls_last(), "row").mapInArrow(pack, block))
     held = {r.leaf: r.n for r in blocks.groupBy("leaf").agg(F.sum(F.size("rows")).alias("n")).collect()}
     queries = rows.where("asks").select("row", "id", "vector")
 
@@ -184,14 +180,21 @@ def nearest(df: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id"
     asked, of = matrix(known["vector"].combine_chunks(), width), known["row"].to_numpy()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        top, home = np.full((len(of), k), -np.inf), np.zeros((len(of), k), np.int64)
         for b in batches:
-            for leaf, numbers, ids, data in zip(*(b[c] for c in ("leaf", "rows", "ids", "vectors"))):
-                yield from _scores(asked, of, None, numbers, ids, data, k, leaf.as_py())
-
-    found = f"query long, query_id {id_type}, row long, id {id_type}, score double, leaf long"
+            for leaf, numbers, data in zip(*(b[c] for c in ("leaf", "rows", "vectors"))):
+                scores = asked @ np.frombuffer(data.as_py()).reshape(-1, width).T
+                scores[of[:, None] == numbers.values.to_numpy()] = -np.inf
+                top, home = np.hstack([top, scores]), np.hstack([home, np.full(scores.shape, leaf.as_py())])
+                high = np.argpartition(-top, k - 1)[:, :k]
+                top, home = np.take_along_axis(top, high, 1), np.take_along_axis(home, high, 1)
+        query, place = np.nonzero(top > -np.inf)
+        yield pa.RecordBatch.from_pydict({"query": query, "leaf": home[query, place], "score": top[query, place]})
+
+    near = blocks.mapInArrow(compare, "query long, leaf long, score double").withColumn(
+        "rank", F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "leaf"))).where(F.col("rank") <= k)
     place_of = [{leaf: i for i, leaf in enumerate(order)} for order in tree.visits(asked)]
-    number = {row: i for i, row in enumerate(of.tolist())}
-    needed = np.sort([place_of[number[r.query]][r.leaf] for r in _top(blocks.mapInArrow(compare, found), k, "leaf").collect()])
+    needed = np.sort([place_of[r.query][r.leaf] for r in near.collect()])
     visited = int(needed[int(np.ceil(recall * len(needed))) - 1]) + 1 if len(needed) else 1
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,12 +216,14 @@ def nearest(df: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id"
         for b in batches:
             for asking, asking_ids, questions, *block in zip(*b.columns):
                 own = np.frombuffer(questions.as_py()).reshape(-1, width)
-                yield from _scores(own, asking.values.to_numpy(), asking_ids.values, *block, k, None)
+                yield from _scores(own, asking.values.to_numpy(), asking_ids.values, *block, k)
 
     going = queries.mapInArrow(ask, block).select("leaf", F.col("rows").alias("asking"), F.col("ids").alias("asking_ids"),
                                                   F.col("vectors").alias("questions"))
     pairs = going.join(blocks, "leaf").select("asking", "asking_ids", "questions", "rows", "ids", "vectors")
-    return _top(pairs.mapInArrow(answer, found), k, "query_id").select("query_id", "rank", "id", "score")
+    found = pairs.mapInArrow(answer, f"query long, query_id {id_type}, row long, id {id_type}, score double")
+    order = Window.partitionBy("query").orderBy(F.desc("score"), F.col("id").asc_nulls_last(), "row")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
 
 
 def _packed(leaf: int, some: pa.RecordBatch, width: int) -> pa.RecordBatch:
@@ -229,15 +234,12 @@ def _packed(leaf: int, some: pa.RecordBatch, width: int) -> pa.RecordBatch:
         "ids": pa.ListArray.from_arrays(ends, some["id"]), "vectors": [matrix(some["vector"], width).tobytes()]})
 
 
-def _scores(queries: np.ndarray, of: np.ndarray, names: pa.Array | None, numbers: pa.Scalar, ids: pa.Scalar, data: pa.Scalar,
-            k: int, leaf: int | None) -> Iterator[pa.RecordBatch]:
+def _scores(queries: np.ndarray, of: np.ndarray, names: pa.Array, numbers: pa.Scalar, ids: pa.Scalar, data: pa.Scalar,
+            k: int) -> Iterator[pa.RecordBatch]:
     """The best of one block for each query, as one batch."""
     rows = numbers.values.to_numpy()
-    vectors = np.frombuffer(data.as_py()).reshape(len(rows), -1)
-    hits = list(best(queries, of, vectors, rows, k))
+    hits = list(best(queries, of, np.frombuffer(data.as_py()).reshape(len(rows), -1), rows, k))
     query = np.repeat([i for i, _, _ in hits], [len(near) for _, near, _ in hits]).astype(np.int64)
     near = np.concatenate([near for _, near, _ in hits]).astype(np.int64)
-    yield pa.RecordBatch.from_pydict({
-        "query": of[query], "query_id": names.take(pa.array(query)) if names is not None else pa.nulls(len(near), ids.values.type),
-        "row": rows[near], "id": ids.values.take(pa.array(near)), "score": np.concatenate([s for _, _, s in hits]),
-        "leaf": pa.array([leaf] * len(near), pa.int64())})
+    yield pa.RecordBatch.from_pydict({"query": of[query], "query_id": names.take(pa.array(query)), "row": rows[near],
+                                      "id": ids.values.take(pa.array(near)), "score": np.concatenate([s for _, _, s in hits])})

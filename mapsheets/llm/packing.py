@@ -41,6 +41,7 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_file(path)
         # marks that the tokenizer takes out of a text before it looks for words
         self.marks = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 2**16 else "<u4"
         self.merge = self.tokenizer.model.tokenize
         # how the vocabulary's own pre-tokenizer writes the bytes of each letter
         self.alphabet = {i: "".join(p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(chr(i)))
@@ -85,14 +86,14 @@ def pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH, end: int = END
     length that one task made.
     """
     def rows(names: list, texts: list) -> Iterator[tuple]:
-        encode, task = kept(tokenizer, lambda: WordIds(tokenizer)).encode, TaskContext.get().partitionId()
+        words, task = kept(tokenizer, lambda: WordIds(tokenizer)), TaskContext.get().partitionId()
         seen = _seen(task)
         for doc, text in zip(names, texts):
-            data = encode(text or "") + end.to_bytes(4, "little")
+            data = words.encode(text or "") + end.to_bytes(4, "little")
             for i, at in enumerate(range(0, len(data), 4 * length)):
                 part = data[at:at + 4 * length]
                 n = len(part) // 4
-                yield doc, i, at // 4, n, crc32(part), *([part] if ids else []), task, seen[n]
+                yield doc, i, at // 4, n, crc32(part), *([np.frombuffer(part, "<u4").astype(words.kind).tobytes()] if ids else []), task, seen[n]
                 seen[n] += 1
 
     return map_batches(docs.select("doc_id", "text"), rows,
@@ -171,8 +172,9 @@ def pack(docs: DataFrame, tokenizer: str | None = None, length: int = LENGTH, en
     file with word ends (default ``word_bpe_49k.json`` in ``TOKENIZER_DIR``). A document is
     its ids and ``end``; only longer ones than ``length`` are cut. Returns one row per piece:
     ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``. With ``ids`` there is also
-    the column ``ids``, the piece's token ids as little-endian unsigned 32-bit numbers; a
-    sequence is those of its pieces in the order of ``offset``.
+    the column ``ids``, the piece's token ids as little-endian unsigned numbers: of 16 bits if the
+    vocabulary has at most 2^16 entries, else of 32. A sequence is the ``ids`` of its pieces in the
+    order of ``offset``.
 
     Only the number of pieces of each length, at most ``length`` figures, comes to the driver.
     The plan made from it says where the n-th piece of each length goes.

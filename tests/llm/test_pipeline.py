@@ -26,7 +26,7 @@ def test_sequences_can_be_built_from_the_result(spark, odd_docs, encoder, tmp_pa
     out = pipeline.run(spark, written(spark, odd_docs, labels, tmp_path)).collect()
     sequences, documents = defaultdict(dict), defaultdict(dict)
     for r in out:
-        ids = np.frombuffer(r.ids, "<u4")
+        ids = np.frombuffer(r.ids, "<u2")
         assert len(ids) == r.length and r.offset not in sequences[r.sequence_id]
         sequences[r.sequence_id][r.offset] = ids
         documents[r.doc_id].setdefault(r.start, ids)
