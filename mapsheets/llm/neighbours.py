@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -169,7 +170,7 @@ def nearest(df: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id"
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     in_leaves = rows.select("row", "id", "vector").mapInArrow(place, f"row long, id {id_type}, vector array<double>, leaf long")
     block = f"leaf long, rows array<long>, ids array<{id_type}>, vectors binary"
-    blocks = stored(in_leaves.repartitionByRange(partitions, "leaf", "row").sortWithinPartitions("leaf", F.col("id").asc_nulls_last(), "row").mapInArrow(pack, block))
+    blocks = stored(in_leaves.repartitionByRange(partitions, "leaf", "row").sortWithinPartitions("leaf", "row").mapInArrow(pack, block))
     held = {r.leaf: r.n for r in blocks.groupBy("leaf").agg(F.sum(F.size("rows")).alias("n")).collect()}
     queries = rows.where("asks").select("row", "id", "vector")
 
@@ -213,10 +214,17 @@ def nearest(df: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id"
                     yield _packed(leaf, b.take(pa.array(some[at:at + per_block])), width)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            for asking, asking_ids, questions, *block in zip(*b.columns):
-                own = np.frombuffer(questions.as_py()).reshape(-1, width)
-                yield from _scores(own, asking.values.to_numpy(), asking_ids.values, *block, k)
+        # a leaf's small blocks, which came from many tasks, meet the same queries one after the other
+        asked, waiting, size = None, [], 0
+        for *questions, numbers, ids, data in (row for b in batches for row in zip(*b.columns)):
+            if waiting and (size >= per_block or not questions[0].values.equals(asked[0].values)):
+                yield _scores(*asked, waiting, k)
+                waiting, size = [], 0
+            asked = questions
+            waiting.append((numbers.values, ids.values, np.frombuffer(data.as_py()).reshape(-1, width)))
+            size += len(numbers.values)
+        if waiting:
+            yield _scores(*asked, waiting, k)
 
     going = queries.mapInArrow(ask, block).select("leaf", F.col("rows").alias("asking"), F.col("ids").alias("asking_ids"),
                                                   F.col("vectors").alias("questions"))
@@ -234,12 +242,14 @@ def _packed(leaf: int, some: pa.RecordBatch, width: int) -> pa.RecordBatch:
         "ids": pa.ListArray.from_arrays(ends, some["id"]), "vectors": [matrix(some["vector"], width).tobytes()]})
 
 
-def _scores(queries: np.ndarray, of: np.ndarray, names: pa.Array, numbers: pa.Scalar, ids: pa.Scalar, data: pa.Scalar,
-            k: int) -> Iterator[pa.RecordBatch]:
-    """The best of one block for each query, as one batch."""
-    rows = numbers.values.to_numpy()
-    hits = list(best(queries, of, np.frombuffer(data.as_py()).reshape(len(rows), -1), rows, k))
+def _scores(asking: pa.Scalar, names: pa.Scalar, questions: pa.Scalar, blocks: list[tuple], k: int) -> pa.RecordBatch:
+    """The best rows of some blocks for each of some queries."""
+    rows, ids = (pa.concat_arrays(some) for some in list(zip(*blocks))[:2])
+    order = pc.sort_indices(pa.table({"id": ids, "row": rows}), [("id", "ascending"), ("row", "ascending")], null_placement="at_end")
+    vectors = np.concatenate([data for *_, data in blocks])[order.to_numpy()]
+    rows, ids, of = rows.take(order).to_numpy(), ids.take(order), asking.values.to_numpy()
+    hits = list(best(np.frombuffer(questions.as_py()).reshape(len(of), -1), of, vectors, rows, k))
     query = np.repeat([i for i, _, _ in hits], [len(near) for _, near, _ in hits]).astype(np.int64)
     near = np.concatenate([near for _, near, _ in hits]).astype(np.int64)
-    yield pa.RecordBatch.from_pydict({"query": of[query], "query_id": names.take(pa.array(query)), "row": rows[near],
-                                      "id": ids.values.take(pa.array(near)), "score": np.concatenate([s for _, _, s in hits])})
+    return pa.RecordBatch.from_pydict({"query": of[query], "query_id": names.values.take(pa.array(query)), "row": rows[near],
+                                       "id": ids.take(pa.array(near)), "score": np.concatenate([s for _, _, s in hits])})
