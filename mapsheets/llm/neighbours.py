@@ -170,7 +170,9 @@ def nearest(df: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id"
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     in_leaves = rows.select("row", "id", "vector").mapInArrow(place, f"row long, id {id_type}, vector array<double>, leaf long")
     block = f"leaf long, rows array<long>, ids array<{id_type}>, vectors binary"
-    blocks = stored(in_leaves.repartitionByRange(partitions, "leaf", "row").sortWithinPartitions("leaf", "row").mapInArrow(pack, block))
+    # no task gets less than a block, so that small tables aren't split into crumbs
+    ranged = in_leaves.repartitionByRange(partitions, "leaf", "row").coalesce(min(partitions, -(-size.n // per_block)))
+    blocks = stored(ranged.sortWithinPartitions("leaf", "row").mapInArrow(pack, block))
     held = {r.leaf: r.n for r in blocks.groupBy("leaf").agg(F.sum(F.size("rows")).alias("n")).collect()}
     queries = rows.where("asks").select("row", "id", "vector")
 
