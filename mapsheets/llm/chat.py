@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mapsheets.llm.common import bound, sums_before
+
 # The marks of the template: <|turn|>role<|text|>text[<|text|>text ...]<|end|>
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 
@@ -46,18 +48,15 @@ def format_chats(turns: DataFrame, trained: str = "assistant") -> DataFrame:
             (x["role"] == trained).alias("trained"))
 
     pieces = chats.select("conv_id", F.transform("turns", piece).alias("pieces"))
-    # the spans' ends follow from the lengths so far
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
+    lengths = F.transform("pieces", lambda x: F.length(x["before"]) + F.length(x["text"]) + F.length(x["after"]))
 
-    def span(so_far: Column, x: Column) -> Column:
-        begin = so_far["at"] + F.length(x["before"])
-        end = begin + F.length(x["text"])
-        return F.struct((end + F.length(x["after"])).alias("at"), F.when(x["trained"], F.concat(
-            so_far["spans"], F.array(F.struct(begin.alias("start"), end.alias("end"))))).otherwise(so_far["spans"])
-            .alias("spans"))
+    def span(x: Column, at: Column) -> Column:
+        begin = at + F.length(x["before"])
+        return F.when(x["trained"], F.struct(begin.alias("start"), (begin + F.length(x["text"])).alias("end")))
 
+    spans = F.zip_with("pieces", sums_before(lengths, F.lit(0), lambda a, b: a + b), span)
     joined = F.array_join(F.transform("pieces", lambda x: F.concat(x["before"], x["text"], x["after"])), "")
-    return pieces.select("conv_id", joined.alias("formatted"), F.aggregate("pieces", start, span)["spans"].alias("loss_spans"))
+    return pieces.select("conv_id", joined.alias("formatted"), F.filter(spans, lambda s: s.isNotNull()).alias("loss_spans"))
 
 
 def read_turns(formatted: Column) -> Column:
@@ -71,7 +70,18 @@ def read_turns(formatted: Column) -> Column:
     return F.flatten(F.transform(F.slice(blocks, 2, F.size(blocks)), lambda b: texts(F.substring(b, F.lit(1), F.length(b) - len(END)))))
 
 
+# Characters of a slice of text. Reaching a place in a text means reading from its start.
+SLICE = 1024
+
+
 def trained_text(formatted: Column, spans: Column) -> Column:
     """All text under the loss mask, unescaped, with nothing in between."""
-    return F.array_join(F.transform(spans, lambda s: unescape(
-        F.substring(formatted, s["start"] + 1, s["end"] - s["start"]))), "")
+    def cut(slices: Column) -> Column:
+        def one(s: Column) -> Column:
+            first, last = (F.floor(at / SLICE).cast("int") for at in (s["start"], s["end"]))
+            near = F.array_join(F.slice(slices, first + 1, last - first + 1), "")
+            return unescape(F.substring(near, s["start"] - first * SLICE + 1, s["end"] - s["start"]))
+
+        return F.array_join(F.transform(spans, one), "")
+
+    return bound(F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{SLICE}}}"), F.lit(0)), cut)

@@ -79,6 +79,35 @@ def map_batches(df: DataFrame, rows: Callable[..., Iterator[tuple]], schema: str
     return df.mapInArrow(run, schema)
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+# Entries that :func:`sums_before` adds up in one go; each addition copies those before it.
+STRETCH = 256
+
+
+def sums_before(values: Column, zero: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """For each entry of an array, the sum of all entries before it.
+
+    ``add`` is any operation that does not depend on how sums are grouped, and ``zero`` adds
+    nothing. Stretches are summed apart and then shifted, so the time stays close to linear.
+    """
+    def run(some: Column) -> Column:  # with the sum of all at the end
+        return F.aggregate(some, F.array(zero), lambda so_far, x: F.concat(so_far, F.array(add(F.element_at(so_far, -1), x))))
+
+    def parts(all_: Column) -> Column:
+        last = F.greatest(F.lit(0), F.floor((F.size(all_) - 1) / STRETCH).cast("int"))
+        return F.transform(F.sequence(F.lit(0), last), lambda n: run(F.slice(all_, n * STRETCH + 1, F.lit(STRETCH))))
+
+    def shifted(sums: Column) -> Column:
+        return bound(run(F.transform(sums, lambda s: F.element_at(s, -1))), lambda before: F.flatten(F.transform(
+            sums, lambda s, n: F.transform(F.slice(s, F.lit(1), F.size(s) - 1), lambda x: add(F.get(before, n), x)))))
+
+    return bound(bound(values, parts), shifted)
+
+
 def is_finite(vector: str) -> Column:
     """Whether a vector is there and all its components are finite numbers."""
     return F.col(vector).isNotNull() & ~F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
@@ -87,6 +88,8 @@ def blocks(html: str) -> list[Block]:
     out, text, linked_text = [], [], []
     open_tags: list[tuple[str, bool, bool]] = [("", False, False)]
     link, at = 0, 0
+    n_open: Counter[str] = Counter()
+    endless = set()  # hidden elements that no later end tag closes
 
     def close() -> None:
         whole = " ".join(unescape("".join(text)).split())
@@ -113,14 +116,17 @@ def blocks(html: str) -> list[Block]:
             add(" ")
         if tag[1]:
             link -= name == "a" and link > 0
-            for depth in range(len(open_tags) - 1, 0, -1):
-                if open_tags[depth][0] == name:
-                    del open_tags[depth:]
+            while n_open[name]:
+                closed = open_tags.pop()[0]
+                n_open[closed] -= 1
+                if closed == name:
                     break
         elif name in _FOREIGN and tag[0].endswith("/>"):
             continue
         elif name in _HIDDEN:
-            end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(html, at)
+            end = None if name in endless else re.compile(rf"</{re.escape(name)}\s*>", re.I).search(html, at)
+            if not end:
+                endless.add(name)
             at = end.end() if end else len(html) if name in ("script", "style") else at
         elif name == "a":
             link += 1
@@ -129,9 +135,10 @@ def blocks(html: str) -> list[Block]:
             beside, inside = named(name, tag[3], article) if tag[3] and name not in ("html", "body") else (False, False)
             if name == "p":  # paragraphs do not nest
                 while open_tags[-1][0] == "p":
-                    open_tags.pop()
+                    n_open[open_tags.pop()[0]] -= 1
             # a heading group inside an article is part of it
             part = beside or name in _AROUND and not (name == "header" and article)
+            n_open[name] += 1
             open_tags.append((name, around or part, article or inside or name in ("article", "main")))
     add(html[at:])
     close()

@@ -76,21 +76,17 @@ def credential_findings(spark: SparkSession, folder: str) -> DataFrame:
         F.sort_array(F.collect_set(F.struct("start", order.alias("order"), "kind", "end", "documents", "texts", "owners", "live")))
         .alias("findings"))
 
-    def joined(spans: F.Column) -> F.Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-
     findings = F.coalesce("findings", F.array().cast(found.schema["findings"].dataType))
     # rows that repeat an id can have different values in one place
-    spans = F.array_distinct(F.transform("findings", lambda s: F.struct(s["start"], s["order"], s["kind"], s["end"])))
-    base = F.filter("spans", lambda s: s["kind"].isin(*secrets.BASE))
+    spans = F.array_distinct(F.transform("findings", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
 
-    def count(kind: str) -> F.Column:
-        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    def of(*kinds: str) -> F.Column:
+        return F.filter("spans", lambda s: F.substring_index(s, ":", 1).isin(*kinds))
 
     return (docs.select("doc_id").join(found, F.col("doc_id").eqNullSafe(F.col("of")), "left")
             .withColumn("findings", findings).withColumn("spans", spans)
-            .select("doc_id", *map(count, secrets.BASE),
-                    F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"),
+            .select("doc_id", *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in secrets.BASE),
+                    F.sha2(F.array_join(of(*secrets.BASE), ","), 256).alias("base_sha256"), F.array_join("spans", ",").alias("spans"),
                     F.transform("findings", lambda s: s.dropFields("order")).alias("findings")))
 
 

@@ -26,15 +26,18 @@ LEAST = -2**63
 def integer_vectors(vectors: DataFrame, id_col: str, vector_col: str, scale: int = 256) -> DataFrame:
     """``id, vector``: each component x becomes floor(scale * x), packed as 64-bit integers.
 
-    Rows whose vector is null or holds a null, infinite, undefined or (beyond 2^62) unpackable component are left out,
-    as are rows without an id.
+    Rows whose vector is null or holds a null, infinite or undefined component are left out, as
+    are rows without an id. A finite component that gives 2^62 or more ends the job with an error.
     """
     def rows(ids: list, values: list) -> Iterator[tuple]:
         for i, v in zip(ids, values):
             if v is None or None in v:
                 continue
-            v = np.floor(scale * np.array(v, np.float64))
-            if (np.abs(v) < 2.0**62).all():
+            v = np.array(v, np.float64)
+            if np.isfinite(v).all():
+                v = np.floor(scale * v)
+                if (np.abs(v) >= 2.0**62).any():
+                    raise ValueError(f"vector {i} has a component too large to search for: {np.abs(v).max() / scale}")
                 yield i, v.astype("<i8").tobytes()
 
     slim = vectors.where(F.col(id_col).isNotNull()).select(
@@ -43,15 +46,15 @@ def integer_vectors(vectors: DataFrame, id_col: str, vector_col: str, scale: int
 
 
 def _matrix(vectors: list[bytes], width: int = 0) -> np.ndarray:
-    """Packed vectors as rows, padded with zeros to the longest of them or ``width``."""
-    width = max([width, *(len(v) // 8 for v in vectors)])
+    """Packed vectors as rows, padded with zeros to the longest of them or ``width``, and to one component at least."""
+    width = max([width, 1, *(len(v) // 8 for v in vectors)])
     return np.frombuffer(b"".join(v.ljust(8 * width, b"\0") for v in vectors), "<i8").reshape(-1, width)
 
 
 def _kind(a: np.ndarray, b: np.ndarray) -> type:
-    """The shortest number type that holds every partial sum of a @ b.T exactly."""
+    """The shortest number type that holds every partial sum of a @ b.T exactly; Python's own integers beyond 64 bits."""
     most = float(np.abs(a).max(initial=0)) * float(np.abs(b).max(initial=0)) * a.shape[1]
-    return np.float32 if most < 2**24 else np.float64 if most < 2**53 else np.int64
+    return np.float32 if most < 2**24 else np.float64 if most < 2**53 else np.int64 if most < 2**62 else object
 
 
 def _best(scores: np.ndarray, k: int) -> np.ndarray:

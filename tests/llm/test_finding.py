@@ -1,8 +1,10 @@
 """Page text, vector search and credentials on small rows with known answers."""
 
 import re
+import time
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from mapsheets.llm import pages, queries, search, secrets
@@ -59,6 +61,20 @@ def test_top_products_match_all_products(spark):
     assert search.top_products(few.limit(0), few.limit(0)).count() == 0
 
 
+def test_empty_and_huge_vectors(spark):
+    def best(rows):
+        table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+        vectors = stored(search.integer_vectors(table, "vec_id", "embedding", scale=1))
+        return {tuple(r) for r in search.top_products(vectors, vectors.where("id = 0"), k=2).collect()}
+
+    assert best([(0, []), (1, []), (2, [])]) == {(0, 1, 1, 0), (0, 2, 2, 0)}
+    # the terms of these products do not fit in 64 bits, but their sums do
+    huge = 2.0**40
+    assert best([(0, [huge, huge]), (1, [huge, 1 - huge]), (2, [3.0])]) == {(0, 1, 2, 3 << 40), (0, 2, 1, 1 << 40)}
+    with pytest.raises(Exception, match="too large to search for"):
+        best([(0, [1e300])])
+
+
 def test_credentials_and_their_owners(spark):
     # made-up credentials
     live, copied = "aB3dE5gH7jK9mN1pQ3sT5", "Zx9Yw8Vu7Ts6Rq5Po4Nm3"
@@ -78,12 +94,40 @@ def test_credentials_and_their_owners(spark):
 
 def test_only_widespread_credentials_are_copied_examples(spark, tmp_path):
     # made-up credentials
-    live, example = "aB3dE5gH7jK9mN1pQ3sT5", "Zx9Yw8Vu7Ts6Rq5Po4Nm3"
+    live, example, own = "aB3dE5gH7jK9mN1pQ3sT5", "Zx9Yw8Vu7Ts6Rq5Po4Nm3", "Qm7Wn8Eb9Rv1Tc2Yx3Uz4"
     copies = [(i, f"my  key {live}" if i % 2 else f"my key\n{live}", f"s{i % 3}") for i in range(30)]
-    pasted = [(100 + i, f"page {i} shows {example}", "a") for i in range(secrets.WIDESPREAD)]
-    spark.createDataFrame(copies + pasted, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    pasted = [(100 + i, f"page {i} shows {example}", f"s{i % 2}") for i in range(secrets.WIDESPREAD)]
+    of_one = [(200 + i, f"file {i} has {own}", "a") for i in range(2 * secrets.WIDESPREAD)]
+    spark.createDataFrame(copies + pasted + of_one, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
     rows = {r.doc_id: r for r in queries.credential_findings(spark, str(tmp_path)).collect()}
-    assert len(rows) == 30 + secrets.WIDESPREAD and all(r.spans.startswith("key:") for r in rows.values())
+    assert len(rows) == 30 + 3 * secrets.WIDESPREAD and all(r.spans.startswith("key:") for r in rows.values())
     of = {i: [(f.documents, f.texts, f.owners, f.live) for f in r.findings] for i, r in rows.items()}
     assert of[0] == of[29] == [(30, 1, 3, True)]
-    assert of[100] == [(secrets.WIDESPREAD, secrets.WIDESPREAD, 1, False)]
+    assert of[100] == [(secrets.WIDESPREAD, secrets.WIDESPREAD, 2, False)]
+    assert of[200] == [(2 * secrets.WIDESPREAD, 2 * secrets.WIDESPREAD, 1, True)]
+
+
+def test_texts_with_very_many_credentials(spark):
+    # made-up credentials; some words hold a certain one, or are part of it
+    draw = np.random.default_rng(5)
+    words = ["0123456789abcdef01", "aB3dE5gH7jK9mN1pQ3sT5", "token=aB3dE5gH7jK9mN1pQ3sT5", "Xy-0123456789abcdef-0123456789abcdefZ", "𝄞 plain"]
+    texts = [" ".join(draw.choice(words, n)) for n in (3, 300, 20_000)]
+    docs = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    got = {(r.doc_id, r.kind, r.start, r.end) for r in secrets.find_credentials(docs).collect()}
+    for i, text in enumerate(texts):
+        spans = {kind: [m.span() for m in re.finditer(pattern, text) if len(m[group]) >= shortest]
+                 for kind, pattern, group, shortest in secrets.KINDS}
+        taken = np.zeros(len(text), bool)
+        for kind in secrets.BASE:
+            for a, b in spans[kind]:
+                taken[a:b] = True
+        spans["key"] = [(a, b) for a, b in spans["key"] if not taken[a:b].any()]
+        assert {g[1:] for g in got if g[0] == i} == {(k, *s) for k in spans for s in spans[k]}
+
+
+def test_unmatched_tags_take_linear_time():
+    # a made-up page
+    html = "<article><p>Rain fell.</p>" + "<i><div></section>" * 40_000 + "<select>" * 40_000 + "<p>It ended.</p>"
+    begun = time.process_time()
+    assert [b.text for b in pages.blocks(html)] == ["Rain fell.", "It ended."]
+    assert time.process_time() - begun < 5
