@@ -3,6 +3,10 @@
 Each entry is a page and the text blocks of its article, one per line.
 """
 
+from __future__ import annotations
+
+import random
+
 _LONG = ("The river rose again in spring and the lower fields stood under water for most of a month, so the farmers moved "
          "their animals to the hill and waited.")
 _MORE = ("By the time the bridge was repaired, the market had found a new place beside the old mill, and few people wished "
@@ -41,3 +45,59 @@ EXAMPLES = [
     ("""<article><p>Nothing new.</p></article>""", "Nothing new."),
     ("""<p>The river fell by a foot.</p>""", "The river fell by a foot."),
 ]
+
+_WORDS = "the river rose again in spring and lower fields stood under water so farmers moved their animals to high ground".split()
+
+
+def drawn_pages(count: int, seed: int) -> list[tuple[str, str]]:
+    """Pages of random layouts. Half of them have neither telling elements nor names, so that only
+    the words and links of neighbouring blocks tell the article from what surrounds it."""
+    draw = random.Random(seed)
+
+    def words(least: int, most: int) -> str:
+        return " ".join(draw.choices(_WORDS, k=draw.randint(least, most)))
+
+    def link(least: int, most: int) -> str:
+        return f'<a href="/{draw.randint(1, 99)}">{words(least, most)}</a>'
+
+    def wrap(plain: bool, names: list[str], content: list[str]) -> str:
+        tag = "div" if plain else draw.choice(names)
+        return f"<{tag}>{''.join(content)}</{tag.split()[0]}>"
+
+    def links() -> list[str]:
+        if draw.random() < 0.4:  # a bar of links in one block
+            return [f"<p>{' | '.join(link(1, 2) for _ in range(draw.randint(2, 7)))}</p>"]
+        return [f"<li>{link(1, 8)}</li>" for _ in range(draw.randint(2, 7))]
+
+    def page(plain: bool) -> tuple[str, str]:
+        main = []
+
+        def block(tag: str, text: str, linked: str = "") -> str:
+            main.append(" ".join(filter(None, [text, linked and linked[linked.index(">") + 1:-4]])))
+            return f"<{tag}>{text} {linked}</{tag}>"
+
+        before = [wrap(plain, ["nav", "header", 'div class="menu"'], links())]
+        if draw.random() < 0.4:
+            before.append(wrap(plain, ["header", 'div id="banner"'], [f"<p>{words(1, 7)}</p>", *links()]))
+        article = [block("h1", words(2, 9))]
+        for n in range(draw.randint(2, 7)):
+            if n and draw.random() < 0.25:
+                article.append(block("h2", words(1, 6)))
+            article.append(block("p", words(15, 90), link(1, 5) if draw.random() < 0.3 else ""))
+            if draw.random() < 0.2:
+                article += [block("p", words(2, 12)), block("p", words(15, 90))]
+        if not plain:
+            article += [block("p", "", link(1, 9)) for _ in range(draw.randint(0, 2))]
+            article += [block("li", words(1, 12)) for _ in range(draw.randint(0, 3))]
+            if draw.random() < 0.5:
+                article.append(wrap(plain, ["aside", 'section class="comments"', 'div class="ad"', "form"],
+                                    [f"<p>{words(1, 60)}</p>" for _ in range(draw.randint(1, 4))]))
+        after = []
+        if draw.random() < 0.6:
+            after.append(wrap(plain, ["aside", 'div class="sidebar"'], [f"<h3>{words(1, 3)}</h3>", *links()]))
+        if draw.random() < 0.8:
+            after.append(wrap(plain, ["footer", 'div id="site-footer"'], [f"<p>{words(2, 14)}</p>"]))
+        body = wrap(plain, ["article", "main", 'div class="post-content"'], article)
+        return f"<body>{''.join(before)}{body}{''.join(after)}</body>", "\n".join(main)
+
+    return [page(plain=n % 2 == 0) for n in range(count)]

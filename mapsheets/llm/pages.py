@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mapsheets.llm.common import unused
-from mapsheets.llm.page_examples import EXAMPLES
+from mapsheets.llm.page_examples import EXAMPLES, drawn_pages
 from mapsheets.session import ship_code
 
 # A comment, a declaration, or a tag with its attributes; quoted values may hold ">", if they are closed.
@@ -180,10 +180,10 @@ def is_main(tree: tuple | bool, row: list[float]) -> bool:
     return tree
 
 
-def train(examples: list[tuple[str, str]] = EXAMPLES) -> tuple | bool:
+def train(examples: list[tuple[str, str]] | None = None) -> tuple | bool:
     """The tree for pages whose main blocks are known: (html, the main text's blocks by line)."""
     rows, main = [], []
-    for html, wanted in examples:
+    for html, wanted in examples or EXAMPLES + drawn_pages(200, seed=1):
         page, lines = blocks(html), set(wanted.strip().split("\n"))
         rows.append(block_features(page))
         main += [b.text in lines for b in page]

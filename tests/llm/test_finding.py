@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from mapsheets.llm import pages, queries, search, secrets
 from mapsheets.llm.common import stored
+from mapsheets.llm.page_examples import drawn_pages
 
 
 def test_articles_lose_what_surrounds_them(spark):
@@ -125,6 +126,18 @@ def test_texts_with_very_many_credentials(spark):
         assert {g[1:] for g in got if g[0] == i} == {(k, *s) for k in spans for s in spans[k]}
 
 
+def test_words_and_links_find_articles_without_names():
+    # a made-up page without telling elements or names
+    body = "Rain fell on the town for nine days, and the square was under water when the mayor came home."
+    html = f"""<body><div><a href="/">Home</a> | <a href="/about">About</a></div><div><h1>Rain in town</h1><p>{body}</p><h2>Later</h2><p>{body}</p></div>
+<div><h3>Popular posts</h3><p><a href="/1">Snow in the hills</a></p><p><a href="/2">Wind at sea</a></p></div><div>Copyright 2021 Town Paper</div></body>"""
+    tree = pages.train()
+    assert pages.main_text(html, tree) == f"Rain in town\n\n{body}\n\nLater\n\n{body}"
+    unseen = drawn_pages(200, seed=2)
+    right = sum(pages.main_text(page, tree).split("\n\n") == [" ".join(line.split()) for line in main.split("\n")] for page, main in unseen)
+    assert right >= 0.95 * len(unseen)
+
+
 def test_unmatched_tags_take_linear_time():
     # a made-up page
     html = "<article><p>Rain fell.</p>" + "<i><div></section>" * 40_000 + "<select>" * 40_000 + "<p>It ended.</p>"
