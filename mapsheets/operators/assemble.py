@@ -7,19 +7,18 @@ The folder listing is a DataFrame with the columns of Spark's binaryFile source
 
 from __future__ import annotations
 
-import os
 import shutil
-import uuid
 from collections.abc import Iterable, Iterator
-from itertools import groupby, islice
+from itertools import groupby
 from typing import BinaryIO
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow import fs
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mapsheets.session import local_path, ship_code
+from mapsheets.sources.folders import has_stamp, new_file, storage
 
 # The merged document of an area is <id><theme>.pdf; the merge step's default theme.
 DEFAULT_THEME = "Territoire"
@@ -175,11 +174,11 @@ def assemble(kept_with_content: DataFrame, out_folder: str, theme: str = DEFAULT
     """Merges each group's files, in manifest order, into ``out_folder/<output_name>``.
 
     Files are shuffled by group and sorted, then handed one by one to the document codec,
-    ``combine(parts, document)``, which reads the iterator ``parts`` and writes to the open
-    file ``document``; so no group is held in memory. Each document is written to a unique
+    ``combine(parts, document)``, which reads the iterator ``parts`` and writes the open
+    file ``document`` from start to end; so no group is held in memory. Each document is written to a unique
     temporary name and renamed into place, so a retried task never leaves a partial document.
-    ``out_folder`` is a folder every executor mounts. With ``stamp``, microseconds since 1970,
-    documents get that modification time. Returns one row per written document.
+    ``out_folder`` is a folder that every executor mounts, or the URI of one on shared storage.
+    ``stamp`` is as for :func:`mapsheets.sources.folders.new_file`. Returns one row per written document.
     """
     ship_code()
     out_folder = local_path(out_folder).rstrip("/")
@@ -193,14 +192,9 @@ def assemble(kept_with_content: DataFrame, out_folder: str, theme: str = DEFAULT
                 n_files += 1
                 yield bytes(content)
 
-        os.makedirs(out_folder, exist_ok=True)
-        tmp = f"{out_folder}/.{name}.{uuid.uuid4().hex}.tmp"
-        with open(tmp, "wb") as document:
+        with new_file(f"{out_folder}/{name}", stamp) as document:
             combine(parts(), document)
-        if stamp is not None:
-            os.utime(tmp, ns=(stamp * 1000, stamp * 1000))
-        n_bytes = os.path.getsize(tmp)
-        os.replace(tmp, f"{out_folder}/{name}")
+            n_bytes = document.tell()
         return key, name, n_files, n_bytes, f"{out_folder}/{name}"
 
     def run(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -216,42 +210,17 @@ def assemble(kept_with_content: DataFrame, out_folder: str, theme: str = DEFAULT
 
 
 def still_stamped(documents: DataFrame, out_folder: str) -> DataFrame:
-    """The rows whose document ``output_name`` lies in ``out_folder`` with the modification time ``stamp``."""
+    """The rows whose document ``output_name`` lies in ``out_folder`` as it was written with ``stamp``."""
     ship_code()
     out_folder = local_path(out_folder).rstrip("/")
 
-    def same(name: str, stamp: int) -> bool:
-        try:
-            return os.stat(f"{out_folder}/{name}").st_mtime_ns // 1000 == stamp
-        except FileNotFoundError:
-            return False
-
     def run(batches):
         for some in batches:
-            yield some[[same(n, t) for n, t in zip(some["output_name"], some["stamp"])]]
+            yield some[has_stamp([f"{out_folder}/{n}" for n in some["output_name"]], some["stamp"].tolist())]
 
     return documents.mapInPandas(run, documents.schema)
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files lying directly in a mounted folder, as ``path, modificationTime, length``.
-
-    Spark's own file sources skip names that start with "_", which an export may hold.
-    """
-    ship_code(spark)
-    folder = local_path(folder).rstrip("/")
-
-    def rows(batches):
-        for _ in batches:
-            with os.scandir(folder) as entries:
-                found = ((e.path, e.stat()) for e in entries if e.is_file())
-                while some := list(islice(found, 10_000)):
-                    yield pd.DataFrame({"path": [p for p, _ in some], "length": [s.st_size for _, s in some],
-                                        "modificationTime": pd.to_datetime([s.st_mtime_ns // 1000 for _, s in some], unit="us", utc=True)})
-
-    return spark.range(0, 1, 1, 1).mapInPandas(rows, "path string, length long, modificationTime timestamp")
-
-
 def write_documents(manifest: DataFrame, folder: str, out_folder: str) -> DataFrame:
     """Joins each manifest row's ``files`` of ``folder``, in order, into ``out_folder/<output_name>``.
 
@@ -261,19 +230,16 @@ def write_documents(manifest: DataFrame, folder: str, out_folder: str) -> DataFr
     ship_code()
     folder, out_folder = local_path(folder).rstrip("/"), local_path(out_folder).rstrip("/")
 
-    def write(name: str, files: list) -> int:
-        unfinished = f"{out_folder}/.{name}.{uuid.uuid4().hex}.tmp"
-        with open(unfinished, "wb") as document:
+    def write(name: str, files: list, source: fs.FileSystem, root: str) -> int:
+        with new_file(f"{out_folder}/{name}") as document:
             for file in files:
-                with open(f"{folder}/{file}", "rb") as sheet:
-                    shutil.copyfileobj(sheet, document)
-            size = document.tell()
-        os.replace(unfinished, f"{out_folder}/{name}")
-        return size
+                with source.open_input_stream(f"{root}/{file}") as sheet:
+                    shutil.copyfileobj(sheet, document, 1 << 20)
+            return document.tell()
 
     def run(batches):
         for some in batches:
-            os.makedirs(out_folder, exist_ok=True)
-            yield some.assign(total_bytes=[write(n, f) for n, f in zip(some["output_name"], some["files"])])
+            source, root = storage(folder)
+            yield some.assign(total_bytes=[write(n, f, source, root) for n, f in zip(some["output_name"], some["files"])])
 
     return manifest.mapInPandas(run, T.StructType([*manifest.schema.fields, T.StructField("total_bytes", T.LongType())]))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from mapsheets.operators import assemble as S
 from mapsheets.plans.annotations import annotated_sheets
 from mapsheets.session import cut_lineage, local_path, table_path
+from mapsheets.sources.folders import list_files
 from mapsheets.sources.sinks import path_exists, write_table
 from mapsheets.sources.tables import read_table
 
@@ -119,13 +120,13 @@ def assembled_documents(spark: SparkSession, folder: str, exported: str = S.EXPO
 
 
 def export_folder_merge(spark: SparkSession, exported: str, theme: str = S.DEFAULT_THEME, id_length: int = 5) -> DataFrame:
-    """Merges the sheet files lying in a real export folder, which every executor mounts.
+    """Merges the sheet files lying in a real export folder: one that every executor mounts, or on shared storage.
 
     One document per area goes to the folder's ``output`` subfolder. Documents are written
     once, by this call; the rows returned are the stored list of what it wrote.
     """
     exported = local_path(exported).rstrip("/")
-    manifest = S.merge_manifest(S.scan(S.list_files(spark, exported), exported, id_length), theme)
+    manifest = S.merge_manifest(S.scan(list_files(spark, exported), exported, id_length), theme)
     written = S.write_documents(manifest, exported, f"{exported}/output")
     return write_table(written.select("group_key", "output_name", "files", "n_files", "total_bytes"), "folder_documents")
 

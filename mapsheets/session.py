@@ -41,12 +41,8 @@ def table_path(spark: SparkSession, name: str) -> str:
 
 
 def local_path(path: str) -> str:
-    """A ``file:`` URI as a plain path, for code that writes through the file system."""
-    if path.startswith("file:"):
-        path = "/" + path[len("file:"):].lstrip("/")
-    elif "://" in path:
-        raise ValueError(f"documents are written through a mounted file system, not {path}")
-    return path
+    """A ``file:`` URI as a plain path; other paths and URIs as they are."""
+    return "/" + path[len("file:"):].lstrip("/") if path.startswith("file:") else path
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
