@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapsheets.llm import lines, mixing, packing, simhash, toxicity
-from mapsheets.llm.common import stored, unused
+from mapsheets.llm.common import discard, stored, unused
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,8 +49,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies all stages to ``documents``, each to what the one before it has written."""
+    """Applies all stages to ``documents``, each to what the one before it has written.
+
+    What a stage has written goes once the next one is done, so the files of two stages at most
+    take room at a time.
+    """
     docs = spark.read.parquet(f"{sf_dir.rstrip('/')}/documents.parquet")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        before, docs = docs, stored(stage(spark, docs, sf_dir))
+        discard(before)
     return docs

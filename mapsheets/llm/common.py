@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -26,15 +27,38 @@ def new_folder(df: DataFrame) -> str:
     return f"{checkpoint_dir(df.sparkSession)}/corpus/{uuid.uuid4().hex}"
 
 
-def stored(df: DataFrame) -> DataFrame:
+# The folders of the tables that this run has written, as long as the tables are in use.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+def stored(df: DataFrame, *partition_by: str) -> DataFrame:
     """Writes a table to the shared folder and reads it back.
 
     Later steps then start from files that outlive any executor, and Spark plans them from
-    the table's real size.
+    the table's real size. :func:`discard` removes the files once nothing reads them any more.
     """
     path = new_folder(df)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
+    return in_folder(df.sparkSession.read.schema(df.schema).parquet(path), path)
+
+
+def in_folder(table: DataFrame, path: str) -> DataFrame:
+    """The table, with a note that it was written to ``path``, a folder from :func:`new_folder`."""
+    _folders[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Removes the files of stored tables, so that they take no room while later steps run.
+
+    All that was derived from the tables must be stored or collected by then. Tables that this
+    run has not written itself are left alone.
+    """
+    for table in tables:
+        if path := _folders.pop(table, None):
+            sc = table.sparkSession.sparkContext
+            folder = sc._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(sc._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def unused(df: DataFrame, name: str) -> str:
@@ -146,7 +170,8 @@ def components(links: DataFrame) -> DataFrame:
                        .distinct())
         least = large.groupBy("hi").agg(F.min("lo").alias("m"))
         small = large.join(least, "hi").select(F.col("lo").alias("hi"), F.col("m").alias("lo")).where("hi <> lo")
-        pairs = stored(small.union(least.select("hi", F.col("m").alias("lo"))).distinct())
+        old, pairs = pairs, stored(small.union(least.select("hi", F.col("m").alias("lo"))).distinct())
+        discard(old, large)
     return pairs.select(F.col("hi").alias("node"), F.col("lo").alias("root"))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from mapsheets.llm.common import map_batches, new_folder, stored, unused
+from mapsheets.llm.common import discard, in_folder, map_batches, new_folder, stored, unused
 from mapsheets.session import ship_code
 
 SHORTEST = 10
@@ -36,14 +36,22 @@ class Runs:
     """
 
     def __init__(self, spark):
-        self.spark, self.runs = spark, []
+        self.spark, self.runs, self.names = spark, [], {}
         self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def write(self, rows: DataFrame) -> DataFrame:
         name = f"run_{uuid.uuid4().hex}"
-        (rows.write.format("parquet").option("path", new_folder(rows)).bucketBy(self.buckets, "hash").sortBy("hash")
-         .saveAsTable(name))
-        return self.spark.table(name)
+        path = new_folder(rows)
+        rows.write.format("parquet").option("path", path).bucketBy(self.buckets, "hash").sortBy("hash").saveAsTable(name)
+        run = in_folder(self.spark.table(name), path)
+        self.names[run] = name
+        return run
+
+    def remove(self, *runs: DataFrame) -> None:
+        """Takes runs that nothing reads any more out of the catalog and the shared folder."""
+        for run in runs:
+            self.spark.sql(f"DROP TABLE {self.names.pop(run)}")
+        discard(*runs)
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The rows whose hash no run holds."""
@@ -52,7 +60,9 @@ class Runs:
     def add(self, run: DataFrame) -> None:
         level = 0
         while self.runs and self.runs[-1][0] == level:
-            run = self.write(self.runs.pop()[1].union(run).repartition(self.buckets, "hash"))
+            parts = self.runs.pop()[1], run
+            run = self.write(parts[0].union(parts[1]).repartition(self.buckets, "hash"))
+            self.remove(*parts)
             level += 1
         self.runs.append((level, run))
 
@@ -81,26 +91,30 @@ def drop_repeated_lines(docs: DataFrame, shortest: int = SHORTEST, batches: int
     bounds = texts.agg(F.percentile_approx("doc_id", share)).first()[0] if share else []
     batch = sum((F.when(F.col("doc_id") > b, 1).otherwise(0) for b in bounds or []), F.lit(0))
     lines = map_batches(texts.where("text is not null"), hashes, "doc_id long, hash binary")
-    path = new_folder(docs)
-    lines.withColumn("batch", batch).write.partitionBy("batch").parquet(path)
-    lines = docs.sparkSession.read.schema("doc_id long, hash binary, batch int").parquet(path)
+    lines = stored(lines.withColumn("batch", batch), "batch")
 
     runs, repeated = Runs(docs.sparkSession), []
-    for i in range(len(bounds or []) + 1):
+    last = len(bounds or [])
+    for i in range(last + 1):
         mine = lines.where(F.col("batch") == i).drop("batch")
         run = runs.write(runs.unseen(mine.groupBy("hash").agg(F.min("doc_id").alias("doc_id"))))
         # joined by hash and document: a line that very many documents share stays spread out
         repeated.append(stored(mine.join(run, ["hash", "doc_id"], "left_anti")))
-        runs.add(run)
-    return _without(docs, reduce(DataFrame.union, repeated), shortest)
+        if i < last:
+            runs.add(run)
+    lists = stored(reduce(DataFrame.union, repeated).groupBy("doc_id").agg(F.collect_list("hash").alias("hashes")))
+    # the hashes of all lines go before the documents themselves are moved
+    runs.remove(*runs.names)
+    discard(lines, *repeated)
+    return _without(docs, lists, shortest)
 
 
-def _without(docs: DataFrame, repeated: DataFrame, shortest: int) -> DataFrame:
-    """The documents without the lines whose hashes ``repeated`` lists for them."""
+def _without(docs: DataFrame, lists: DataFrame, shortest: int) -> DataFrame:
+    """The documents without the lines whose ``hashes`` are listed for their ``doc_id``."""
     ship_code(docs.sparkSession)
     gone, n_lines = unused(docs, "gone"), unused(docs, "n_lines")
     n_dropped, owner = unused(docs, "n_dropped"), unused(docs, "owner")
-    lists = stored(repeated.groupBy(F.col("doc_id").alias(owner)).agg(F.collect_list("hash").alias(gone)))
+    lists = lists.select(F.col("doc_id").alias(owner), F.col("hashes").alias(gone))
     joined = docs.join(lists, F.col("doc_id") == F.col(owner), "left").drop(owner)
 
     @F.udf(f"text string, {n_lines} long, {n_dropped} long", useArrow=True)

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mapsheets.llm.common import kept, map_batches, stored, unused
+from mapsheets.llm.common import discard, kept, map_batches, stored, unused
 from mapsheets.session import ship_code
 
 BITS = 22
@@ -104,7 +104,9 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, passes: int =
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(weights[at])], ["feature", "weight"])
 
     fitted = rows.coalesce(1).mapInArrow(learn, "feature long, weight double")
-    return {r.feature: r.weight for r in fitted.collect()}
+    weights = {r.feature: r.weight for r in fitted.collect()}
+    discard(rows)
+    return weights
 
 
 def score(docs: DataFrame, weights: dict[int, float]) -> DataFrame:

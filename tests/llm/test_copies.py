@@ -1,5 +1,6 @@
 """Exact copies, repeated lines and near copies against plain Python over the same rows."""
 
+import os
 import random
 import re
 from collections import defaultdict
@@ -7,10 +8,11 @@ from collections import defaultdict
 import numpy as np
 from xxhash import xxh64_intdigest
 
-from mapsheets.llm.common import components
+from mapsheets.llm.common import components, discard, stored
 from mapsheets.llm.exact import exact_copies
 from mapsheets.llm.lines import drop_repeated_lines
 from mapsheets.llm.simhash import fingerprint, forest, linked, masks, near_copies
+from mapsheets.session import checkpoint_dir
 
 
 def test_exact_copies_match_equal_texts(odd_docs):
@@ -58,6 +60,27 @@ def test_every_batch_count_drops_the_same_lines(spark):
     assert all(r == first for r in rest)
 
 
+def test_line_hashes_are_gone_before_the_documents_are_rewritten(spark):
+    docs = spark.createDataFrame([(i, f"this is line {i // 2}\nand this is {i}") for i in range(40)], "doc_id long, text string")
+    stored(docs.limit(1))  # so that the folder is there
+    folder = checkpoint_dir(spark) + "/corpus"
+    folders, tables = set(os.listdir(folder)), spark.catalog.listTables()
+    out = drop_repeated_lines(docs, batches=4)
+    (left,) = set(os.listdir(folder)) - folders
+    assert spark.read.parquet(f"{folder}/{left}").columns == ["doc_id", "hashes"]
+    assert spark.catalog.listTables() == tables
+    assert out.agg({"n_dropped": "sum"}).first()[0] == 20
+
+
+def test_only_tables_of_this_run_are_discarded(spark, tmp_path):
+    mine, path = stored(spark.range(3)), str(tmp_path / "given")
+    spark.range(3).write.parquet(path)
+    given = spark.read.parquet(path)
+    (file, *_) = mine.inputFiles()
+    discard(mine, given)
+    assert not os.path.exists(os.path.dirname(file.removeprefix("file://"))) and given.count() == 3
+
+
 def test_fingerprints_within_the_radius_form_classes(spark):
     draw = np.random.default_rng(3)
     prints = draw.integers(0, 2**63, 40).tolist()

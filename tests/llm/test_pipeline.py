@@ -4,9 +4,12 @@ import os
 from collections import defaultdict
 
 import numpy as np
+import pyarrow.dataset as ds
 import pytest
 from tokenizers import Tokenizer
 
+from mapsheets.session import checkpoint_dir
+
 pipeline = pytest.importorskip("corpus_pipeline")
 
 
@@ -45,6 +48,16 @@ def test_sequences_can_be_built_from_the_result(spark, odd_docs, encoder, tmp_pa
     assert 8 not in documents or 7 not in documents  # near copies
 
 
+def test_no_stage_leaves_its_texts_behind(spark, tmp_path):
+    docs = spark.createDataFrame([(i, f"text number {i}", "a") for i in range(9)], "doc_id long, text string, source string")
+    labels = spark.createDataFrame([(1, 0), (2, 0)], "doc_id long, toxic int")
+    folder = checkpoint_dir(spark) + "/corpus"
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    assert pipeline.run(spark, written(spark, docs, labels, tmp_path)).count() == 9
+    left = [ds.dataset(f"{folder}/{x}").schema.names for x in set(os.listdir(folder)) - before]
+    assert left and not any("text" in names for names in left)
+
+
 def test_no_documents(spark, no_docs, tmp_path):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert pipeline.run(spark, written(spark, no_docs, labels, tmp_path)).count() == 0
